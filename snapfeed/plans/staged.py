@@ -203,3 +203,76 @@ def reasons(violations: str = "violations"):
     return F.array_sort(
         F.array_distinct(F.transform(F.col(violations), lambda v: F.concat_ws(":", v["column_name"], v["rule"])))
     )
+
+
+# Reference SQL (DuckDB dialect).  WS is the set of outer white-space characters.
+_WS = "(' ' || chr(9) || chr(13) || chr(10))"
+
+CONFORM_TEXT_SQL = f"""
+SELECT DISTINCT file_name, row_no,
+  coalesce(trim(transaction_id, {_WS}), '') AS transaction_id,
+  coalesce(trim(product_id, {_WS}), '') AS product_id,
+  coalesce(trim(product_category, {_WS}), '') AS product_category,
+  coalesce(trim(payment_method, {_WS}), '') AS payment_method,
+  coalesce(trim(shipping_country, {_WS}), '') AS shipping_country
+FROM txn_staged
+"""
+
+CONFORM_BOOLEAN_SQL = f"""
+SELECT DISTINCT file_name, row_no, coalesce(lower(trim(is_returned, {_WS})) = 'true', false) AS is_returned
+FROM txn_staged
+"""
+
+CONFORM_DATE_SQL = f"""
+WITH s AS (SELECT DISTINCT file_name, row_no, trim(transaction_date, {_WS}) AS d FROM txn_staged),
+p AS (
+  SELECT file_name, row_no, d,
+    CASE WHEN regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(d, '%Y-%m-%d')::DATE
+         WHEN regexp_full_match(d, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime(d, '%m/%d/%Y')::DATE
+    END AS transaction_date
+  FROM s)
+SELECT file_name, row_no, transaction_date,
+  CASE WHEN d IS NULL OR d = '' THEN 'required' WHEN transaction_date IS NULL THEN 'bad_date' ELSE 'ok' END AS status
+FROM p
+"""
+
+CONFORM_NUMERIC_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT file_name, row_no, trim(user_id, {_WS}) AS u, trim(quantity, {_WS}) AS q,
+         trim(price_per_unit, {_WS}) AS p, trim(total_price, {_WS}) AS t
+  FROM txn_staged),
+v AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(u, '[+-]?[0-9]+') THEN TRY_CAST(u AS INTEGER) END AS ui,
+    CASE WHEN regexp_full_match(q, '[+-]?[0-9]+') THEN TRY_CAST(q AS INTEGER) END AS qi,
+    CASE WHEN regexp_full_match(p, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(p AS DOUBLE) END AS pd,
+    CASE WHEN regexp_full_match(t, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t AS DOUBLE) END AS td
+  FROM s)
+SELECT file_name, row_no, ui AS user_id, qi AS quantity, pd AS price_per_unit, td AS total_price,
+  ((coalesce(u, '') = '')::INT + (coalesce(q, '') = '')::INT + (coalesce(p, '') = '')::INT
+   + (coalesce(t, '') = '')::INT) AS n_required,
+  ((coalesce(u, '') <> '' AND ui IS NULL)::INT + (coalesce(q, '') <> '' AND qi IS NULL)::INT
+   + (coalesce(p, '') <> '' AND pd IS NULL)::INT + (coalesce(t, '') <> '' AND td IS NULL)::INT) AS n_bad_number
+FROM v
+"""
+
+LENGTH_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT DISTINCT file_name, row_no, '{c}' AS column_name, length(trim({c}, {_WS}))::INT AS length, "
+    f"{n} AS max_length FROM txn_staged WHERE length(trim({c}, {_WS})) > {n}"
+    for c, n in LENGTH_LIMITS.items()
+)
+
+KEY_VIOLATIONS_SQL = f"""
+WITH l AS (SELECT DISTINCT file_name, row_no, trim(transaction_id, {_WS}) AS k FROM txn_staged),
+c AS (SELECT *, count(*) FILTER (WHERE coalesce(k, '') <> '') OVER (PARTITION BY file_name, k) AS n FROM l)
+SELECT file_name, row_no, nullif(k, '') AS transaction_id,
+  CASE WHEN coalesce(k, '') = '' THEN 'missing_key' ELSE 'duplicate_key' END AS rule,
+  CASE WHEN coalesce(k, '') = '' THEN NULL ELSE n END AS key_lines
+FROM c WHERE coalesce(k, '') = '' OR n > 1
+"""
+
+NULL_KEY_COUNT_SQL = f"""
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE transaction_id IS NULL) AS null_keys,
+  count(*) FILTER (WHERE transaction_id IS NOT NULL AND trim(transaction_id, {_WS}) = '') AS empty_keys
+FROM txn_staged GROUP BY file_name
+"""
