@@ -24,7 +24,9 @@ from snapfeed.sources.landing import read_table, successful_attempts
 
 log = logging.getLogger(__name__)
 
-OLDEST = F.lit("0001-01-01").cast("date")
+def oldest():
+    """Rank of the table's own rows: older than any run date."""
+    return F.lit("0001-01-01").cast("date")
 
 
 def snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +65,7 @@ def merge_all_batches(spark: SparkSession, root: str) -> DataFrame:
     staged = stage_checked_records(spark, root, run_folder(spark, "transaction-merge"))
     accepted = [v["run_date"] for v in batch_verdicts(spark, root, staged).collect() if v["accepted"]]
     batches = staged.filter(~F.col("corrupt_page") & F.col("run_date").isin(accepted)).select("run_date", *TABLE_NAMES)
-    rows = table.read().select(OLDEST.alias("run_date"), *TABLE_NAMES).unionByName(batches)
+    rows = table.read().select(oldest().alias("run_date"), *TABLE_NAMES).unionByName(batches)
     table.replace(newest_per_key(rows, [F.col("run_date")], VALUE_COLUMNS))
     return table.read()
 
@@ -116,7 +118,7 @@ def staged_upsert(spark: SparkSession, root: str) -> DataFrame:
     lines = checked.join(accepted, "file_name")
     rows = (
         snapshot(spark, root)
-        .select(OLDEST.alias("run_date"), F.lit("").alias("file_name"), *TABLE_NAMES)
+        .select(oldest().alias("run_date"), F.lit("").alias("file_name"), *TABLE_NAMES)
         .unionByName(lines.select("run_date", "file_name", *TABLE_NAMES))
     )
     return newest_per_key(rows, [F.col("run_date"), F.col("file_name")], VALUE_COLUMNS).select(*TABLE_NAMES)

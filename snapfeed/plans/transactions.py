@@ -166,6 +166,15 @@ def load_day(spark: SparkSession, root: str, run_date, table: SnapshotTable, rai
     return outcome
 
 
+def accepted_batch(spark: SparkSession, root: str, run_date) -> DataFrame | None:
+    """The converted rows of ``run_date``'s batch if it passes every check, else None."""
+    staged = stage_checked_records(spark, root, run_folder(spark, "transaction-batch"), run_date)
+    verdict = batch_verdicts(spark, root, staged, run_date).first()
+    if verdict is None or not verdict["accepted"]:
+        return None
+    return staged.filter(~F.col("corrupt_page")).select(*TABLE_NAMES)
+
+
 def latest_run_date(spark: SparkSession, root: str):
     return transaction_requests(spark, root).agg(F.max("run_date")).first()[0]
 
