@@ -7,6 +7,7 @@ concurrent jobs never touch each other's files.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,3 +31,8 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog table name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def stable_name(prefix: str, folder: str) -> str:
+    """A catalog table name fixed by the folder, so a restarted job finds its table again."""
+    return f"{prefix}_{hashlib.sha1(folder.encode()).hexdigest()[:12]}"

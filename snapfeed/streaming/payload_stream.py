@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from snapfeed.operators.merge import newest_per_key
 from snapfeed.operators.validation import check_records, explode_violations
 from snapfeed.schema import KEY, MONEY_SUM, PAYLOAD_SCHEMA, TABLE_NAMES, TABLE_SCHEMA
-from snapfeed.session import run_folder, unique_name
+from snapfeed.session import run_folder, stable_name
 from snapfeed.sinks.tables import SnapshotTable
 from snapfeed.sources.json_pages import CORRUPT_PAYLOAD, explode_records, with_page_records
 from snapfeed.sources.landing import TRANSACTIONS_FEED, is_success, read_table, requests_of
@@ -93,7 +93,7 @@ def stream_daily_record_counts(spark: SparkSession, root: str) -> DataFrame:
             T.StructField("corrupt_pages", T.LongType()),
         ]
     )
-    table = SnapshotTable(spark, unique_name("daily_record_counts"), folder, schema)
+    table = SnapshotTable(spark, stable_name("daily_record_counts", folder), folder, schema)
     table.ensure()
     run_until_caught_up(counts, f"{folder}/checkpoint", lambda b, i: table.replace(b), output_mode="complete")
     return table.read()
@@ -192,7 +192,7 @@ def stream_ingest(spark: SparkSession, root: str, folder: str) -> SnapshotTable:
         + [T.StructField("received_at", T.TimestampType())]
         + list(TABLE_SCHEMA.fields)
     )
-    versions = SnapshotTable(spark, unique_name("transaction_versions"), f"{folder}/versions", state_schema)
+    versions = SnapshotTable(spark, stable_name("transaction_versions", folder), f"{folder}/versions", state_schema)
     versions.ensure()
     value_cols = [c for c in [*RECORD, "received_at", *TABLE_NAMES] if c not in VERSION_ORDER and c != KEY]
 

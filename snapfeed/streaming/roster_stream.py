@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from snapfeed.functions.messages import DEFAULT_GREETING
 from snapfeed.operators.merge import newest_per_key
 from snapfeed.operators.roster import default_people, explode_members, with_fallback, with_message
-from snapfeed.session import run_folder, unique_name
+from snapfeed.session import run_folder, stable_name
 from snapfeed.sinks.tables import SnapshotTable
 from snapfeed.sources.envelopes import parse_envelopes
 from snapfeed.sources.landing import ROSTER_FEED, is_success, read_table, requests_of
@@ -32,7 +32,7 @@ def roster_stream_fanout(spark: SparkSession, root: str, greeting: str = DEFAULT
     fallback roster.
     """
     folder = run_folder(spark, "stream-roster")
-    chosen = SnapshotTable(spark, unique_name("roster_chosen"), f"{folder}/chosen", CHOSEN_SCHEMA)
+    chosen = SnapshotTable(spark, stable_name("roster_chosen", folder), f"{folder}/chosen", CHOSEN_SCHEMA)
     chosen.ensure()
     stream = deduplicated(read_landing_stream(spark, root, "roster_payloads")).filter(is_success())
 
