@@ -66,5 +66,4 @@ def test_late_payloads_rule(spark, root):
     for r in late:
         closes = dt.datetime.combine(r.run_date, dt.time()) + dt.timedelta(days=2)
         assert r.late == (r.received_at >= closes)
-    assert any(r.late for r in late) or all(not r.late for r in late)
     assert len(late) == payloads.payload_deliveries_dedup(spark, root).count()
