@@ -46,13 +46,27 @@ OUT_OF_RANGE = "out_of_range"
 Check = tuple[Column, str, str]
 
 
+VIOLATION_TYPE = "array<struct<column_name:string,rule:string>>"
+
+
+def _no_violations() -> Column:
+    return F.array().cast(VIOLATION_TYPE)
+
+
 def violation_array(checks: Iterable[Check]) -> Column:
-    """Array of (column_name, rule) structs for the checks whose condition holds."""
+    """Array of (column_name, rule) structs for the checks whose condition holds.
+
+    Built as a ``concat`` of one-element-or-empty arrays, which stays inside
+    generated code (a lambda ``filter`` would be interpreted row by row).
+    """
     items = [
-        F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule")))
+        F.when(
+            F.coalesce(cond, F.lit(False)),
+            F.array(F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule"))),
+        ).otherwise(_no_violations())
         for cond, col, rule in checks
     ]
-    return F.filter(F.array(*items), lambda v: v.isNotNull())
+    return F.concat(*items)
 
 
 def _length_checks(source: dict[str, Column]) -> list[Check]:
@@ -76,10 +90,17 @@ def check_staged_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
     when missing) and ``violations``.  :func:`add_duplicate_keys` adds the
     batch-wide duplicate rule.
     """
+    parsed = lines.select(
+        *keep,
+        *[strip_outer(n).alias(n) for n in TABLE_NAMES],
+        parse_integer("user_id").alias("_user_id"),
+        parse_integer("quantity").alias("_quantity"),
+        parse_decimal_number("price_per_unit").alias("_price"),
+    )
     c = {n: F.col(n) for n in TABLE_NAMES}
-    user_id = parse_integer(c["user_id"])
-    quantity = parse_integer(c["quantity"])
-    price_d = parse_decimal_number(c["price_per_unit"])
+    user_id = F.col("_user_id")
+    quantity = F.col("_quantity")
+    price_d = F.col("_price")
     total_d = line_total(price_d, quantity)
     checks: list[Check] = [(is_blank(c[KEY]), KEY, MISSING_KEY)]
     for name in ("user_id", "quantity", "price_per_unit", "transaction_date"):
@@ -92,7 +113,7 @@ def check_staged_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
     ]
     checks += _length_checks(c)
     checks += _range_checks(price_d, to_money(price_d), total_d, to_money(total_d))
-    return lines.select(
+    return parsed.select(
         *keep,
         table_text(c[KEY]).alias(KEY),
         user_id.alias("user_id"),
@@ -146,16 +167,22 @@ def check_records(records: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def add_duplicate_keys(checked: DataFrame, scope: list[str], row_id: list[str]) -> DataFrame:
+def add_duplicate_keys(
+    checked: DataFrame, scope: list[str], row_id: list[str], keys: DataFrame | None = None
+) -> DataFrame:
     """Add ``key_lines`` and the ``duplicate_key`` rule for keys shared within ``scope``.
 
     Counts come from a grouped aggregate (combined map-side, so a hot key costs
     one partial row per task) and are joined back.  Rows with a missing key get
     a unique join value built from ``row_id`` so they spread over all tasks
     instead of meeting in one; AQE splits any hot real key in the join.
+
+    ``keys`` may supply the distinct (scope, row_id, _key) rows from a narrower
+    source, so the count need not recompute ``checked``.
     """
     counts = (
-        checked.filter(F.col("_key") != F.lit(""))
+        (keys if keys is not None else checked)
+        .filter(F.col("_key") != F.lit(""))
         .groupBy(*scope, "_key")
         .agg(F.count(F.lit(1)).alias("key_lines"))
         .filter(F.col("key_lines") > 1)
@@ -167,7 +194,7 @@ def add_duplicate_keys(checked: DataFrame, scope: list[str], row_id: list[str])
     dup = F.when(
         F.col("key_lines").isNotNull(),
         F.array(F.struct(F.lit(KEY).alias("column_name"), F.lit(DUPLICATE_KEY).alias("rule"))),
-    ).otherwise(F.array().cast("array<struct<column_name:string,rule:string>>"))
+    ).otherwise(_no_violations())
     return joined.drop("_join_key").withColumn("violations", F.concat(F.col("violations"), dup))
 
 

@@ -43,10 +43,16 @@ def staged_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "txn_staged").distinct()
 
 
+def line_keys(staged: DataFrame) -> DataFrame:
+    """Distinct (file_name, row_no, stripped key): copies of a line share their key."""
+    return staged.select(*LINE, table_text(KEY).alias("_key")).distinct()
+
+
 def checked_lines(spark: SparkSession, root: str) -> DataFrame:
     """Converted lines with all violations, duplicate keys included."""
-    checked = check_staged_lines(staged_lines(spark, root), LINE)
-    return add_duplicate_keys(checked, scope=["file_name"], row_id=["row_no"])
+    raw = read_table(spark, root, "txn_staged")
+    checked = check_staged_lines(raw.distinct(), LINE)
+    return add_duplicate_keys(checked, scope=["file_name"], row_id=["row_no"], keys=line_keys(raw))
 
 
 def conform_text(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +136,7 @@ def length_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def key_violations(spark: SparkSession, root: str) -> DataFrame:
     """Lines whose key is missing, or shared with another line of the same file."""
-    keyed = staged_lines(spark, root).select(*LINE, table_text(KEY).alias("_key"))
+    keyed = line_keys(read_table(spark, root, "txn_staged"))
     counted = add_duplicate_keys(
         keyed.withColumn("violations", F.array().cast("array<struct<column_name:string,rule:string>>")),
         scope=["file_name"],
