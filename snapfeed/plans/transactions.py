@@ -76,7 +76,9 @@ def stage_checked_records(spark: SparkSession, root: str, folder: str, run_date=
         .withColumn("key_was_null", F.col("transaction_id").isNull())
     )
     checked = check_records(rows, ["run_date", *RECORD, "corrupt_page", "key_was_null"])
-    checked.write.partitionBy("run_date").parquet(folder)
+    # Rebalance lets AQE size the write tasks per run date: no swarm of tiny
+    # files, and no single task holding a whole large day.
+    checked.hint("rebalance", "run_date").write.partitionBy("run_date").parquet(folder)
     return spark.read.schema(checked.schema).parquet(folder)
 
 
@@ -206,6 +208,7 @@ def load_history(spark: SparkSession, root: str, table: SnapshotTable) -> list[L
         (
             staged.filter(~F.col("corrupt_page") & F.col("run_date").isin(accepted))
             .select("run_date", *TABLE_NAMES)
+            .hint("rebalance", "run_date")
             .write.partitionBy("run_date")
             .parquet(f"{folder}/tables")
         )

@@ -72,8 +72,8 @@ class SnapshotTable:
 
     def publish(self, folder: str) -> None:
         """Make a fully written folder the table's contents in one catalog step."""
+        # The command also drops cached listings of the table, so readers see the new folder.
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{folder}'")
-        self.spark.catalog.refreshTable(self.name)
         log.info("table %s now reads %s", self.name, folder)
 
     def replace(self, rows: DataFrame) -> str:

@@ -40,8 +40,18 @@ def page_records(body: Column | str = "body", schema: T.StructType = RAW_SCHEMA)
 
 
 def with_page_records(pages: DataFrame, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
-    """Add ``records`` (NULL for a corrupt page) to a DataFrame with a ``body`` column."""
-    return pages.withColumn("records", page_records("body", schema))
+    """Add ``records`` (NULL for a corrupt page) to a DataFrame with a ``body`` column.
+
+    The body is parsed in its own projection and then referred to by column,
+    so the optimizer keeps a single parse per page instead of inlining the
+    parser into every expression that looks at the result.
+    """
+    parsed = pages.withColumns(
+        {"_parsed": F.from_json(F.col("body"), T.ArrayType(schema)), "_single": is_single_json_value("body")}
+    )
+    p = F.col("_parsed")
+    accepted = F.col("_single") & p.isNotNull() & ~F.exists(p, lambda r: r.isNull())
+    return parsed.withColumn("records", F.when(accepted, p)).drop("_parsed", "_single")
 
 
 def explode_records(pages: DataFrame, keep: list[str], schema: T.StructType = RAW_SCHEMA) -> DataFrame:
@@ -51,8 +61,12 @@ def explode_records(pages: DataFrame, keep: list[str], schema: T.StructType = RA
     (NULL records) and empty arrays produce no rows.
     """
     fields = [F.col("_rec." + f.name).alias(f.name) for f in schema.fields]
-    return pages.select(*keep, F.posexplode("records").alias("record_index", "_rec")).select(
-        *keep, F.col("record_index").cast("int").alias("record_index"), *fields
+    # The outer form plus a filter keeps Spark from inferring a size() filter
+    # below the generator, which would inline (and so repeat) the JSON parse.
+    return (
+        pages.select(*keep, F.posexplode_outer("records").alias("record_index", "_rec"))
+        .filter(F.col("record_index").isNotNull())
+        .select(*keep, F.col("record_index").cast("int").alias("record_index"), *fields)
     )
 
 
