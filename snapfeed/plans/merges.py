@@ -111,9 +111,9 @@ def staged_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The table after merging every accepted staged file in (run date, file name) order."""
     checked = checked_lines(spark, root)
     outcomes = file_outcomes(checked)
-    rejected = outcomes.filter(~F.col("accepted")).select("file_name")
-    for row in rejected.collect():
-        log.warning("staged file %s rejected; skipped", row["file_name"])
+    report = run_folder(spark, "staged-upsert") + "/rejected_files"
+    outcomes.filter(~F.col("accepted")).write.parquet(report)
+    log.warning("staged files rejected and skipped are listed in %s", report)
     accepted = outcomes.filter(F.col("accepted")).select("file_name", "run_date")
     lines = checked.join(accepted, "file_name")
     rows = (

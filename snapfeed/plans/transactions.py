@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapfeed.operators.quality import enforce, quality_report
+from snapfeed.operators.quality import QualityCheckFailed, enforce, quality_report
 from snapfeed.operators.validation import check_records
 from snapfeed.plans.payloads import RECORD, batch_pages, failed_requests, transaction_requests
 from snapfeed.schema import RAW_SCHEMA, TABLE_NAMES
@@ -187,8 +187,8 @@ def transaction_daily_load(spark: SparkSession, root: str, run_date=None) -> Dat
     table = transactions_table(spark, root)
     try:
         load_day(spark, root, run_date, table)
-    except BatchRejected as exc:
-        log.warning("%s", exc)
+    except (BatchRejected, QualityCheckFailed) as exc:
+        log.error("daily load of %s failed: %s", run_date, exc)
     return table.read()
 
 
