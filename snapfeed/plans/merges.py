@@ -18,7 +18,7 @@ from snapfeed.plans.transactions import (
     transactions_table,
 )
 from snapfeed.schema import KEY, TABLE_NAMES, VALUE_COLUMNS
-from snapfeed.session import run_folder
+from snapfeed.session import materialize, run_folder
 from snapfeed.sources.json_pages import parse_records
 from snapfeed.sources.landing import read_table, successful_attempts
 
@@ -109,9 +109,10 @@ def snapshot_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 def staged_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The table after merging every accepted staged file in (run date, file name) order."""
-    checked = checked_lines(spark, root)
+    folder = run_folder(spark, "staged-upsert")
+    checked = materialize(checked_lines(spark, root), f"{folder}/lines")
     outcomes = file_outcomes(checked)
-    report = run_folder(spark, "staged-upsert") + "/rejected_files"
+    report = f"{folder}/rejected_files"
     outcomes.filter(~F.col("accepted")).write.parquet(report)
     log.warning("staged files rejected and skipped are listed in %s", report)
     accepted = outcomes.filter(F.col("accepted")).select("file_name", "run_date")

@@ -76,9 +76,11 @@ def stage_checked_records(spark: SparkSession, root: str, folder: str, run_date=
         .withColumn("key_was_null", F.col("transaction_id").isNull())
     )
     checked = check_records(rows, ["run_date", *RECORD, "corrupt_page", "key_was_null"])
-    # Rebalance lets AQE size the write tasks per run date: no swarm of tiny
-    # files, and no single task holding a whole large day.
-    checked.hint("rebalance", "run_date").write.partitionBy("run_date").parquet(folder)
+    if run_date is None:
+        # Many days at once: rebalance lets AQE size the write tasks per run date,
+        # so there is no swarm of tiny files and no task holding a whole large day.
+        checked = checked.hint("rebalance", "run_date")
+    checked.write.partitionBy("run_date").parquet(folder)
     return spark.read.schema(checked.schema).parquet(folder)
 
 

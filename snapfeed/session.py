@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def workspace(spark: SparkSession) -> str:
@@ -36,3 +36,13 @@ def unique_name(prefix: str) -> str:
 def stable_name(prefix: str, folder: str) -> str:
     """A catalog table name fixed by the folder, so a restarted job finds its table again."""
     return f"{prefix}_{hashlib.sha1(folder.encode()).hexdigest()[:12]}"
+
+
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` once to ``folder`` and read it back.
+
+    Later branches of the job read the written rows instead of recomputing
+    them, and the lineage is cut, so a lost executor never replays the work.
+    """
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
