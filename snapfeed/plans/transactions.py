@@ -238,6 +238,16 @@ def transaction_load_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def ensure_table(spark: SparkSession, root: str) -> DataFrame:
+    """Create the target over the published snapshot (twice: the second call changes
+    nothing) and list its columns in ordinal order."""
+    table = transactions_table(spark, root)
+    table.ensure()
+    if not table.exists():
+        raise RuntimeError(f"table {table.name} was not created")
+    return table.columns()
+
+
 def transaction_quality_check(spark: SparkSession, root: str) -> DataFrame:
     """Record count and NULL keys of the published table; empty fails, NULL keys warn."""
     report = quality_report(read_table(spark, root, "txn_snapshot"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapfeed.schema import TABLE_SCHEMA, table_ddl
+from snapfeed.schema import LENGTH_LIMITS, TABLE_SCHEMA, table_ddl
 
 log = logging.getLogger(__name__)
 
@@ -53,8 +53,16 @@ class SnapshotTable:
         return self.exists()
 
     def columns(self) -> DataFrame:
-        """Column listing in ordinal order: name, type and nullability."""
-        rows = [(c.name, c.dataType, "YES" if c.nullable else "NO") for c in self.spark.catalog.listColumns(self.name)]
+        """Column listing in ordinal order: name, declared type and nullability.
+
+        The catalog reports a bounded text column as plain ``string``, so the
+        VARCHAR limit is taken from the column contract.
+        """
+        rows = []
+        for c in self.spark.catalog.listColumns(self.name):
+            limit = LENGTH_LIMITS.get(c.name)
+            data_type = f"varchar({limit})" if limit else c.dataType
+            rows.append((c.name, data_type, "YES" if c.nullable else "NO"))
         return self.spark.createDataFrame(rows, "column_name string, data_type string, is_nullable string")
 
     def location(self) -> str:

@@ -59,7 +59,7 @@ def stream_late_payloads(spark: SparkSession, root: str, lateness: dt.timedelta
     close = F.timestamp_seconds(F.unix_date("run_date").cast("long") * 86400 + 86400 + seconds)
     tagged = (
         payload_stream(spark, root)
-        .join(reqs, "request_id")
+        .join(reqs, "request_id", "left")
         .select("request_id", "attempt", "run_date", "received_at", (F.col("received_at") >= close).alias("late"))
     )
 

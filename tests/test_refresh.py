@@ -94,3 +94,20 @@ def test_quarantine_load_splits_lines(spark, root):
     assert all(r.reasons == sorted(set(r.reasons)) for r in rows)
     assert all((len(r.reasons) > 0) == r.quarantined for r in rows)
     assert len(rows) == read_table(spark, root, "txn_staged").select("file_name", "row_no").distinct().count()
+
+
+def test_ensure_table_lists_declared_columns(spark, root):
+    rows = transactions.ensure_table(spark, root).collect()
+    assert [(r.column_name, r.data_type) for r in rows] == [
+        ("transaction_id", "varchar(20)"),
+        ("user_id", "int"),
+        ("product_id", "varchar(20)"),
+        ("product_category", "varchar(100)"),
+        ("quantity", "int"),
+        ("price_per_unit", "decimal(10,2)"),
+        ("payment_method", "varchar(50)"),
+        ("transaction_date", "date"),
+        ("shipping_country", "varchar(50)"),
+        ("is_returned", "boolean"),
+        ("total_price", "decimal(10,2)"),
+    ]
