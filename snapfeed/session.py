@@ -8,18 +8,25 @@ concurrent jobs never touch each other's files.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def workspace(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is set."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be set (``spark.checkpoint.dir``); only a local-mode
+    session, whose executors share the driver's disk, may fall back to a new
+    temporary folder, which is then recorded in the session.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="snapfeed-"))
         folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
     return folder.rstrip("/")
 
 
