@@ -1,7 +1,6 @@
 """Permissive page parsing and corrupt-page detection on literal bodies."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from snapfeed.sources.json_pages import corrupt_pages, parse_records
 from snapfeed.sources.envelopes import parse_envelopes

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapfeed.plans import transactions
 from snapfeed.plans.payloads import transaction_requests
-from snapfeed.schema import TABLE_NAMES
+
 from snapfeed.session import run_folder, unique_name
 from snapfeed.sinks.tables import SnapshotTable
 from snapfeed.sources.landing import read_table
