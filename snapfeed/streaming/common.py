@@ -8,14 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from snapfeed.schema import PAYLOAD_SCHEMA
+from snapfeed.session import is_directory
 
 
 def read_landing_stream(spark: SparkSession, root: str, name: str, schema: T.StructType = PAYLOAD_SCHEMA, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of landing table ``name`` found under ``root``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the Parquet files of landing table ``name`` under ``root``.
+
+    A landing table is normally a folder that files arrive in; a table kept as a
+    single file is streamed by filtering the parent folder on its name.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def deduplicated(stream: DataFrame) -> DataFrame:

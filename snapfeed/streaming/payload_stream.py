@@ -27,15 +27,15 @@ RECORD = ["request_id", "attempt", "record_index"]
 VERSION_ORDER = ["received_at", "attempt", "request_id", "record_index"]
 
 
-def payload_stream(spark: SparkSession, root: str) -> DataFrame:
-    return deduplicated(read_landing_stream(spark, root, "txn_payloads"))
+def payload_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    return deduplicated(read_landing_stream(spark, root, "txn_payloads", files_per_batch=files_per_batch))
 
 
-def stream_dedupe_deliveries(spark: SparkSession, root: str) -> DataFrame:
+def stream_dedupe_deliveries(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Each response attempt once, however often and however late it is delivered."""
     folder = run_folder(spark, "stream-dedupe")
     run_until_caught_up(
-        payload_stream(spark, root), f"{folder}/checkpoint", lambda b, i: write_batch(b, f"{folder}/out", i)
+        payload_stream(spark, root, files_per_batch), f"{folder}/checkpoint", lambda b, i: write_batch(b, f"{folder}/out", i)
     )
     return read_batches(spark, f"{folder}/out", PAYLOAD_SCHEMA)
 
@@ -149,7 +149,7 @@ CONTRIBUTION_SCHEMA = T.StructType(
 )
 
 
-def stream_windowed_revenue(spark: SparkSession, root: str) -> DataFrame:
+def stream_windowed_revenue(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Hourly revenue of valid records by arrival time.
 
     Every arriving 2xx page lands its per-hour contribution; the report keeps,
@@ -158,7 +158,7 @@ def stream_windowed_revenue(spark: SparkSession, root: str) -> DataFrame:
     """
     folder = run_folder(spark, "stream-revenue")
     reqs = requests_of(read_table(spark, root, "feed_requests"), TRANSACTIONS_FEED).select("request_id")
-    pages = payload_stream(spark, root).filter(is_success()).join(reqs, "request_id")
+    pages = payload_stream(spark, root, files_per_batch).filter(is_success()).join(reqs, "request_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("request_id", "attempt"), f"{folder}/pages", batch_id)
@@ -179,7 +179,7 @@ def stream_windowed_revenue(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stream_ingest(spark: SparkSession, root: str, folder: str) -> SnapshotTable:
+def stream_ingest(spark: SparkSession, root: str, folder: str, files_per_batch: int | None = None) -> SnapshotTable:
     """Keep a table of the latest valid version of every key as pages stream in.
 
     Each micro-batch's valid versions are merged into the versions table with
@@ -204,7 +204,8 @@ def stream_ingest(spark: SparkSession, root: str, folder: str) -> SnapshotTable:
         merged = newest_per_key(rows, order, [*VERSION_ORDER, *value_cols])
         versions.replace(merged)
 
-    run_until_caught_up(payload_stream(spark, root).filter(is_success()), f"{folder}/checkpoint", handle)
+    stream = payload_stream(spark, root, files_per_batch).filter(is_success())
+    run_until_caught_up(stream, f"{folder}/checkpoint", handle)
     return versions
 
 

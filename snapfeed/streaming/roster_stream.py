@@ -24,7 +24,9 @@ CHOSEN_SCHEMA = T.StructType(
 )
 
 
-def roster_stream_fanout(spark: SparkSession, root: str, greeting: str = DEFAULT_GREETING) -> DataFrame:
+def roster_stream_fanout(
+    spark: SparkSession, root: str, greeting: str = DEFAULT_GREETING, files_per_batch: int | None = None
+) -> DataFrame:
     """Lines of each request's highest 2xx attempt so far, or the fallback roster.
 
     The stream keeps, per request, the highest 2xx attempt seen (a higher one
@@ -34,7 +36,8 @@ def roster_stream_fanout(spark: SparkSession, root: str, greeting: str = DEFAULT
     folder = run_folder(spark, "stream-roster")
     chosen = SnapshotTable(spark, stable_name("roster_chosen", folder), f"{folder}/chosen", CHOSEN_SCHEMA)
     chosen.ensure()
-    stream = deduplicated(read_landing_stream(spark, root, "roster_payloads")).filter(is_success())
+    stream = deduplicated(read_landing_stream(spark, root, "roster_payloads", files_per_batch=files_per_batch))
+    stream = stream.filter(is_success())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = chosen.read().unionByName(batch.select("request_id", "attempt", "body"))

@@ -67,3 +67,32 @@ def test_late_payloads_rule(spark, root):
         closes = dt.datetime.combine(r.run_date, dt.time()) + dt.timedelta(days=2)
         assert r.late == (r.received_at >= closes)
     assert len(late) == payloads.payload_deliveries_dedup(spark, root).count()
+
+
+def arrival_files(spark, root, table, folder, files=6):
+    """Copy a landing table as several files in arrival order, copies of rows included."""
+    from pyspark.sql import Window
+
+    df = spark.read.parquet(f"{root}/{table}.parquet")
+    order = F.ntile(files).over(Window.orderBy("received_at", "request_id", "attempt"))
+    df.withColumn("_f", order).repartition(files, "_f").sortWithinPartitions("received_at").drop("_f").write.parquet(
+        f"{folder}/{table}.parquet"
+    )
+
+
+def test_results_do_not_depend_on_arrival_batches(spark, root):
+    folder = run_folder(spark, "test-arrivals")
+    for t in ["txn_payloads", "roster_payloads"]:
+        arrival_files(spark, root, t, folder)
+    for t in ["feed_requests", "roster_defaults"]:
+        spark.read.parquet(f"{root}/{t}.parquet").write.parquet(f"{folder}/{t}.parquet")
+    ingest = payload_stream.stream_ingest(spark, folder, run_folder(spark, "test-arrivals-ingest"), files_per_batch=1)
+    latest = merges.latest_version_per_key(spark, root).drop("versions", "received_at")
+    assert same(ingest.read().select(*latest.columns), latest)
+    one = payload_stream.stream_windowed_revenue(spark, root)
+    many = payload_stream.stream_windowed_revenue(spark, folder, files_per_batch=1)
+    assert same(one, many)
+    dedup = payload_stream.stream_dedupe_deliveries(spark, folder, files_per_batch=1)
+    assert same(dedup, payloads.payload_deliveries_dedup(spark, root).drop("copies"))
+    lines = roster_stream.roster_stream_fanout(spark, folder, files_per_batch=1)
+    assert same(lines, roster.roster_fanout(spark, root).select("request_id", "member_index", "craft", "name", "message"))
