@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapfeed.schema import LENGTH_LIMITS, TABLE_SCHEMA, table_ddl
+from snapfeed.session import workspace
 
 log = logging.getLogger(__name__)
 
@@ -92,3 +93,18 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
+
+
+DATASET_EVENT_SCHEMA = "dataset string, location string, published_at timestamp"
+
+
+def announce(spark: SparkSession, dataset: str, location: str) -> str:
+    """Append a "dataset changed" event that downstream jobs can poll or stream.
+
+    Events land in ``<workspace>/dataset-events`` as one small file each.
+    """
+    path = f"{workspace(spark)}/dataset-events"
+    event = spark.createDataFrame([(dataset, location)], "dataset string, location string")
+    event.withColumn("published_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(path)
+    log.info("dataset %s changed: %s", dataset, location)
+    return path
