@@ -12,7 +12,7 @@ from snapfeed.operators.validation import check_records
 from snapfeed.plans.payloads import RECORD, batch_records, payloads
 from snapfeed.plans.staged import checked_lines, file_outcomes
 from snapfeed.plans.transactions import (
-    batch_verdicts,
+    batch_decisions,
     latest_run_date,
     stage_checked_records,
     transactions_table,
@@ -38,8 +38,8 @@ def snapshot_upsert(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     run_date = run_date or latest_run_date(spark, root)
     table = transactions_table(spark, root)
     staged = stage_checked_records(spark, root, run_folder(spark, "transaction-upsert"), run_date)
-    verdict = batch_verdicts(spark, root, staged, run_date).first()
-    if verdict is not None and verdict["accepted"]:
+    decision = batch_decisions(spark, root, staged, run_date).first()
+    if decision is not None and decision["accepted"]:
         batch = staged.filter(~F.col("corrupt_page")).select(*TABLE_NAMES)
         table.replace(upsert(table.read(), batch))
     else:
@@ -63,7 +63,7 @@ def merge_all_batches(spark: SparkSession, root: str) -> DataFrame:
     """
     table = transactions_table(spark, root)
     staged = stage_checked_records(spark, root, run_folder(spark, "transaction-merge"))
-    accepted = [v["run_date"] for v in batch_verdicts(spark, root, staged).collect() if v["accepted"]]
+    accepted = [v["run_date"] for v in batch_decisions(spark, root, staged).collect() if v["accepted"]]
     batches = staged.filter(~F.col("corrupt_page") & F.col("run_date").isin(accepted)).select("run_date", *TABLE_NAMES)
     rows = table.read().select(oldest().alias("run_date"), *TABLE_NAMES).unionByName(batches)
     table.replace(newest_per_key(rows, [F.col("run_date")], VALUE_COLUMNS))

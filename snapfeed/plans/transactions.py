@@ -5,7 +5,7 @@ Stages of :func:`load_day`:
 1. Count the run date's requests that have no 2xx attempt (reads no bodies).
 2. Parse the chosen pages once and land the checked records in the run folder,
    so validation and publication see the same rows and JSON is never parsed twice.
-3. Aggregate the landed records into the batch's verdict.
+3. Aggregate the landed records into the batch's decision.
 4. Only for an accepted batch: write the table rows to a fresh folder and
    repoint the table (see :class:`~snapfeed.sinks.tables.SnapshotTable`).
 5. Report record count and NULL keys of the published table.
@@ -84,7 +84,7 @@ def stage_checked_records(spark: SparkSession, root: str, folder: str, run_date=
     return spark.read.schema(checked.schema).parquet(folder)
 
 
-def batch_verdicts(spark: SparkSession, root: str, staged: DataFrame, run_date=None) -> DataFrame:
+def batch_decisions(spark: SparkSession, root: str, staged: DataFrame, run_date=None) -> DataFrame:
     """One row per run date: counts, violation total and whether the batch is accepted."""
     records = staged.filter(~F.col("corrupt_page"))
     dup_records = (
@@ -151,13 +151,13 @@ def load_day(spark: SparkSession, root: str, run_date, table: SnapshotTable, rai
     folder = run_folder(spark, "transaction-load")
     failed = failed_requests(spark, root, run_date).count()
     staged = stage_checked_records(spark, root, f"{folder}/records", run_date)
-    verdict = batch_verdicts(spark, root, staged, run_date).first()
-    if verdict is None:
-        verdict = {"records": 0, "violation_count": 0, "failed_requests": failed, "accepted": False}
+    decision = batch_decisions(spark, root, staged, run_date).first()
+    if decision is None:
+        decision = {"records": 0, "violation_count": 0, "failed_requests": failed, "accepted": False}
     outcome = LoadOutcome(
-        run_date, bool(verdict["accepted"]), 0, int(verdict["violation_count"]), int(verdict["failed_requests"])
+        run_date, bool(decision["accepted"]), 0, int(decision["violation_count"]), int(decision["failed_requests"])
     )
-    outcome.reasons = _reasons(verdict)
+    outcome.reasons = _reasons(decision)
     if outcome.accepted:
         table.replace(staged.filter(~F.col("corrupt_page")).select(*TABLE_NAMES))
     report = quality_report(table.read()).first()
@@ -173,8 +173,8 @@ def load_day(spark: SparkSession, root: str, run_date, table: SnapshotTable, rai
 def accepted_batch(spark: SparkSession, root: str, run_date) -> DataFrame | None:
     """The converted rows of ``run_date``'s batch if it passes every check, else None."""
     staged = stage_checked_records(spark, root, run_folder(spark, "transaction-batch"), run_date)
-    verdict = batch_verdicts(spark, root, staged, run_date).first()
-    if verdict is None or not verdict["accepted"]:
+    decision = batch_decisions(spark, root, staged, run_date).first()
+    if decision is None or not decision["accepted"]:
         return None
     return staged.filter(~F.col("corrupt_page")).select(*TABLE_NAMES)
 
@@ -204,8 +204,8 @@ def load_history(spark: SparkSession, root: str, table: SnapshotTable) -> list[L
     """
     folder = run_folder(spark, "transaction-history")
     staged = stage_checked_records(spark, root, f"{folder}/records")
-    verdicts = sorted(batch_verdicts(spark, root, staged).collect(), key=lambda r: r["run_date"])
-    accepted = [v["run_date"] for v in verdicts if v["accepted"]]
+    decisions = sorted(batch_decisions(spark, root, staged).collect(), key=lambda r: r["run_date"])
+    accepted = [v["run_date"] for v in decisions if v["accepted"]]
     if accepted:
         (
             staged.filter(~F.col("corrupt_page") & F.col("run_date").isin(accepted))
@@ -216,7 +216,7 @@ def load_history(spark: SparkSession, root: str, table: SnapshotTable) -> list[L
         )
     current = int(quality_report(table.read()).first()["record_count"])
     outcomes = []
-    for v in verdicts:
+    for v in decisions:
         if v["accepted"]:
             table.publish(f"{folder}/tables/run_date={v['run_date'].isoformat()}")
             current = int(v["records"])

@@ -1,4 +1,4 @@
-"""Column contracts for the transaction table and the roster envelope.
+"""Column specifications for the transaction table and the roster envelope.
 
 A single :class:`Column` list states, once, each target column's name, type,
 length limit and whether a missing value fails a load.  DDL, conversion and

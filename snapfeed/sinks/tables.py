@@ -57,7 +57,7 @@ class SnapshotTable:
         """Column listing in ordinal order: name, declared type and nullability.
 
         The catalog reports a bounded text column as plain ``string``, so the
-        VARCHAR limit is taken from the column contract.
+        VARCHAR limit is taken from the column specification.
         """
         rows = []
         for c in self.spark.catalog.listColumns(self.name):

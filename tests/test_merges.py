@@ -23,9 +23,9 @@ def as_dict(rows):
 
 def test_merge_all_batches_equals_sequential_upserts(spark, root):
     staged_recs = transactions.stage_checked_records(spark, root, run_folder(spark, "test-merge"))
-    verdicts = sorted(transactions.batch_verdicts(spark, root, staged_recs).collect(), key=lambda r: r.run_date)
+    decisions = sorted(transactions.batch_decisions(spark, root, staged_recs).collect(), key=lambda r: r.run_date)
     table = as_dict(read_table(spark, root, "txn_snapshot").collect())
-    for v in verdicts:
+    for v in decisions:
         if v.accepted:
             batch = staged_recs.filter((F.col("run_date") == v.run_date) & ~F.col("corrupt_page")).collect()
             table.update(as_dict(batch))

@@ -24,9 +24,9 @@ def root():
 
 
 @pytest.fixture(scope="module")
-def verdicts(spark, root):
-    staged = transactions.stage_checked_records(spark, root, run_folder(spark, "test-verdicts"))
-    return {r.run_date: r for r in transactions.batch_verdicts(spark, root, staged).collect()}
+def decisions(spark, root):
+    staged = transactions.stage_checked_records(spark, root, run_folder(spark, "test-decisions"))
+    return {r.run_date: r for r in transactions.batch_decisions(spark, root, staged).collect()}
 
 
 def test_failed_write_keeps_old_rows(spark, root):
@@ -41,37 +41,37 @@ def test_failed_write_keeps_old_rows(spark, root):
     assert same(table.read(), snapshot)
 
 
-def test_rejected_batch_keeps_snapshot_and_raises(spark, root, verdicts):
-    rejected = min(d for d, v in verdicts.items() if not v.accepted)
+def test_rejected_batch_keeps_snapshot_and_raises(spark, root, decisions):
+    rejected = min(d for d, v in decisions.items() if not v.accepted)
     table = transactions.transactions_table(spark, root)
     with pytest.raises(transactions.BatchRejected):
         transactions.load_day(spark, root, rejected, table)
     assert same(table.read(), read_table(spark, root, "txn_snapshot"))
 
 
-def test_accepted_batch_replaces_whole_table_and_is_idempotent(spark, root, verdicts):
-    accepted = max(d for d, v in verdicts.items() if v.accepted)
+def test_accepted_batch_replaces_whole_table_and_is_idempotent(spark, root, decisions):
+    accepted = max(d for d, v in decisions.items() if v.accepted)
     table = transactions.transactions_table(spark, root)
     first = transactions.load_day(spark, root, accepted, table)
     once = table.read().collect()
     second = transactions.load_day(spark, root, accepted, table)
     assert first.accepted and second.accepted
     assert sorted(once) == sorted(table.read().collect())
-    assert len(once) == verdicts[accepted].records
+    assert len(once) == decisions[accepted].records
     assert first.report == {"record_count": len(once), "null_transaction_ids": 0}
     keys = [r.transaction_id for r in once]
     assert len(keys) == len(set(keys))
 
 
-def test_history_ends_on_last_accepted_batch(spark, root, verdicts):
+def test_history_ends_on_last_accepted_batch(spark, root, decisions):
     history = transactions.transaction_load_history(spark, root).orderBy("run_date").collect()
-    assert [r.run_date for r in history] == sorted(verdicts)
-    last = max(d for d, v in verdicts.items() if v.accepted)
-    assert history[-1].record_count == verdicts[last].records
+    assert [r.run_date for r in history] == sorted(decisions)
+    last = max(d for d, v in decisions.items() if v.accepted)
+    assert history[-1].record_count == decisions[last].records
     dates = transaction_requests(spark, root).select("run_date").distinct().count()
     assert len(history) == dates
     for r in history:
-        assert r.accepted == verdicts[r.run_date].accepted
+        assert r.accepted == decisions[r.run_date].accepted
 
 
 def test_empty_table_fails_quality_check(spark):
