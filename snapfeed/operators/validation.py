@@ -208,4 +208,5 @@ def explode_violations(checked: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def table_columns() -> list[Column]:
+    """The table's columns in table order."""
     return [F.col(n) for n in TABLE_NAMES]

@@ -24,6 +24,7 @@ def attempts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per request: attempts, success, final status and error, first and last arrival."""
     reqs = read_table(spark, root, "feed_requests").select("request_id", "feed", "run_date")
     per_request = attempts(spark, root).groupBy("request_id").agg(
         F.count(F.lit(1)).cast("int").alias("attempts"),
@@ -47,10 +48,12 @@ def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_outcomes_report(spark: SparkSession, root: str) -> DataFrame:
+    """Request outcomes without the error text."""
     return request_outcomes(spark, root).drop("last_error")
 
 
 def retry_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Requests without a successful attempt, with the attempts they have left."""
     left = F.greatest(F.lit(MAX_ATTEMPTS) - F.col("attempts"), F.lit(0))
     return (
         request_outcomes(spark, root)
@@ -62,6 +65,7 @@ def retry_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payload_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and run date: successful responses, late ones (a day or more) and the largest lag."""
     lag = F.unix_seconds("received_at") - F.unix_date("run_date").cast("long") * SECONDS_PER_DAY
     return (
         attempts(spark, root)
@@ -77,6 +81,7 @@ def payload_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_class(status: str = "status"):
+    """'2xx', '4xx', '5xx', 'none' for a missing status, else 'other'."""
     s = F.col(status)
     return (
         F.when(s.isNull(), F.lit("none"))
@@ -88,6 +93,7 @@ def status_class(status: str = "status"):
 
 
 def feed_status_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Response attempts per feed, run date and status class."""
     return (
         attempts(spark, root)
         .groupBy("feed", "run_date", status_class().alias("status_class"))

@@ -30,6 +30,7 @@ def oldest():
 
 
 def snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The currently published table."""
     return read_table(spark, root, "txn_snapshot")
 
 

@@ -34,10 +34,12 @@ RECORD = ["request_id", "attempt", "record_index"]
 
 
 def payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Landed transaction responses."""
     return read_table(spark, root, "txn_payloads")
 
 
 def transaction_requests(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Transaction requests (of one run date, or of all) with their run date."""
     return requests_of(read_table(spark, root, "feed_requests"), TRANSACTIONS_FEED, run_date).select(
         "request_id", "run_date"
     )
@@ -148,6 +150,7 @@ def transaction_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def converted_records(checked: DataFrame, keep: list[str]) -> DataFrame:
+    """The table columns of checked records, with ``keep`` in front."""
     return checked.select(*keep, *TABLE_NAMES)
 
 

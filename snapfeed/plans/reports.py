@@ -15,14 +15,17 @@ LANDING_TABLES = ["feed_requests", "txn_payloads", "roster_payloads", "txn_stage
 
 
 def snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The currently published table."""
     return read_table(spark, root, "txn_snapshot")
 
 
 def money_sum(c) -> F.Column:
+    """Sum of money as DECIMAL(20,2)."""
     return F.sum(c).cast(MONEY_SUM)
 
 
 def daily_revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per sale date and country, with returned amounts split out."""
     returned = F.when(F.col("is_returned"), F.col("total_price")).otherwise(F.lit(0))
     return (
         snapshot(spark, root)
@@ -38,6 +41,7 @@ def daily_revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_return_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Return rate and revenue per product category."""
     return (
         snapshot(spark, root)
         .groupBy("product_category")
@@ -89,6 +93,7 @@ def user_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_users_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buyers per sale date among valid staged lines."""
     valid = checked_lines(spark, root).filter(F.size("violations") == 0)
     return valid.groupBy("transaction_date").agg(
         approx_distinct("user_id").alias("distinct_users"), F.count(F.lit(1)).alias("lines")
@@ -96,6 +101,7 @@ def approx_distinct_users_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, p90 and p99 of line totals per country."""
     q = approx_quantiles("total_price", [0.5, 0.9, 0.99])
     return (
         snapshot(spark, root)

@@ -35,6 +35,7 @@ RUN_DATE_IN_PATH = r"staging/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 
 def run_date_of(file_name: str = "file_name"):
+    """The run date in a staged file's path."""
     return F.to_date(F.regexp_extract(F.col(file_name), RUN_DATE_IN_PATH, 1))
 
 
@@ -172,6 +173,7 @@ def staged_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_outcomes(checked: DataFrame) -> DataFrame:
+    """Per staged file: run date, lines, violations, bad lines and acceptance."""
     return checked.groupBy("file_name").agg(
         F.first(run_date_of()).alias("run_date"),
         F.count(F.lit(1)).alias("record_count"),

@@ -180,6 +180,7 @@ def accepted_batch(spark: SparkSession, root: str, run_date) -> DataFrame | None
 
 
 def latest_run_date(spark: SparkSession, root: str):
+    """The most recent run date with transaction requests."""
     return transaction_requests(spark, root).agg(F.max("run_date")).first()[0]
 
 

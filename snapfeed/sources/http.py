@@ -25,6 +25,7 @@ Transport = Callable[[str, float | None], tuple[int, str]]
 
 
 def urllib_transport(allow_file: bool = False) -> Transport:
+    """A transport over urllib; ``file://`` URLs only when allowed."""
     def call(url: str, timeout: float | None) -> tuple[int, str]:
         scheme = urllib.parse.urlsplit(url).scheme
         if scheme not in ("http", "https") and not (allow_file and scheme == "file"):

@@ -23,6 +23,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def is_success(status: Column | str = "status") -> Column:
+    """True for a 2xx status."""
     s = F.col(status) if isinstance(status, str) else status
     return s.between(200, 299)
 

@@ -28,6 +28,7 @@ VERSION_ORDER = ["received_at", "attempt", "request_id", "record_index"]
 
 
 def payload_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """The transaction landing stream, each response attempt once."""
     return deduplicated(read_landing_stream(spark, root, "txn_payloads", files_per_batch=files_per_batch))
 
 
@@ -210,5 +211,6 @@ def stream_ingest(spark: SparkSession, root: str, folder: str, files_per_batch:
 
 
 def transaction_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The latest valid version of every key, kept up to date from the landing stream."""
     versions = stream_ingest(spark, root, run_folder(spark, "stream-ingest"))
     return versions.read().select(*TABLE_NAMES)
