@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from snapfeed.functions import line_total as line_total_expr
 from snapfeed.functions import parse_date
 from snapfeed.operators.validation import add_duplicate_keys, check_records, explode_violations
-from snapfeed.schema import RAW_SCHEMA, TABLE_NAMES
+from snapfeed.functions import table_text
+from snapfeed.schema import KEY, KEY_SCHEMA, RAW_SCHEMA, TABLE_NAMES
 from snapfeed.sources.json_pages import (
     CORRUPT_PAYLOAD,
     corrupt_pages,
@@ -57,11 +58,22 @@ def failed_requests(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     return transaction_requests(spark, root, run_date).join(ok, "request_id", "left_anti")
 
 
+def batch_keys(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """(run_date, request_id, attempt, record_index, stripped key) of every batch record.
+
+    Parsed with a key-only schema: page acceptance does not depend on the
+    fields read, and skipping the other fields makes this pass cheap.
+    """
+    recs = parse_records(batch_pages(spark, root, run_date), ["run_date", *PAGE], KEY_SCHEMA)
+    return recs.select("run_date", *RECORD, table_text(KEY).alias("_key"))
+
+
 def batch_records(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """Converted records of the batch with all record violations, duplicates included."""
     keep = ["run_date", *RECORD]
     recs = parse_records(batch_pages(spark, root, run_date), ["run_date", *PAGE])
-    return add_duplicate_keys(check_records(recs, keep), scope=["run_date"], row_id=RECORD)
+    keys = batch_keys(spark, root, run_date)
+    return add_duplicate_keys(check_records(recs, keep), scope=["run_date"], row_id=RECORD, keys=keys)
 
 
 def payload_deliveries_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +130,7 @@ def late_transactions(spark: SparkSession, root: str, days: int = 7) -> DataFram
 def quality_report_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Per run date, the record count and NULL-key count its batch would report."""
     dates = transaction_requests(spark, root).select("run_date").distinct()
-    recs = parse_records(batch_pages(spark, root), ["run_date", *PAGE])
+    recs = parse_records(batch_pages(spark, root), ["run_date", *PAGE], KEY_SCHEMA)
     counts = recs.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("record_count"),
         F.count_if(F.col("transaction_id").isNull()).alias("null_transaction_ids"),

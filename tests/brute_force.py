@@ -139,3 +139,57 @@ def page_records(body):
     if not isinstance(value, list) or not all(isinstance(x, dict) for x in value):
         return None
     return [{f: field_value(f, rec.get(f)) for f in FIELDS} for rec in value]
+
+
+def record_rules(rec: dict) -> set[tuple[str, str]]:
+    """Violations of one parsed record that need no other record."""
+    out = set()
+    if blank(rec["transaction_id"]):
+        out.add(("transaction_id", "missing_key"))
+    for c in ("user_id", "quantity", "price_per_unit"):
+        if rec[c] is None:
+            out.add((c, "required"))
+    if blank(rec["transaction_date"]):
+        out.add(("transaction_date", "required"))
+    elif to_date(rec["transaction_date"]) is None:
+        out.add(("transaction_date", "bad_date"))
+    for c, n in LIMITS.items():
+        if rec[c] is not None and len(strip(rec[c])) > n:
+            out.add((c, "too_long"))
+    price, qty = rec["price_per_unit"], rec["quantity"]
+    if price is not None and money(price) is None:
+        out.add(("price_per_unit", "out_of_range"))
+    if price is not None and qty is not None and money(round_half_up(price * qty)) is None:
+        out.add(("total_price", "out_of_range"))
+    return out
+
+
+def batch_violations(requests: dict, pages: list) -> set[tuple]:
+    """(request_id, attempt, record_index, column_name, rule) for each run date's chosen pages.
+
+    ``requests`` maps request_id to run date; ``pages`` are payload rows.
+    """
+    best = {}
+    for p in pages:
+        if p.request_id in requests and p.status is not None and 200 <= p.status <= 299:
+            if p.request_id not in best or p.attempt > best[p.request_id].attempt:
+                best[p.request_id] = p
+    out, keys = set(), {}
+    records = []
+    for rid, p in best.items():
+        recs = page_records(p.body)
+        if recs is None:
+            out.add((rid, p.attempt, None, None, "corrupt_payload"))
+            continue
+        for i, rec in enumerate(recs):
+            records.append((rid, p.attempt, i, rec))
+            k = strip(rec["transaction_id"])
+            if k:
+                keys[(requests[rid], k)] = keys.get((requests[rid], k), 0) + 1
+    for rid, attempt, i, rec in records:
+        for c, rule in record_rules(rec):
+            out.add((rid, attempt, i, c, rule))
+        k = strip(rec["transaction_id"])
+        if k and keys[(requests[rid], k)] > 1:
+            out.add((rid, attempt, i, "transaction_id", "duplicate_key"))
+    return out

@@ -57,3 +57,33 @@ def test_conform_money_matches_decimal_rounding(spark):
         assert r.price_per_unit == bf.money(price)
         assert r.total_price == bf.money(bf.round_half_up(price * qty))
         assert r.price_out_of_range == (r.price_per_unit is None)
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_quality_report_by_date(spark, scale):
+    root = os.path.join(data_root(), scale)
+    reqs = {r.request_id: r.run_date for r in read_table(spark, root, "feed_requests").collect() if r.feed == "transactions"}
+    best = {}
+    for p in read_table(spark, root, "txn_payloads").collect():
+        if p.request_id in reqs and p.status is not None and 200 <= p.status <= 299:
+            if p.attempt >= best.get(p.request_id, (0, None))[0]:
+                best[p.request_id] = (p.attempt, p.body)
+    want = {d: [0, 0] for d in reqs.values()}
+    for rid, (_, body) in best.items():
+        for rec in bf.page_records(body) or []:
+            want[reqs[rid]][0] += 1
+            want[reqs[rid]][1] += rec["transaction_id"] is None
+    got = {r.run_date: [r.record_count, r.null_transaction_ids] for r in payloads.quality_report_by_date(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_transaction_violations(spark, scale):
+    root = os.path.join(data_root(), scale)
+    reqs = {r.request_id: r.run_date for r in read_table(spark, root, "feed_requests").collect() if r.feed == "transactions"}
+    want = bf.batch_violations(reqs, read_table(spark, root, "txn_payloads").collect())
+    got = {
+        (r.request_id, r.attempt, r.record_index, r.column_name, r.rule)
+        for r in payloads.transaction_violations(spark, root).collect()
+    }
+    assert got == want
