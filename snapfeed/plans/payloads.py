@@ -89,7 +89,7 @@ def parse_transaction_records(spark: SparkSession, root: str) -> DataFrame:
 
 def corrupt_payloads(spark: SparkSession, root: str) -> DataFrame:
     """2xx pages whose body cannot be read as records."""
-    return corrupt_pages(successful_attempts(payloads(spark, root)), PAGE)
+    return corrupt_pages(successful_attempts(payloads(spark, root)), PAGE, KEY_SCHEMA)
 
 
 def line_total(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +150,7 @@ def transaction_violations(spark: SparkSession, root: str) -> DataFrame:
     """Every violation of every run date's batch, corrupt pages included."""
     keep = ["run_date", *RECORD]
     records = explode_violations(batch_records(spark, root), keep)
-    corrupt = corrupt_pages(batch_pages(spark, root), ["run_date", *PAGE]).select(
+    corrupt = corrupt_pages(batch_pages(spark, root), ["run_date", *PAGE], KEY_SCHEMA).select(
         "run_date",
         *PAGE,
         F.lit(None).cast("int").alias("record_index"),

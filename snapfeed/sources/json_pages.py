@@ -75,10 +75,14 @@ def parse_records(pages: DataFrame, keep: list[str], schema: T.StructType = RAW_
     return explode_records(with_page_records(pages, schema), keep, schema)
 
 
-def corrupt_pages(pages: DataFrame, keep: list[str]) -> DataFrame:
-    """Pages whose body cannot be read as records, tagged with the rule name."""
+def corrupt_pages(pages: DataFrame, keep: list[str], schema: T.StructType = RAW_SCHEMA) -> DataFrame:
+    """Pages whose body cannot be read as records, tagged with the rule name.
+
+    Whether a page is corrupt does not depend on the fields read, so a narrow
+    ``schema`` gives the same pages for less parsing work.
+    """
     return (
-        with_page_records(pages)
+        with_page_records(pages, schema)
         .filter(F.col("records").isNull())
         .select(*keep, F.lit(CORRUPT_PAYLOAD).alias("rule"))
     )
