@@ -18,7 +18,7 @@ from snapfeed.plans.transactions import (
     transactions_table,
 )
 from snapfeed.schema import KEY, TABLE_NAMES, VALUE_COLUMNS
-from snapfeed.session import materialize, run_folder
+from snapfeed.session import is_directory, materialize, run_folder
 from snapfeed.sources.json_pages import parse_records
 from snapfeed.sources.landing import read_table, successful_attempts
 
@@ -71,6 +71,35 @@ def merge_all_batches(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def merge_batches_in_order(spark: SparkSession, root: str, table, folder: str) -> list:
+    """Upsert every accepted batch into ``table`` one run date at a time, committing each.
+
+    ``folder`` holds the checked records and a commit log of run dates.  A run
+    that stops resumes after the last logged date; a date whose upsert was
+    published but not yet logged is applied again, which changes nothing
+    because an upsert of the same batch is idempotent.  Each date rewrites the
+    whole table, so :func:`merge_all_batches` is the cheaper way to backfill.
+    """
+    records = f"{folder}/records"
+    if not is_directory(spark, records):
+        stage_checked_records(spark, root, records)
+    staged = spark.read.parquet(records)
+    accepted = sorted(v["run_date"] for v in batch_decisions(spark, root, staged).collect() if v["accepted"])
+    log_path = f"{folder}/commits"
+    done = set()
+    if is_directory(spark, log_path):
+        done = {r["run_date"] for r in spark.read.parquet(log_path).select("run_date").collect()}
+    committed = []
+    for day in accepted:
+        if day in done:
+            continue
+        batch = staged.filter((F.col("run_date") == F.lit(day)) & ~F.col("corrupt_page")).select(*TABLE_NAMES)
+        table.replace(upsert(table.read(), batch))
+        spark.createDataFrame([(day,)], "run_date date").write.mode("append").parquet(log_path)
+        committed.append(day)
+    return committed
+
+
 def valid_versions(spark: SparkSession, root: str) -> DataFrame:
     """Records of every 2xx page, converted, without those breaking a single-record rule."""
     recs = parse_records(successful_attempts(payloads(spark, root)), ["request_id", "attempt", "received_at"])

@@ -77,3 +77,32 @@ def test_snapshot_diff_kinds(spark, root):
             diff = [c for c, a, b in zip(TABLE_NAMES, snap[k], batch[k]) if a != b]
             assert got[k] == ("updated" if diff else "unchanged", diff)
     assert len(got) == len(set(batch) | set(snap))
+
+
+def test_day_by_day_merge_resumes_and_equals_one_pass(spark, root):
+    folder = run_folder(spark, "test-merge-days")
+    table = transactions.transactions_table(spark, root)
+    first = merges.merge_batches_in_order(spark, root, table, folder)
+    assert first == sorted(first) and len(first) > 0
+    again = merges.merge_batches_in_order(spark, root, table, folder)
+    assert again == []
+    one_pass = merges.merge_all_batches(spark, root)
+    assert table.read().exceptAll(one_pass).count() == 0 and one_pass.exceptAll(table.read()).count() == 0
+
+
+def test_day_by_day_merge_resumes_after_a_stop(spark, root):
+    from pyspark.sql import Row
+
+    folder = run_folder(spark, "test-merge-stop")
+    table = transactions.transactions_table(spark, root)
+    staged = transactions.stage_checked_records(spark, root, f"{folder}/records")
+    accepted = sorted(v.run_date for v in transactions.batch_decisions(spark, root, staged).collect() if v.accepted)
+    # A previous run committed the first two days before stopping.
+    for day in accepted[:2]:
+        batch = staged.filter((F.col("run_date") == day) & ~F.col("corrupt_page")).select(*TABLE_NAMES)
+        table.replace(merges.upsert(table.read(), batch))
+        spark.createDataFrame([Row(run_date=day)]).write.mode("append").parquet(f"{folder}/commits")
+    resumed = merges.merge_batches_in_order(spark, root, table, folder)
+    assert resumed == accepted[2:]
+    one_pass = merges.merge_all_batches(spark, root)
+    assert table.read().exceptAll(one_pass).count() == 0 and one_pass.exceptAll(table.read()).count() == 0
