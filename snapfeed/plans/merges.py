@@ -153,3 +153,32 @@ def staged_upsert(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(lines.select("run_date", "file_name", *TABLE_NAMES))
     )
     return newest_per_key(rows, [F.col("run_date"), F.col("file_name")], VALUE_COLUMNS).select(*TABLE_NAMES)
+
+
+def merge_staged_files_in_order(spark: SparkSession, root: str, table, folder: str) -> list:
+    """Upsert every accepted staged file into ``table`` in (run date, file name) order,
+    committing each file; a stopped run resumes after the last logged file.
+
+    Rejected files are written to ``<folder>/rejected_files``.
+    """
+    lines_path = f"{folder}/lines"
+    if not is_directory(spark, lines_path):
+        materialize(checked_lines(spark, root), lines_path)
+    checked = spark.read.parquet(lines_path)
+    outcomes = file_outcomes(checked)
+    if not is_directory(spark, f"{folder}/rejected_files"):
+        outcomes.filter(~F.col("accepted")).write.parquet(f"{folder}/rejected_files")
+    order = outcomes.filter(F.col("accepted")).select("run_date", "file_name").collect()
+    log_path = f"{folder}/commits"
+    done = set()
+    if is_directory(spark, log_path):
+        done = {r["file_name"] for r in spark.read.parquet(log_path).collect()}
+    committed = []
+    for row in sorted(order, key=lambda r: (r["run_date"], r["file_name"])):
+        if row["file_name"] in done:
+            continue
+        batch = checked.filter(F.col("file_name") == F.lit(row["file_name"])).select(*TABLE_NAMES)
+        table.replace(upsert(table.read(), batch))
+        spark.createDataFrame([(row["file_name"],)], "file_name string").write.mode("append").parquet(log_path)
+        committed.append(row["file_name"])
+    return committed

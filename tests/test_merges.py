@@ -106,3 +106,13 @@ def test_day_by_day_merge_resumes_after_a_stop(spark, root):
     assert resumed == accepted[2:]
     one_pass = merges.merge_all_batches(spark, root)
     assert table.read().exceptAll(one_pass).count() == 0 and one_pass.exceptAll(table.read()).count() == 0
+
+
+def test_file_by_file_merge_equals_one_pass(spark, root):
+    folder = run_folder(spark, "test-merge-files")
+    table = transactions.transactions_table(spark, root)
+    committed = merges.merge_staged_files_in_order(spark, root, table, folder)
+    assert len(committed) > 0
+    assert merges.merge_staged_files_in_order(spark, root, table, folder) == []
+    one_pass = merges.staged_upsert(spark, root)
+    assert table.read().exceptAll(one_pass).count() == 0 and one_pass.exceptAll(table.read()).count() == 0
