@@ -1,6 +1,7 @@
 """Streaming jobs end where the batch jobs do, and a rerun on the same checkpoint adds nothing."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,3 +97,58 @@ def test_results_do_not_depend_on_arrival_batches(spark, root):
     assert same(dedup, payloads.payload_deliveries_dedup(spark, root).drop("copies"))
     lines = roster_stream.roster_stream_fanout(spark, folder, files_per_batch=1)
     assert same(lines, roster.roster_fanout(spark, root).select("request_id", "member_index", "craft", "name", "message"))
+
+
+def test_alerts_revenue_and_counts_against_python(spark, root):
+    from decimal import Decimal
+
+    from tests import brute_force as bf
+
+    reqs = {r.request_id: r for r in spark.read.parquet(f"{root}/feed_requests.parquet").collect()}
+    pages = {}
+    for p in spark.read.parquet(f"{root}/txn_payloads.parquet").collect():
+        if p.status is not None and 200 <= p.status <= 299:
+            pages[(p.request_id, p.attempt)] = p
+    alerts, counts = Counter(), {}
+    for (rid, attempt), p in pages.items():
+        recs = bf.page_records(p.body)
+        d = reqs[rid].run_date if rid in reqs else None
+        c = counts.setdefault(d, [0, 0, 0])
+        c[1] += 1
+        if recs is None:
+            alerts[(rid, attempt, "corrupt_payload")] += 1
+            c[2] += 1
+            continue
+        c[0] += len(recs)
+        for rec in recs:
+            for _, rule in bf.record_rules(rec):
+                alerts[(rid, attempt, rule)] += 1
+    got = {(r.request_id, r.attempt, r.rule): r.violations for r in payload_stream.stream_violation_alerts(spark, root).collect()}
+    assert got == dict(alerts)
+    got_counts = {r.run_date: [r.records, r.pages, r.corrupt_pages] for r in payload_stream.stream_daily_record_counts(spark, root).collect()}
+    assert got_counts == {d: v for d, v in counts.items() if d is not None}
+    best = {}
+    for (rid, attempt), p in pages.items():
+        if rid in reqs and reqs[rid].feed == "transactions" and attempt >= best.get(rid, (0, None))[0]:
+            best[rid] = (attempt, p)
+    revenue = {}
+    for rid, (_, p) in best.items():
+        for rec in bf.page_records(p.body) or []:
+            if bf.record_rules(rec):
+                continue
+            hour = p.received_at.replace(minute=0, second=0, microsecond=0)
+            w = revenue.setdefault(hour, [0, Decimal("0.00")])
+            w[0] += 1
+            w[1] += bf.money(bf.round_half_up(rec["price_per_unit"] * rec["quantity"]))
+    got_rev = {r.window_start: [r.records, r.revenue] for r in payload_stream.stream_windowed_revenue(spark, root).collect()}
+    assert got_rev == revenue
+
+
+def test_current_roster_is_latest_request(spark, root):
+    reqs = [r for r in spark.read.parquet(f"{root}/feed_requests.parquet").collect() if r.feed == "roster"]
+    latest = max(reqs, key=lambda r: (r.requested_at, r.request_id))
+    chosen = [r for r in roster.roster_with_fallback(spark, root).collect() if r.request_id == latest.request_id][0]
+    got = sorted(roster.current_roster(spark, root).collect(), key=lambda r: r.member_index)
+    assert [(r.request_id, r.member_index, r.craft, r.name, r.number, r.used_fallback) for r in got] == [
+        (latest.request_id, i, m.craft, m.name, chosen.number, chosen.used_fallback) for i, m in enumerate(chosen.people)
+    ]
