@@ -205,8 +205,3 @@ def explode_violations(checked: DataFrame, keep: list[str]) -> DataFrame:
         F.nullif(F.col("_key"), F.lit("")).alias("transaction_id"),
         F.explode("violations").alias("_v"),
     ).select(*keep, "transaction_id", F.col("_v.column_name").alias("column_name"), F.col("_v.rule").alias("rule"))
-
-
-def table_columns() -> list[Column]:
-    """The table's columns in table order."""
-    return [F.col(n) for n in TABLE_NAMES]

@@ -14,7 +14,7 @@ from snapfeed.functions import line_total as line_total_expr
 from snapfeed.functions import parse_date
 from snapfeed.operators.validation import add_duplicate_keys, check_records, explode_violations
 from snapfeed.functions import table_text
-from snapfeed.schema import KEY, KEY_SCHEMA, RAW_SCHEMA, TABLE_NAMES
+from snapfeed.schema import KEY, KEY_SCHEMA, RAW_SCHEMA
 from snapfeed.sources.json_pages import (
     CORRUPT_PAYLOAD,
     corrupt_pages,
@@ -161,11 +161,6 @@ def transaction_violations(spark: SparkSession, root: str) -> DataFrame:
     return records.unionByName(corrupt)
 
 
-def converted_records(checked: DataFrame, keep: list[str]) -> DataFrame:
-    """The table columns of checked records, with ``keep`` in front."""
-    return checked.select(*keep, *TABLE_NAMES)
-
-
 # Reference SQL (DuckDB dialect).
 PAYLOAD_DELIVERIES_DEDUP_SQL = """
 SELECT request_id, attempt, status, body, error, received_at, count(*) AS copies

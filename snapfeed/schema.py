@@ -53,7 +53,6 @@ TABLE_SCHEMA = T.StructType([T.StructField(c.name, c.table_type, True) for c in
 RAW_SCHEMA = T.StructType([T.StructField(c.name, c.raw_type, True) for c in TRANSACTION_COLUMNS])
 # Only the key: enough to count records and find duplicate keys without converting every field.
 KEY_SCHEMA = T.StructType([T.StructField(KEY, T.StringType(), True)])
-TEXT_SCHEMA = T.StructType([T.StructField(c.name, T.StringType(), True) for c in TRANSACTION_COLUMNS])
 
 MEMBER = T.StructType([T.StructField("craft", T.StringType()), T.StructField("name", T.StringType())])
 ENVELOPE_SCHEMA = T.StructType(

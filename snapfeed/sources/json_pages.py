@@ -31,14 +31,6 @@ def is_single_json_value(body: Column | str = "body") -> Column:
     return F.coalesce(F.json_array_length(wrapped) == F.lit(1), F.lit(False))
 
 
-def page_records(body: Column | str = "body", schema: T.StructType = RAW_SCHEMA) -> Column:
-    """Array of records of ``schema`` parsed from a page body, or NULL for a corrupt page."""
-    b = F.col(body) if isinstance(body, str) else body
-    parsed = F.from_json(b, T.ArrayType(schema))
-    accepted = is_single_json_value(b) & parsed.isNotNull() & ~F.exists(parsed, lambda r: r.isNull())
-    return F.when(accepted, parsed)
-
-
 def with_page_records(pages: DataFrame, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     """Add ``records`` (NULL for a corrupt page) to a DataFrame with a ``body`` column.
 
