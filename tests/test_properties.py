@@ -73,3 +73,25 @@ def test_plans_stay_in_the_jvm(spark, job):
 def test_conversions_shuffle_only_to_dedupe(spark, job):
     plan = job(spark, os.path.join(data_root(), "sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") <= 1
+
+
+def test_time_based_jobs_ignore_the_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from snapfeed.plans import feeds
+    from snapfeed.streaming import payload_stream
+
+    root = os.path.join(data_root(), "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for tz in ["UTC", "America/Los_Angeles", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            lag = sorted(tuple(r) for r in feeds.payload_arrival_lag(spark, root).collect())
+            late = sorted((r.request_id, r.attempt, r.late) for r in payload_stream.stream_late_payloads(spark, root).collect())
+            revenue = payload_stream.stream_windowed_revenue(spark, root)
+            hours = sorted(tuple(r) for r in revenue.select(F.unix_micros("window_start"), "records", "revenue").collect())
+            results.append((lag, late, hours))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
