@@ -36,7 +36,7 @@ RUN_DATE_IN_PATH = r"staging/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 def run_date_of(file_name: str = "file_name"):
     """The run date in a staged file's path."""
-    return F.to_date(F.regexp_extract(F.col(file_name), RUN_DATE_IN_PATH, 1))
+    return F.try_to_date(F.regexp_extract(F.col(file_name), RUN_DATE_IN_PATH, 1), "yyyy-MM-dd")
 
 
 def staged_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -82,7 +82,7 @@ def stream_daily_record_counts(spark: SparkSession, root: str) -> DataFrame:
     reqs = requests_of(read_table(spark, root, "feed_requests"), TRANSACTIONS_FEED).select("request_id", "run_date")
     pages = with_page_records(payload_stream(spark, root).filter(is_success()).join(reqs, "request_id"))
     counts = pages.groupBy("run_date").agg(
-        F.sum(F.coalesce(F.size("records"), F.lit(0))).cast("long").alias("records"),
+        F.sum(F.when(F.col("records").isNull(), F.lit(0)).otherwise(F.size("records"))).cast("long").alias("records"),
         F.count(F.lit(1)).alias("pages"),
         F.count_if(F.col("records").isNull()).alias("corrupt_pages"),
     )

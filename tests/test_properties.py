@@ -95,3 +95,21 @@ def test_time_based_jobs_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1] == results[2]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [staged.conform_transactions, staged.staged_file_outcomes, payloads.transaction_violations, payloads.quality_report_by_date],
+    ids=lambda j: j.__name__,
+)
+def test_results_do_not_depend_on_ansi_mode(spark, job):
+    root = os.path.join(data_root(), "odd")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        ansi = job(spark, root).collect()
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        legacy = job(spark, root).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert sorted(map(tuple, ansi), key=repr) == sorted(map(tuple, legacy), key=repr)
