@@ -18,7 +18,7 @@ from snapfeed.plans.transactions import (
     transactions_table,
 )
 from snapfeed.schema import KEY, TABLE_NAMES, VALUE_COLUMNS
-from snapfeed.session import is_directory, materialize, run_folder
+from snapfeed.session import discard, is_directory, materialize, run_folder
 from snapfeed.sources.json_pages import parse_records
 from snapfeed.sources.landing import read_table, successful_attempts
 
@@ -38,11 +38,13 @@ def snapshot_upsert(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """Merge one run date's accepted batch into the table; a rejected batch changes nothing."""
     run_date = run_date or latest_run_date(spark, root)
     table = transactions_table(spark, root)
-    staged = stage_checked_records(spark, root, run_folder(spark, "transaction-upsert"), run_date)
+    records = run_folder(spark, "transaction-upsert")
+    staged = stage_checked_records(spark, root, records, run_date)
     decision = batch_decisions(spark, root, staged, run_date).first()
     if decision is not None and decision["accepted"]:
         batch = staged.filter(~F.col("corrupt_page")).select(*TABLE_NAMES)
         table.replace(upsert(table.read(), batch))
+        discard(spark, records)
     else:
         log.warning("batch of %s rejected; table unchanged", run_date)
     return table.read()
@@ -63,11 +65,13 @@ def merge_all_batches(spark: SparkSession, root: str) -> DataFrame:
     oldest), so all days are merged in one aggregate and published once.
     """
     table = transactions_table(spark, root)
-    staged = stage_checked_records(spark, root, run_folder(spark, "transaction-merge"))
+    records = run_folder(spark, "transaction-merge")
+    staged = stage_checked_records(spark, root, records)
     accepted = [v["run_date"] for v in batch_decisions(spark, root, staged).collect() if v["accepted"]]
     batches = staged.filter(~F.col("corrupt_page") & F.col("run_date").isin(accepted)).select("run_date", *TABLE_NAMES)
     rows = table.read().select(oldest().alias("run_date"), *TABLE_NAMES).unionByName(batches)
     table.replace(newest_per_key(rows, [F.col("run_date")], VALUE_COLUMNS))
+    discard(spark, records)
     return table.read()
 
 

@@ -25,7 +25,7 @@ from snapfeed.operators.quality import QualityCheckFailed, enforce, quality_repo
 from snapfeed.operators.validation import check_records
 from snapfeed.plans.payloads import RECORD, batch_pages, failed_requests, transaction_requests
 from snapfeed.schema import RAW_SCHEMA, TABLE_NAMES
-from snapfeed.session import run_folder, unique_name
+from snapfeed.session import discard, run_folder, unique_name
 from snapfeed.sinks.tables import SnapshotTable
 from snapfeed.sources.json_pages import with_page_records
 from snapfeed.sources.landing import read_table
@@ -160,6 +160,8 @@ def load_day(spark: SparkSession, root: str, run_date, table: SnapshotTable, rai
     outcome.reasons = _reasons(decision)
     if outcome.accepted:
         table.replace(staged.filter(~F.col("corrupt_page")).select(*TABLE_NAMES))
+        # The published folder is a copy; the checked records were scratch.
+        discard(spark, f"{folder}/records")
     report = quality_report(table.read()).first()
     outcome.record_count = int(report["record_count"])
     outcome.report = enforce(report)
@@ -226,6 +228,8 @@ def load_history(spark: SparkSession, root: str, table: SnapshotTable) -> list[L
         outcomes.append(
             LoadOutcome(v["run_date"], bool(v["accepted"]), current, int(v["violation_count"]), int(v["failed_requests"]), _reasons(v))
         )
+    # Published days live in <folder>/tables; the checked records were scratch.
+    discard(spark, f"{folder}/records")
     return outcomes
 
 

@@ -61,3 +61,17 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder that the calling job created in this run.
+
+    Only folders below the workspace are ever removed; published snapshot
+    folders are never passed here.
+    """
+    root = workspace(spark)
+    if not folder.startswith(root + "/"):
+        raise ValueError(f"refusing to delete {folder}: not a scratch folder of this job")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
