@@ -1,4 +1,4 @@
-"""Column specifications for the transaction table and the roster envelope.
+"""Column specifications for the transaction table and the landing payloads.
 
 A single :class:`Column` list states, once, each target column's name, type,
 length limit and whether a missing value fails a load.  DDL, conversion and
@@ -54,10 +54,6 @@ RAW_SCHEMA = T.StructType([T.StructField(c.name, c.raw_type, True) for c in TRAN
 # Only the key: enough to count records and find duplicate keys without converting every field.
 KEY_SCHEMA = T.StructType([T.StructField(KEY, T.StringType(), True)])
 
-MEMBER = T.StructType([T.StructField("craft", T.StringType()), T.StructField("name", T.StringType())])
-ENVELOPE_SCHEMA = T.StructType(
-    [T.StructField("number", T.IntegerType()), T.StructField("people", T.ArrayType(MEMBER))]
-)
 
 PAYLOAD_SCHEMA = T.StructType(
     [

@@ -63,6 +63,9 @@ def test_field_rules(spark):
         ("<html>", None, None),
         (None, None, None),
         ('[{"number":1,"people":[]}]', None, None),
+        ('{"number":2,"people":[{"name":7,"craft":true},"A"]}', 2, [(None, None), (None, None)]),
+        ('{"number":1,"people":[null,{"name":"B","craft":{"x":1}}]}', 1, [(None, None), (None, "B")]),
+        ('{"number":1,"people":{"name":"A","craft":"X"}}', 1, None),
     ],
 )
 def test_envelopes(spark, body, number, people):
