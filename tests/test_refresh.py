@@ -111,3 +111,21 @@ def test_ensure_table_lists_declared_columns(spark, root):
         ("is_returned", "boolean"),
         ("total_price", "decimal(10,2)"),
     ]
+
+
+def test_staged_load_history_ends_on_last_accepted_file(spark, root):
+    from snapfeed.plans.exports import staged_load_history
+    from snapfeed.plans.staged import checked_lines, file_outcomes
+
+    history = staged_load_history(spark, root).collect()
+    checked = checked_lines(spark, root)
+    outcomes = {r.file_name: r for r in file_outcomes(checked).collect()}
+    assert [r.file_name for r in history] == [
+        o.file_name for o in sorted(outcomes.values(), key=lambda o: (o.run_date, o.file_name))
+    ]
+    current = read_table(spark, root, "txn_snapshot").count()
+    for r in history:
+        assert r.accepted == outcomes[r.file_name].accepted
+        if r.accepted:
+            current = outcomes[r.file_name].record_count
+        assert r.record_count == current
