@@ -14,8 +14,10 @@ SLICE_BYTES = 4_000_000
 
 
 def text_slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts hold about ``most`` bytes; a longer text stands alone."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    """Cut a batch into runs of rows whose texts (or integer lists) hold about ``most`` bytes; a longer one stands alone."""
+    column = batch.column(text)
+    sizes = pc.multiply(pc.list_value_length(column), 4) if pa.types.is_list(column.type) else pc.binary_length(column)
+    sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < batch.num_rows:

@@ -14,11 +14,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from snapfeed.llm.arrow import add_from_text
+from snapfeed.llm.arrow import add_from_text, text_slices
 from snapfeed.llm.chunk_table import ChunkTable
 
 MARK = "▁"
@@ -73,47 +75,52 @@ def encode(df: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     return add_from_text(df, text, "ids array<int>", start)
 
 
-class _Surfaces(dict):
-    """The text of each run of ids (as int32 bytes) that one piece opens, decoded when first asked for."""
-
-    def __init__(self, model: SentencePieceProcessor, opens: np.ndarray, limit: int = 600_000):
-        self._model, self._opens, self._limit = model, opens, limit
-
-    def __missing__(self, run: bytes) -> str:
-        if len(self) >= self._limit:
-            self.clear()
-        ids = np.frombuffer(run, np.int32).tolist()
-        self[run] = text = (" " if self._opens[ids[0]] else "") + self._model.decode(ids)
-        return text
+def _piece_bytes(model: SentencePieceProcessor) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes that each piece stands for, end to end, and where each piece starts (and the last ends)."""
+    parts = []
+    for i in range(model.get_piece_size()):
+        piece = model.id_to_piece(i)
+        parts.append(bytes([int(piece[3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i) else piece.replace(MARK, " ").encode())
+    return np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
 
 
 def decode(df: DataFrame, model_file: str, ids: str = "ids", out: str = "decoded") -> DataFrame:
     """``df`` with the text of each id list in column ``out``, as the library's decode(ids) gives it.
 
-    Ids are cut before each piece that opens a word; each distinct run of ids
-    is decoded once for each task. Null ids give an empty text.
+    The bytes of all pieces of a batch are gathered at once. Lists with unknown
+    or control ids, or bytes that aren't UTF-8, go to the library itself. Null
+    and empty lists give an empty text.
     """
     with open(model_file, "rb") as f:
         model = f.read()
     kept = [f for f in df.schema.fields if f.name != out]
 
+    def texts_of(sp, column, table, starts, special) -> list[str]:
+        flat = pc.fill_null(column.flatten(), sp.unk_id()).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        sizes = starts[flat + 1] - starts[flat]
+        at = np.concatenate([[0], np.cumsum(sizes)])
+        where = np.repeat(starts[flat] - at[:-1], sizes)
+        where += np.arange(at[-1])
+        raw, texts, odd = table[where].tobytes(), [], np.concatenate([[0], np.cumsum(special[flat])])
+        for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()):
+            own = raw[at[a] : at[b]]
+            try:
+                texts.append(own[own[:1] == b" " :].decode() if odd[a] == odd[b] else sp.decode(flat[a:b].tolist()))
+            except UnicodeDecodeError:
+                texts.append(sp.decode(flat[a:b].tolist()))
+        return texts
+
     def run(batches):
         sp = SentencePieceProcessor(model_proto=model)
-        opens = np.array([sp.id_to_piece(i).startswith(MARK) for i in range(sp.get_piece_size())])
-        known = _Surfaces(sp, opens)
+        table, starts = _piece_bytes(sp)
+        special = np.array([sp.is_control(i) or sp.is_unknown(i) for i in range(sp.get_piece_size())])
         for batch in batches:
-            texts = []
-            column = batch.column(ids)
-            for row in range(batch.num_rows):
-                values = column[row].values
-                own = np.zeros(0, np.int32) if values is None else values.to_numpy(zero_copy_only=False).astype(np.int32)
-                cuts = np.flatnonzero(opens[own]) * 4
-                raw, edges = own.tobytes(), sorted({0, *cuts.tolist(), len(own) * 4})
-                whole = "".join([known[raw[a:b]] for a, b in zip(edges, edges[1:])])
-                texts.append(whole[1:] if len(own) and opens[own[0]] else whole)
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(texts, pa.string())], names=[*(f.name for f in kept), out])
-
-    return df.mapInArrow(run, df.select(*[f.name for f in kept]).withColumn(out, F.lit("")).schema)
+            for rows in text_slices(batch, ids):
+                texts = pa.array(texts_of(sp, rows.column(ids), table, starts, special), pa.string())
+                yield pa.RecordBatch.from_arrays([*(rows.column(f.name) for f in kept), texts], names=[*(f.name for f in kept), out])
+
+    return df.mapInArrow(run, StructType([*kept, StructField(out, StringType())]))
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
