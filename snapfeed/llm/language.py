@@ -98,8 +98,8 @@ def identify(df: DataFrame, languages: list[str], likelihood: np.ndarray, key: l
 
         return work
 
-    rows = df.select(*key, "text", F.lower(F.split_part("declared", F.lit("-"), F.lit(1))).alias("declared"), "host", "suffix")
-    rows = add_from_text(rows, "text", "evidence array<double>", start).drop("text")
+    rows = df.select(*key, F.col("text").alias("_text"), F.lower(F.split_part("declared", F.lit("-"), F.lit(1))).alias("declared"), "host", "suffix")
+    rows = add_from_text(rows, "_text", "evidence array<double>", start).drop("_text")
     rows = materialize(rows.withColumn("best", F.array_position("evidence", F.array_max("evidence")).cast("int") - 1), run_folder(df.sparkSession, "language"))
 
     tally = [F.count_if(F.col("best") == i).cast("double") for i in range(size)]
