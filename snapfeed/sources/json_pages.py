@@ -10,7 +10,8 @@ Fields are matched by exact name; unknown fields are ignored; a value of the
 wrong JSON type becomes NULL while the rest of the record survives.  This is
 ``from_json``'s permissive mode.  ``from_json`` alone quietly reads only the
 first of several top-level values, so acceptance also requires that the body,
-wrapped in brackets, is a JSON array of exactly one element.
+wrapped in brackets, is a JSON array of exactly one element, and of two with
+another element after it.
 """
 
 from __future__ import annotations
@@ -27,8 +28,11 @@ CORRUPT_PAYLOAD = "corrupt_payload"
 def is_single_json_value(body: Column | str = "body") -> Column:
     """True when the text is one well-formed JSON value (leading/trailing blanks allowed)."""
     b = F.col(body) if isinstance(body, str) else body
-    wrapped = F.concat(F.lit("["), b, F.lit("]"))
-    return F.coalesce(F.json_array_length(wrapped) == F.lit(1), F.lit(False))
+    # The parser stops at the bracket that closes the array, so text after an
+    # early one is only noticed when a further element is missing.
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), b, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
 
 
 def with_page_records(pages: DataFrame, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
@@ -39,7 +43,7 @@ def with_page_records(pages: DataFrame, schema: T.StructType = RAW_SCHEMA) -> Da
     parser into every expression that looks at the result.
     """
     parsed = pages.withColumns(
-        {"_parsed": F.from_json(F.col("body"), T.ArrayType(schema)), "_single": is_single_json_value("body")}
+        {"_parsed": F.from_json(F.col("body"), T.ArrayType(schema), {"allowNonNumericNumbers": "false"}), "_single": is_single_json_value("body")}
     )
     p = F.col("_parsed")
     accepted = F.col("_single") & p.isNotNull() & ~F.exists(p, lambda r: r.isNull())

@@ -53,7 +53,10 @@ LATE_SCHEMA = T.StructType(
 
 
 def stream_late_payloads(spark: SparkSession, root: str, lateness: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
-    """Responses arriving at or after run_date + 1 day + lateness go to a side table."""
+    """Responses arriving at or after run_date + 1 day + lateness go to a side table.
+
+    A response without a known request has no deadline and counts as on time.
+    """
     folder = run_folder(spark, "stream-late")
     reqs = read_table(spark, root, "feed_requests").select("request_id", "run_date")
     seconds = int(lateness.total_seconds())
@@ -61,7 +64,7 @@ def stream_late_payloads(spark: SparkSession, root: str, lateness: dt.timedelta
     tagged = (
         payload_stream(spark, root)
         .join(reqs, "request_id", "left")
-        .select("request_id", "attempt", "run_date", "received_at", (F.col("received_at") >= close).alias("late"))
+        .select("request_id", "attempt", "run_date", "received_at", F.coalesce(F.col("received_at") >= close, F.lit(False)).alias("late"))
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -73,3 +73,17 @@ def test_envelopes(spark, body, number, people):
     assert row.number == number
     got = None if row.people is None else [(m.craft, m.name) for m in row.people]
     assert got == people
+
+
+def test_text_after_the_page_makes_it_corrupt(spark):
+    # Broken pages made up for this test.
+    record = '{"transaction_id": "a", "price_per_unit": 1.5}'
+    bodies = [f"[{record}]]", f"{record}]", f"[{record}]],[[1", f"[{record}]", record]
+    pages = spark.createDataFrame(list(enumerate(bodies)), "n int, body string")
+    assert sorted(r.n for r in parse_records(pages, ["n"]).collect()) == [3, 4]
+    assert sorted(r.n for r in corrupt_pages(pages, ["n"]).collect()) == [0, 1, 2]
+
+
+def test_non_numeric_words_are_no_prices(spark):
+    pages = spark.createDataFrame([('[{"price_per_unit": "NaN"}, {"price_per_unit": "Infinity"}]',)], "body string")
+    assert [r.price_per_unit for r in parse_records(pages, []).collect()] == [None, None]
