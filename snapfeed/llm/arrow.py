@@ -15,6 +15,7 @@ SLICE_BYTES = 1_000_000
 
 def text_slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts (or integer lists) hold about ``most`` bytes; a longer one stands alone."""
+    pa.default_memory_pool().release_unused()  # a worker keeps what earlier tasks and batches took
     column = batch.column(text)
     sizes = pc.multiply(pc.list_value_length(column), 4) if pa.types.is_list(column.type) else pc.binary_length(column)
     sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)

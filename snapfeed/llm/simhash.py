@@ -23,7 +23,7 @@ from snapfeed.llm.hot_groups import spread_groups
 from snapfeed.session import materialize, run_folder
 
 SEED = 42
-_STEP = 1 << 17
+_STEP = 1 << 15
 
 
 def text_fingerprint(texts: list[str], shingle: int) -> np.ndarray:

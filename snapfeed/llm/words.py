@@ -15,7 +15,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 class WordHashes(dict):
     """The hash of each word, computed when first asked for."""
 
-    def __init__(self, limit: int = 600_000):
+    def __init__(self, limit: int = 200_000):
         self._limit = limit
 
     def __missing__(self, word: str) -> int:
