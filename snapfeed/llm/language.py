@@ -88,10 +88,12 @@ def identify(df: DataFrame, languages: list[str], likelihood: np.ndarray, key: l
     names = [*languages, "und"]
     size = len(names)
 
+    table = np.vstack([likelihood, np.zeros((1, size), np.float32)])
+
     def start():
         def work(texts: list[str]) -> list[pa.Array]:
             grams, starts = _trigrams(texts)
-            rows = np.vstack([likelihood[grams], np.zeros((1, size), np.float32)])
+            rows = table[np.append(grams, BUCKETS)]  # the last row is empty, for texts without trigrams at the end
             sums = np.where(np.diff(starts)[:, None] > 0, np.add.reduceat(rows, starts[:-1], axis=0, dtype=np.float64), 0.0) * TEMPER
             sums[np.diff(starts) == 0, -1] = 50.0
             return [pa.ListArray.from_arrays(np.arange(0, sums.size + 1, size, dtype=np.int32), sums.ravel())]
