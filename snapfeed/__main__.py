@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=["daily-load", "load-history", "staged-load", "roster-fanout", "export-csv"])
     parser.add_argument("--root", required=True, help="folder holding the landing tables as <name>.parquet")
     parser.add_argument("--table", default="transactions", help="catalog name of the published table")
+    parser.add_argument("--folder", help="folder of the table's snapshots, kept between runs (default: tables/<table> under spark.checkpoint.dir)")
     parser.add_argument("--run-date", type=dt.date.fromisoformat)
     parser.add_argument("--file", help="staged file name to load")
     parser.add_argument("--out", help="output folder")
@@ -37,15 +38,15 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"snapfeed {args.job}").getOrCreate()
     try:
         if args.job == "daily-load":
-            table = transactions.transactions_table(spark, args.root, name=args.table)
+            table = transactions.transactions_table(spark, args.root, name=args.table, folder=args.folder)
             run_date = args.run_date or transactions.latest_run_date(spark, args.root)
             print(transactions.load_day(spark, args.root, run_date, table).report)
         elif args.job == "load-history":
-            table = transactions.transactions_table(spark, args.root, name=args.table)
+            table = transactions.transactions_table(spark, args.root, name=args.table, folder=args.folder)
             for outcome in transactions.load_history(spark, args.root, table):
                 print(outcome.run_date, "accepted" if outcome.accepted else "rejected", outcome.record_count)
         elif args.job == "staged-load":
-            table = transactions.transactions_table(spark, args.root, name=args.table)
+            table = transactions.transactions_table(spark, args.root, name=args.table, folder=args.folder)
             print(exports.load_staged_file(spark, args.root, args.file, table))
         elif args.job == "roster-fanout":
             roster.roster_fanout(spark, args.root).write.mode("overwrite").parquet(args.out)

@@ -175,7 +175,9 @@ def add_duplicate_keys(
     Counts come from a grouped aggregate (combined map-side, so a hot key costs
     one partial row per task) and are joined back.  Rows with a missing key get
     a unique join value built from ``row_id`` so they spread over all tasks
-    instead of meeting in one; AQE splits any hot real key in the join.
+    instead of meeting in one.  The few repeated keys are rebalanced after the
+    count: Spark then judges them by their own size and may broadcast them, or
+    split a hot key in the join.
 
     ``keys`` may supply the distinct (scope, row_id, _key) rows from a narrower
     source, so the count need not recompute ``checked``.
@@ -187,6 +189,7 @@ def add_duplicate_keys(
         .agg(F.count(F.lit(1)).alias("key_lines"))
         .filter(F.col("key_lines") > 1)
         .withColumnRenamed("_key", "_join_key")
+        .hint("rebalance")
     )
     salt = F.concat_ws("\u0000", F.lit(""), *[F.col(c).cast("string") for c in row_id])
     join_key = F.when(F.col("_key") != F.lit(""), F.col("_key")).otherwise(salt)

@@ -149,7 +149,7 @@ def staged_upsert(spark: SparkSession, root: str) -> DataFrame:
     report = f"{folder}/rejected_files"
     outcomes.filter(~F.col("accepted")).write.parquet(report)
     log.warning("staged files rejected and skipped are listed in %s", report)
-    accepted = outcomes.filter(F.col("accepted")).select("file_name", "run_date")
+    accepted = outcomes.filter(F.col("accepted")).select("file_name", "run_date").hint("rebalance")
     lines = checked.join(accepted, "file_name")
     rows = (
         snapshot(spark, root)

@@ -15,6 +15,7 @@ from snapfeed.functions import parse_date
 from snapfeed.operators.validation import add_duplicate_keys, check_records, explode_violations
 from snapfeed.functions import table_text
 from snapfeed.schema import KEY, KEY_SCHEMA, RAW_SCHEMA
+from snapfeed.session import run_folder
 from snapfeed.sources.json_pages import (
     CORRUPT_PAYLOAD,
     corrupt_pages,
@@ -49,7 +50,10 @@ def transaction_requests(spark: SparkSession, root: str, run_date=None) -> DataF
 def batch_pages(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """Chosen page of every transaction request (of one run date, or of all)."""
     reqs = transaction_requests(spark, root, run_date)
-    return latest_successful(payloads(spark, root).join(reqs, "request_id"))
+    if run_date is not None:
+        return latest_successful(payloads(spark, root).join(reqs, "request_id"))
+    # Nearly every page belongs to some day, so copies and old attempts go before the join.
+    return latest_successful(payloads(spark, root)).join(reqs.groupBy("request_id").agg(F.max("run_date").alias("run_date")), "request_id")
 
 
 def failed_requests(spark: SparkSession, root: str, run_date=None) -> DataFrame:
@@ -76,6 +80,42 @@ def batch_records(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     return add_duplicate_keys(check_records(recs, keep), scope=["run_date"], row_id=RECORD, keys=keys)
 
 
+def stage_checked_records(spark: SparkSession, root: str, folder: str, run_date=None) -> DataFrame:
+    """Parse the batch pages once and write one row per record or corrupt page.
+
+    Columns: run_date, request_id, attempt, record_index (NULL on a corrupt
+    page), corrupt_page, key_was_null, the 11 table columns, ``_key`` and the
+    single-record ``violations``.  Written partitioned by run_date.
+    """
+    pages = with_page_records(batch_pages(spark, root, run_date))
+    rows = (
+        pages.select(
+            "run_date",
+            "request_id",
+            "attempt",
+            F.col("records").isNull().alias("corrupt_page"),
+            F.posexplode_outer("records").alias("record_index", "_rec"),
+        )
+        .filter(F.col("corrupt_page") | F.col("record_index").isNotNull())
+        .select(
+            "run_date",
+            "request_id",
+            "attempt",
+            F.col("record_index").cast("int").alias("record_index"),
+            "corrupt_page",
+            *[F.col("_rec." + f.name).alias(f.name) for f in RAW_SCHEMA.fields],
+        )
+        .withColumn("key_was_null", F.col("transaction_id").isNull())
+    )
+    checked = check_records(rows, ["run_date", *RECORD, "corrupt_page", "key_was_null"])
+    if run_date is None:
+        # Many days at once: rebalance lets AQE size the write tasks per run date,
+        # so there is no swarm of tiny files and no task holding a whole large day.
+        checked = checked.hint("rebalance", "run_date")
+    checked.write.partitionBy("run_date").parquet(folder)
+    return spark.read.schema(checked.schema).parquet(folder)
+
+
 def payload_deliveries_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One row per response attempt with the number of times it was delivered."""
     cols = ["request_id", "attempt", "status", "body", "error", "received_at"]
@@ -149,8 +189,10 @@ def quality_report_by_date(spark: SparkSession, root: str) -> DataFrame:
 def transaction_violations(spark: SparkSession, root: str) -> DataFrame:
     """Every violation of every run date's batch, corrupt pages included."""
     keep = ["run_date", *RECORD]
-    records = explode_violations(batch_records(spark, root), keep)
-    corrupt = corrupt_pages(batch_pages(spark, root), ["run_date", *PAGE], KEY_SCHEMA).select(
+    staged = stage_checked_records(spark, root, f"{run_folder(spark, 'transaction-violations')}/records")
+    checked = add_duplicate_keys(staged.filter(~F.col("corrupt_page")), scope=["run_date"], row_id=RECORD)
+    records = explode_violations(checked, keep)
+    corrupt = staged.filter("corrupt_page").select(
         "run_date",
         *PAGE,
         F.lit(None).cast("int").alias("record_index"),

@@ -22,12 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfeed.operators.quality import QualityCheckFailed, enforce, quality_report
-from snapfeed.operators.validation import check_records
-from snapfeed.plans.payloads import RECORD, batch_pages, failed_requests, transaction_requests
-from snapfeed.schema import RAW_SCHEMA, TABLE_NAMES
-from snapfeed.session import discard, run_folder, unique_name
+from snapfeed.plans.payloads import failed_requests, stage_checked_records, transaction_requests
+from snapfeed.schema import TABLE_NAMES
+from snapfeed.session import discard, run_folder, unique_name, workspace
 from snapfeed.sinks.tables import SnapshotTable
-from snapfeed.sources.json_pages import with_page_records
 from snapfeed.sources.landing import read_table
 
 log = logging.getLogger(__name__)
@@ -48,42 +46,6 @@ class LoadOutcome:
     report: dict | None = None
 
 
-def stage_checked_records(spark: SparkSession, root: str, folder: str, run_date=None) -> DataFrame:
-    """Parse the batch pages once and write one row per record or corrupt page.
-
-    Columns: run_date, request_id, attempt, record_index (NULL on a corrupt
-    page), corrupt_page, key_was_null, the 11 table columns, ``_key`` and the
-    single-record ``violations``.  Written partitioned by run_date.
-    """
-    pages = with_page_records(batch_pages(spark, root, run_date))
-    rows = (
-        pages.select(
-            "run_date",
-            "request_id",
-            "attempt",
-            F.col("records").isNull().alias("corrupt_page"),
-            F.posexplode_outer("records").alias("record_index", "_rec"),
-        )
-        .filter(F.col("corrupt_page") | F.col("record_index").isNotNull())
-        .select(
-            "run_date",
-            "request_id",
-            "attempt",
-            F.col("record_index").cast("int").alias("record_index"),
-            "corrupt_page",
-            *[F.col("_rec." + f.name).alias(f.name) for f in RAW_SCHEMA.fields],
-        )
-        .withColumn("key_was_null", F.col("transaction_id").isNull())
-    )
-    checked = check_records(rows, ["run_date", *RECORD, "corrupt_page", "key_was_null"])
-    if run_date is None:
-        # Many days at once: rebalance lets AQE size the write tasks per run date,
-        # so there is no swarm of tiny files and no task holding a whole large day.
-        checked = checked.hint("rebalance", "run_date")
-    checked.write.partitionBy("run_date").parquet(folder)
-    return spark.read.schema(checked.schema).parquet(folder)
-
-
 def batch_decisions(spark: SparkSession, root: str, staged: DataFrame, run_date=None) -> DataFrame:
     """One row per run date: counts, violation total and whether the batch is accepted."""
     records = staged.filter(~F.col("corrupt_page"))
@@ -139,8 +101,12 @@ def _reasons(v) -> list[str]:
 
 
 def transactions_table(spark: SparkSession, root: str, name: str | None = None, folder: str | None = None) -> SnapshotTable:
-    """The target table, created over the currently published snapshot if absent."""
-    folder = folder or run_folder(spark, "transactions")
+    """The target table, created over the currently published snapshot if absent.
+
+    ``folder`` keeps its snapshots and publish log. A named table has a fixed
+    one by default, so later sessions find what was published.
+    """
+    folder = folder or (f"{workspace(spark)}/tables/{name}" if name else run_folder(spark, "transactions"))
     table = SnapshotTable(spark, name or unique_name("transactions"), folder)
     table.ensure(initial_location=f"{root.rstrip('/')}/txn_snapshot.parquet")
     return table
@@ -149,10 +115,10 @@ def transactions_table(spark: SparkSession, root: str, name: str | None = None,
 def load_day(spark: SparkSession, root: str, run_date, table: SnapshotTable, raise_on_reject: bool = True) -> LoadOutcome:
     """Replace ``table`` with run date ``run_date``'s batch if it passes every check."""
     folder = run_folder(spark, "transaction-load")
-    failed = failed_requests(spark, root, run_date).count()
     staged = stage_checked_records(spark, root, f"{folder}/records", run_date)
     decision = batch_decisions(spark, root, staged, run_date).first()
     if decision is None:
+        failed = failed_requests(spark, root, run_date).count()
         decision = {"records": 0, "violation_count": 0, "failed_requests": failed, "accepted": False}
     outcome = LoadOutcome(
         run_date, bool(decision["accepted"]), 0, int(decision["violation_count"]), int(decision["failed_requests"])
@@ -160,8 +126,8 @@ def load_day(spark: SparkSession, root: str, run_date, table: SnapshotTable, rai
     outcome.reasons = _reasons(decision)
     if outcome.accepted:
         table.replace(staged.filter(~F.col("corrupt_page")).select(*TABLE_NAMES))
-        # The published folder is a copy; the checked records were scratch.
-        discard(spark, f"{folder}/records")
+    # A published folder is a copy; the checked records were scratch.
+    discard(spark, f"{folder}/records")
     report = quality_report(table.read()).first()
     outcome.record_count = int(report["record_count"])
     outcome.report = enforce(report)

@@ -55,14 +55,43 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _on_cluster(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and ``path`` as it wants it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _on_cluster(spark, path)
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
+def last_entry(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """Number and text of the newest entry of the log in ``folder``; (0, None) if it has none."""
+    fs, path = _on_cluster(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    newest = max((n for n in names if n.isdigit()), default=None)
+    if newest is None:
+        return 0, None
+    stream = fs.open(_on_cluster(spark, f"{folder}/{newest}")[1])
+    try:
+        return int(newest), stream.readUTF()
+    finally:
+        stream.close()
+
+
+def append_entry(spark: SparkSession, folder: str, text: str) -> None:
+    """Add an entry to the log in ``folder``: a small file that appears under its number once it is complete."""
+    number = last_entry(spark, folder)[0] + 1
+    fs, draft = _on_cluster(spark, f"{folder}/_{uuid.uuid4().hex}")
+    stream = fs.create(draft)
+    stream.writeUTF(text)
+    stream.close()
+    if not fs.rename(draft, _on_cluster(spark, f"{folder}/{number:012d}")[1]):
+        raise RuntimeError(f"entry {number} of {folder} was written by another job")
+
+
 def discard(spark: SparkSession, folder: str) -> None:
     """Delete a scratch folder that the calling job created in this run.
 

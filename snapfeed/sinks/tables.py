@@ -1,13 +1,15 @@
 """A catalog table whose whole contents are replaced atomically.
 
 Each new snapshot is written to a fresh folder; only after the write has
-finished does ``ALTER TABLE ... SET LOCATION`` repoint the table, a single
-catalog operation.  A failed or stopped write therefore never becomes visible:
-readers see the previous snapshot until the switch, and the next run simply
-writes another folder.  Previous folders are kept for readers still in flight.
-
-This needs one writer per table.  With a persistent metastore the table, and so
-the last published snapshot, outlives the session.
+finished is the folder entered in the table's publish log and does ``ALTER TABLE
+... SET LOCATION`` repoint the table.  A failed or stopped write therefore never
+becomes visible: readers see the previous snapshot until the switch, and the
+next run simply writes another folder.  Previous folders are kept for readers
+still in flight.
+
+The log lies in the table's own folder on shared storage, so the last published
+snapshot outlives the session even where the catalog does not: ``ensure`` finds
+it again.  This needs one writer per table.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapfeed.schema import LENGTH_LIMITS, TABLE_SCHEMA, table_ddl
-from snapfeed.session import workspace
+from snapfeed.session import append_entry, last_entry, workspace
 
 log = logging.getLogger(__name__)
 
@@ -37,15 +39,20 @@ class SnapshotTable:
         return self.spark.catalog.tableExists(self.name)
 
     def ensure(self, initial_location: str | None = None) -> bool:
-        """Create the table if absent; an existing table is never altered.
+        """Create the table if absent; an existing table keeps its columns.
 
-        ``initial_location`` lets a new table start from files already in place
-        (for example the currently published snapshot) without copying them.
-        Returns True when the table exists afterwards.
+        Either way it reads the last snapshot in the publish log, if there is
+        one. ``initial_location`` lets a table that was never published start
+        from files already in place without copying them. Returns True when the
+        table exists afterwards.
         """
-        if not self.exists():
-            location = initial_location or self._new_folder()
-            if initial_location is None:
+        published = last_entry(self.spark, self._log())[1]
+        if self.exists():
+            if published:
+                self._read_from(published)
+        else:
+            location = published or initial_location or self._new_folder()
+            if not (published or initial_location):
                 self.spark.createDataFrame([], self.schema).write.parquet(location)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({table_ddl(self.schema)}) "
@@ -70,6 +77,9 @@ class SnapshotTable:
         detail = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").filter(F.col("col_name") == "Location")
         return detail.first()["data_type"]
 
+    def _log(self) -> str:
+        return f"{self.root.rstrip('/')}/published"
+
     def _new_folder(self) -> str:
         return f"{self.root.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
 
@@ -80,10 +90,14 @@ class SnapshotTable:
         return folder
 
     def publish(self, folder: str) -> None:
-        """Make a fully written folder the table's contents in one catalog step."""
+        """Make a fully written folder the table's contents, here and in later sessions."""
+        append_entry(self.spark, self._log(), folder)
+        self._read_from(folder)
+        log.info("table %s now reads %s", self.name, folder)
+
+    def _read_from(self, folder: str) -> None:
         # The command also drops cached listings of the table, so readers see the new folder.
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{folder}'")
-        log.info("table %s now reads %s", self.name, folder)
 
     def replace(self, rows: DataFrame) -> str:
         """Stage and publish; if the write fails the table is unchanged."""

@@ -47,7 +47,10 @@ def _with_key(url: str, key: str | None, key_param: str) -> str:
 
 
 def _scrub(text: str, key: str | None) -> str:
-    return text.replace(key, "***") if key else text
+    """``text`` without the key, as it is and as a URL writes it."""
+    for form in (key, urllib.parse.quote_plus(key), urllib.parse.quote(key), urllib.parse.quote(key, safe="")) if key else ():
+        text = text.replace(form, "***")
+    return text
 
 
 def fetch(

@@ -32,9 +32,9 @@ def payload_stream(spark: SparkSession, root: str, files_per_batch: int | None =
     return deduplicated(read_landing_stream(spark, root, "txn_payloads", files_per_batch=files_per_batch))
 
 
-def stream_dedupe_deliveries(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_dedupe_deliveries(spark: SparkSession, root: str, files_per_batch: int | None = None, folder: str | None = None) -> DataFrame:
     """Each response attempt once, however often and however late it is delivered."""
-    folder = run_folder(spark, "stream-dedupe")
+    folder = folder or run_folder(spark, "stream-dedupe")
     run_until_caught_up(
         payload_stream(spark, root, files_per_batch), f"{folder}/checkpoint", lambda b, i: write_batch(b, f"{folder}/out", i)
     )
@@ -52,12 +52,12 @@ LATE_SCHEMA = T.StructType(
 )
 
 
-def stream_late_payloads(spark: SparkSession, root: str, lateness: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+def stream_late_payloads(spark: SparkSession, root: str, lateness: dt.timedelta = dt.timedelta(days=1), folder: str | None = None) -> DataFrame:
     """Responses arriving at or after run_date + 1 day + lateness go to a side table.
 
     A response without a known request has no deadline and counts as on time.
     """
-    folder = run_folder(spark, "stream-late")
+    folder = folder or run_folder(spark, "stream-late")
     reqs = read_table(spark, root, "feed_requests").select("request_id", "run_date")
     seconds = int(lateness.total_seconds())
     close = F.timestamp_seconds(F.unix_date("run_date").cast("long") * 86400 + 86400 + seconds)
@@ -79,9 +79,9 @@ def stream_late_payloads(spark: SparkSession, root: str, lateness: dt.timedelta
     )
 
 
-def stream_daily_record_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_daily_record_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Running per-run-date counts of records, pages and corrupt pages, late rows included."""
-    folder = run_folder(spark, "stream-daily-counts")
+    folder = folder or run_folder(spark, "stream-daily-counts")
     reqs = requests_of(read_table(spark, root, "feed_requests"), TRANSACTIONS_FEED).select("request_id", "run_date")
     pages = with_page_records(payload_stream(spark, root).filter(is_success()).join(reqs, "request_id"))
     counts = pages.groupBy("run_date").agg(
@@ -125,9 +125,9 @@ def page_alerts(pages: DataFrame) -> DataFrame:
     return per_rule.unionByName(corrupt)
 
 
-def stream_violation_alerts(spark: SparkSession, root: str) -> DataFrame:
+def stream_violation_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Per arriving page, the count of violations of each rule (duplicates need the whole day)."""
-    folder = run_folder(spark, "stream-alerts")
+    folder = folder or run_folder(spark, "stream-alerts")
     pages = payload_stream(spark, root).filter(is_success())
     run_until_caught_up(pages, f"{folder}/checkpoint", lambda b, i: write_batch(page_alerts(b), f"{folder}/alerts", i))
     return read_batches(spark, f"{folder}/alerts", ALERT_SCHEMA)
@@ -153,14 +153,14 @@ CONTRIBUTION_SCHEMA = T.StructType(
 )
 
 
-def stream_windowed_revenue(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_windowed_revenue(spark: SparkSession, root: str, files_per_batch: int | None = None, folder: str | None = None) -> DataFrame:
     """Hourly revenue of valid records by arrival time.
 
     Every arriving 2xx page lands its per-hour contribution; the report keeps,
     per request, only the contributions of its highest 2xx attempt, so a
     higher attempt arriving later supersedes the earlier one.
     """
-    folder = run_folder(spark, "stream-revenue")
+    folder = folder or run_folder(spark, "stream-revenue")
     reqs = requests_of(read_table(spark, root, "feed_requests"), TRANSACTIONS_FEED).select("request_id")
     pages = payload_stream(spark, root, files_per_batch).filter(is_success()).join(reqs, "request_id")
 
@@ -213,7 +213,7 @@ def stream_ingest(spark: SparkSession, root: str, folder: str, files_per_batch:
     return versions
 
 
-def transaction_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+def transaction_stream_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The latest valid version of every key, kept up to date from the landing stream."""
-    versions = stream_ingest(spark, root, run_folder(spark, "stream-ingest"))
+    versions = stream_ingest(spark, root, folder or run_folder(spark, "stream-ingest"))
     return versions.read().select(*TABLE_NAMES)

@@ -25,7 +25,7 @@ CHOSEN_SCHEMA = T.StructType(
 
 
 def roster_stream_fanout(
-    spark: SparkSession, root: str, greeting: str = DEFAULT_GREETING, files_per_batch: int | None = None
+    spark: SparkSession, root: str, greeting: str = DEFAULT_GREETING, files_per_batch: int | None = None, folder: str | None = None
 ) -> DataFrame:
     """Lines of each request's highest 2xx attempt so far, or the fallback roster.
 
@@ -33,7 +33,7 @@ def roster_stream_fanout(
     replaces the earlier rows); requests without a usable envelope get the
     fallback roster.
     """
-    folder = run_folder(spark, "stream-roster")
+    folder = folder or run_folder(spark, "stream-roster")
     chosen = SnapshotTable(spark, stable_name("roster_chosen", folder), f"{folder}/chosen", CHOSEN_SCHEMA)
     chosen.ensure()
     stream = deduplicated(read_landing_stream(spark, root, "roster_payloads", files_per_batch=files_per_batch))

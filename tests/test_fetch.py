@@ -41,3 +41,10 @@ def test_file_urls_need_opt_in(spark, tmp_path):
     assert refused[0].status is None and "not allowed" in refused[0].error
     allowed = fetch(requests, allow_file=True).collect()
     assert [(r.status, r.body) for r in allowed] == [(200, "[]")]
+
+
+def test_key_is_removed_in_its_encoded_form_too(spark):
+    key = "a+b/c= d"  # made up for the test
+    requests = spark.createDataFrame([(1, "https://feed.invalid/slow", 30)], "request_id long, url string, timeout_s int")
+    error = fetch(requests, transport=transport, api_key=key, max_attempts=1).collect()[0].error
+    assert error.endswith("api_key=***")

@@ -4,11 +4,12 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapfeed.plans import transactions
 from snapfeed.plans.payloads import transaction_requests
 
-from snapfeed.session import run_folder, unique_name
+from snapfeed.session import append_entry, run_folder, unique_name
 from snapfeed.sinks.tables import SnapshotTable
 from snapfeed.sources.landing import read_table
 from tests.conftest import data_root
@@ -129,3 +130,26 @@ def test_staged_load_history_ends_on_last_accepted_file(spark, root):
         if r.accepted:
             current = outcomes[r.file_name].record_count
         assert r.record_count == current
+
+
+def test_published_rows_outlive_the_catalog(spark, root, decisions):
+    accepted = max(d for d, v in decisions.items() if v.accepted)
+    rejected = min(d for d, v in decisions.items() if not v.accepted)
+    name, folder = unique_name("kept"), run_folder(spark, "test-kept")
+    transactions.load_day(spark, root, accepted, transactions.transactions_table(spark, root, name, folder))
+    spark.sql(f"DROP TABLE {name}")  # a new session's in-memory catalog does not know the table either
+    table = transactions.transactions_table(spark, root, name, folder)
+    transactions.load_day(spark, root, rejected, table, raise_on_reject=False)
+    assert table.read().count() == decisions[accepted].records
+
+
+def test_table_reads_the_last_logged_snapshot(spark):
+    folder = run_folder(spark, "test-log")
+    table = SnapshotTable(spark, unique_name("logged"), folder, T.StructType([T.StructField("n", T.LongType())]))
+    table.ensure()
+    table.replace(spark.range(1).select(F.col("id").alias("n")))
+    # Stopped after the log entry, before the catalog step.
+    append_entry(spark, f"{folder}/published", table.stage(spark.range(5).select(F.col("id").alias("n"))))
+    assert table.read().count() == 1
+    table.ensure()
+    assert table.read().count() == 5
