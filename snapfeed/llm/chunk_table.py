@@ -28,7 +28,7 @@ class ChunkTable:
     the texts hold; results do not depend on it.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 300_000):
         self._encode, self._limit = encode, limit
         self._clear()
 

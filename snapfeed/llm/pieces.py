@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -53,26 +54,33 @@ def _chunk_table(model: bytes) -> ChunkTable:
     return ChunkTable(lambda chunks: [ids or space for ids in sp.encode(chunks, num_threads=1)])
 
 
-def encode(df: DataFrame, model_file: str, text: str = "text") -> DataFrame:
+def _read(model_file: str) -> bytes:
+    with open(model_file, "rb") as f:
+        return f.read()
+
+
+def encode(df: DataFrame, model_file: str, text: str = "text", decoded: str | None = None) -> DataFrame:
     """``df`` with ``ids`` (array of int): its whole texts as the sentencepiece library encodes them.
 
     The driver reads the model file; executors need no copy. No begin or end
-    ids are added. Null and empty texts give no ids.
+    ids are added. Null and empty texts give no ids. With ``decoded``, a column
+    of that name holds the text that :func:`decode` gives for the ids, made in
+    the same pass.
     """
-    with open(model_file, "rb") as f:
-        model = f.read()
+    model = _read(model_file)
     _check(SentencePieceProcessor(model_proto=model))
 
     def start():
-        table = _chunk_table(model)
+        table, texts_of = _chunk_table(model), _decoder(model) if decoded else None
 
         def work(texts: list[str]) -> list[pa.Array]:
             ids, starts = table.join([marked_chunks(t) for t in texts])
-            return [pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))]
+            made = [pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))]
+            return [*made, pa.array(texts_of(ids, starts), pa.string())] if texts_of else made
 
         return work
 
-    return add_from_text(df, text, "ids array<int>", start)
+    return add_from_text(df, text, "ids array<int>" + (f", `{decoded}` string" if decoded else ""), start)
 
 
 def _piece_bytes(model: SentencePieceProcessor) -> tuple[np.ndarray, np.ndarray]:
@@ -84,40 +92,51 @@ def _piece_bytes(model: SentencePieceProcessor) -> tuple[np.ndarray, np.ndarray]
     return np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
 
 
-def decode(df: DataFrame, model_file: str, ids: str = "ids", out: str = "decoded") -> DataFrame:
-    """``df`` with the text of each id list in column ``out``, as the library's decode(ids) gives it.
+@lru_cache(maxsize=1)
+def _decoder(model: bytes) -> Callable[[np.ndarray, np.ndarray], list[str]]:
+    """A function from ids, and where each text's start (and the last end), to the texts.
 
-    The bytes of all pieces of a batch are gathered at once. Lists with unknown
-    or control ids, or bytes that aren't UTF-8, go to the library itself. Null
-    and empty lists give an empty text.
+    The bytes of all pieces are gathered at once. Texts with unknown or control
+    ids, or bytes that aren't UTF-8, go to the library itself.
     """
-    with open(model_file, "rb") as f:
-        model = f.read()
-    kept = [f for f in df.schema.fields if f.name != out]
+    sp = SentencePieceProcessor(model_proto=model)
+    table, piece_starts = _piece_bytes(sp)
+    special = np.array([sp.is_control(i) or sp.is_unknown(i) for i in range(sp.get_piece_size())])
 
-    def texts_of(sp, column, table, starts, special) -> list[str]:
-        flat = pc.fill_null(column.flatten(), sp.unk_id()).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        sizes = starts[flat + 1] - starts[flat]
+    def texts_of(ids: np.ndarray, starts: np.ndarray) -> list[str]:
+        sizes = piece_starts[ids + 1] - piece_starts[ids]
         at = np.concatenate([[0], np.cumsum(sizes)])
-        where = np.repeat(starts[flat] - at[:-1], sizes)
+        where = np.repeat(piece_starts[ids] - at[:-1], sizes)
         where += np.arange(at[-1])
-        raw, texts, odd = table[where].tobytes(), [], np.concatenate([[0], np.cumsum(special[flat])])
-        for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()):
+        raw, texts, odd = table[where].tobytes(), [], np.concatenate([[0], np.cumsum(special[ids])])
+        for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
             own = raw[at[a] : at[b]]
             try:
-                texts.append(own[own[:1] == b" " :].decode() if odd[a] == odd[b] else sp.decode(flat[a:b].tolist()))
+                texts.append(own[own[:1] == b" " :].decode() if odd[a] == odd[b] else sp.decode(ids[a:b].tolist()))
             except UnicodeDecodeError:
-                texts.append(sp.decode(flat[a:b].tolist()))
+                texts.append(sp.decode(ids[a:b].tolist()))
         return texts
 
+    return texts_of
+
+
+def decode(df: DataFrame, model_file: str, ids: str = "ids", out: str = "decoded") -> DataFrame:
+    """``df`` with the text of each id list in column ``out``, as the library's decode(ids) gives it.
+
+    Null and empty lists give an empty text; a null id counts as the unknown one.
+    """
+    model = _read(model_file)
+    unknown = SentencePieceProcessor(model_proto=model).unk_id()
+    kept = [f for f in df.schema.fields if f.name != out]
+
     def run(batches):
-        sp = SentencePieceProcessor(model_proto=model)
-        table, starts = _piece_bytes(sp)
-        special = np.array([sp.is_control(i) or sp.is_unknown(i) for i in range(sp.get_piece_size())])
+        texts_of = _decoder(model)
         for batch in batches:
             for rows in text_slices(batch, ids):
-                texts = pa.array(texts_of(sp, rows.column(ids), table, starts, special), pa.string())
+                column = rows.column(ids)
+                flat = pc.fill_null(column.flatten(), unknown).to_numpy(zero_copy_only=False)
+                starts = np.cumsum([0, *pc.fill_null(pc.list_value_length(column), 0).to_pylist()])
+                texts = pa.array(texts_of(flat, starts), pa.string())
                 yield pa.RecordBatch.from_arrays([*(rows.column(f.name) for f in kept), texts], names=[*(f.name for f in kept), out])
 
     return df.mapInArrow(run, StructType([*kept, StructField(out, StringType())]))
@@ -127,7 +146,7 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded and decoded again: token count, and digests of the ids and the decoded text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    both = decode(encode(docs, model).drop("text"), model)
+    both = encode(docs, model, decoded="decoded")
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

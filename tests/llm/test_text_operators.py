@@ -38,6 +38,8 @@ def test_sentencepiece_matches_the_library(odd):
     for r in rows:
         assert r.ids == sp.encode(r.text or "") and r.decoded == sp.decode(r.ids)
     assert pieces.encode(odd.limit(0), model).count() == 0
+    at_once = pieces.encode(odd, model, decoded="decoded").collect()
+    assert sorted((r.ids, r.decoded) for r in at_once) == sorted((r.ids, r.decoded) for r in rows)
 
 
 def test_simple8b_round_trip():
