@@ -150,6 +150,25 @@ def row_count(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def buyer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers and spend of each first-purchase month's accounts, month by month after it.
+
+    Rows are reduced to one per account and month first, so a huge account costs no more than any other.
+    """
+    sales = read_table(spark, root, "txn_snapshot")
+    kept = F.when(~F.col("is_returned"), F.col("total_price")).otherwise(0).cast(MONEY_SUM)
+    months = sales.groupBy("user_id", F.trunc("transaction_date", "month").alias("month")).agg(F.sum(kept).alias("spend"))
+    cohorts = months.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = months.join(cohorts, "user_id").groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count("*").alias("buyers"), F.sum("spend").cast(MONEY_SUM).alias("spend")
+    )
+    sizes = active.filter("months_since = 0").select("cohort_month", F.col("buyers").alias("accounts"))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "buyers", (F.col("buyers") / F.col("accounts")).alias("retention"), "spend"
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what the reports above return.
 DAILY_REVENUE_BY_COUNTRY_SQL = """
 SELECT transaction_date, shipping_country, count(*) AS transactions, sum(quantity)::BIGINT AS units,
@@ -196,3 +215,13 @@ ROW_COUNT_SQL = "\nUNION ALL\n".join(
     f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows"
     for t in LANDING_TABLES
 )
+
+BUYER_COHORT_RETENTION_SQL = """
+WITH s AS (SELECT *, date_trunc('month', transaction_date)::DATE AS month,
+             date_trunc('month', min(transaction_date) OVER (PARTITION BY user_id))::DATE AS cohort_month FROM txn_snapshot),
+     a AS (SELECT cohort_month, count(DISTINCT user_id) AS accounts FROM s GROUP BY ALL)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_since, count(DISTINCT user_id) AS buyers,
+  count(DISTINCT user_id) / any_value(accounts) AS retention,
+  coalesce(sum(total_price) FILTER (WHERE NOT is_returned), 0)::DECIMAL(20, 2) AS spend
+FROM s JOIN a USING (cohort_month) GROUP BY cohort_month, month
+"""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from snapfeed.operators.quality import QualityCheckFailed, enforce, quality_report
 from snapfeed.plans.payloads import failed_requests, stage_checked_records, transaction_requests
-from snapfeed.schema import TABLE_NAMES
+from snapfeed.schema import KEY, LENGTH_LIMITS, TABLE_NAMES, TRANSACTION_COLUMNS
 from snapfeed.session import discard, run_folder, unique_name, workspace
 from snapfeed.sinks.tables import SnapshotTable
 from snapfeed.sources.landing import read_table
@@ -219,6 +219,26 @@ def ensure_table(spark: SparkSession, root: str) -> DataFrame:
     return table.columns()
 
 
+def transaction_table_setup(spark: SparkSession, root: str) -> DataFrame:
+    """Create the target table if absent, list its declared columns, and count published values that they cannot hold."""
+    ensure_table(spark, root)
+    misfit = {c.name: F.lit(False) for c in TRANSACTION_COLUMNS}
+    misfit |= {name: F.length(name) > limit for name, limit in LENGTH_LIMITS.items()}
+    misfit[KEY] = F.col(KEY).isNull() | misfit[KEY]
+    counts = read_table(spark, root, "txn_snapshot").agg(*[F.count_if(c).alias(name) for name, c in misfit.items()])
+    columns = [
+        F.struct(
+            F.lit(i).alias("position"),
+            F.lit(c.name).alias("column_name"),
+            F.lit(f"varchar({c.max_length})" if c.max_length else c.table_type.simpleString()).alias("data_type"),
+            F.lit("NO" if c.name == KEY else "YES").alias("is_nullable"),
+            F.col(c.name).alias("misfits"),
+        )
+        for i, c in enumerate(TRANSACTION_COLUMNS, 1)
+    ]
+    return counts.select(F.inline(F.array(*columns)))
+
+
 def transaction_quality_check(spark: SparkSession, root: str) -> DataFrame:
     """Record count and NULL keys of the published table; empty fails, NULL keys warn."""
     report = quality_report(read_table(spark, root, "txn_snapshot"))
@@ -227,6 +247,26 @@ def transaction_quality_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect).
+TRANSACTION_TABLE_SETUP_SQL = """
+SELECT * FROM (VALUES
+  (1, 'transaction_id', 'varchar(20)', 'NO',
+    (SELECT count(*) FILTER (WHERE transaction_id IS NULL OR length(transaction_id) > 20) FROM txn_snapshot)),
+  (2, 'user_id', 'int', 'YES', 0),
+  (3, 'product_id', 'varchar(20)', 'YES', (SELECT count(*) FILTER (WHERE length(product_id) > 20) FROM txn_snapshot)),
+  (4, 'product_category', 'varchar(100)', 'YES',
+    (SELECT count(*) FILTER (WHERE length(product_category) > 100) FROM txn_snapshot)),
+  (5, 'quantity', 'int', 'YES', 0),
+  (6, 'price_per_unit', 'decimal(10,2)', 'YES', 0),
+  (7, 'payment_method', 'varchar(50)', 'YES',
+    (SELECT count(*) FILTER (WHERE length(payment_method) > 50) FROM txn_snapshot)),
+  (8, 'transaction_date', 'date', 'YES', 0),
+  (9, 'shipping_country', 'varchar(50)', 'YES',
+    (SELECT count(*) FILTER (WHERE length(shipping_country) > 50) FROM txn_snapshot)),
+  (10, 'is_returned', 'boolean', 'YES', 0),
+  (11, 'total_price', 'decimal(10,2)', 'YES', 0)
+) AS t(position, column_name, data_type, is_nullable, misfits)
+"""
+
 TRANSACTION_QUALITY_CHECK_SQL = """
 SELECT count(*) AS record_count, count(*) FILTER (WHERE transaction_id IS NULL) AS null_transaction_ids
 FROM txn_snapshot

@@ -18,6 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Bodies held before they are handed to Spark, in characters.
+GROUP_CHARS = 4_000_000
+
 ATTEMPT_SCHEMA = "request_id long, attempt int, status int, body string, error string, received_at timestamp"
 
 # transport(url, timeout_seconds) -> (status, body); raises on timeout or connection errors.
@@ -61,33 +64,48 @@ def fetch(
     key_param: str = "api_key",
     allow_file: bool = False,
     tasks: int | None = None,
+    tries: int | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Fetch ``requests`` (request_id, url, timeout_s) and return one row per attempt."""
+    """Fetch ``requests`` (request_id, url, timeout_s) and return one row per attempt.
+
+    A column ``attempt`` gives the number of a request's next attempt (else 1);
+    none is made beyond ``max_attempts``, nor more than ``tries`` in this call.
+    Columns named in ``keep`` are carried over.
+    """
+    columns = ["request_id", "attempt", "status", "body", "error", "received_at", *keep]
     call = transport or urllib_transport(allow_file)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
-            for request_id, url, timeout in zip(pdf["request_id"], pdf["url"], pdf["timeout_s"]):
+            rows, held = [], 0
+            for request_id, url, timeout, first, *kept in pdf.itertuples(index=False, name=None):
                 timeout = None if pd.isna(timeout) else float(timeout)
-                for attempt in range(1, max_attempts + 1):
+                last = max_attempts if tries is None else min(max_attempts, first + tries - 1)
+                for attempt in range(first, last + 1):
                     status, body, error = None, None, None
                     try:
                         status, body = call(_with_key(url, api_key, key_param), timeout)
                         if not 200 <= status <= 299:
-                            error, body = f"HTTP {status}", None
+                            error = f"HTTP {status}"
                     except Exception as exc:
                         error = _scrub(f"{type(exc).__name__}: {exc}", api_key)
                     received = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                    rows.append((int(request_id), attempt, status, body, error, received))
+                    rows.append((int(request_id), attempt, status, body, error, received, *kept))
+                    held += len(body or "")
                     if error is None:
                         break
-            yield pd.DataFrame(rows, columns=["request_id", "attempt", "status", "body", "error", "received_at"])
+                if held > GROUP_CHARS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
+            yield pd.DataFrame(rows, columns=columns)
 
-    src = requests.select("request_id", "url", F.col("timeout_s").cast("double").alias("timeout_s"))
+    first = F.col("attempt").cast("int") if "attempt" in requests.columns else F.lit(1)
+    src = requests.select("request_id", "url", F.col("timeout_s").cast("double").alias("timeout_s"), first.alias("attempt"), *keep)
     if tasks:
         src = src.repartition(tasks, "request_id")
-    return src.mapInPandas(run, ATTEMPT_SCHEMA)
+    kept = "".join(f", `{name}` {kind}" for name, kind in src.dtypes if name in keep)
+    return src.mapInPandas(run, ATTEMPT_SCHEMA + kept)
 
 
 def land(attempts: DataFrame, path: str) -> DataFrame:

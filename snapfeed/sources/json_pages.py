@@ -7,8 +7,10 @@ non-object - is a corrupt page and yields no records, so that a broken response
 can never pass as a smaller batch.
 
 Fields are matched by exact name; unknown fields are ignored; a value of the
-wrong JSON type becomes NULL while the rest of the record survives.  This is
-``from_json``'s permissive mode.  ``from_json`` alone quietly reads only the
+wrong JSON type becomes NULL while the rest of the record survives, except that
+a number in a text field is kept as text.  This is ``from_json``'s permissive
+mode, which also turns booleans, objects and arrays into text; pages that may
+hold one are read again as Variant values.  ``from_json`` alone reads only the
 first of several top-level values, so acceptance also requires that the body,
 wrapped in brackets, is a JSON array of exactly one element, and of two with
 another element after it.
@@ -16,6 +18,8 @@ another element after it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +39,25 @@ def is_single_json_value(body: Column | str = "body") -> Column:
     return F.coalesce(alone & followed, F.lit(False))
 
 
+def _may_be_no_text(record: Column, texts: list[str]) -> Column:
+    """True when a text field of the record reads like a boolean, an object or an array."""
+    looks = [record[n].isin("true", "false") | record[n].startswith("{") | record[n].startswith("[") for n in texts]
+    return reduce(lambda a, b: a | b, [F.coalesce(x, F.lit(False)) for x in looks])
+
+
+def _texts_only(records: Column, body: Column, schema: T.StructType, texts: list[str]) -> Column:
+    """``records`` with NULL where a text field of the body held a boolean, an object or an array."""
+    typed = F.from_json(body, "array<struct<" + ", ".join(f"{n}: variant" for n in texts) + ">>")
+
+    def field(record: Column, value: Column, name: str) -> Column:
+        if name not in texts:
+            return record[name].alias(name)
+        wrong = F.schema_of_variant(value[name]).rlike("^(BOOLEAN|OBJECT|ARRAY)")
+        return F.when(~F.coalesce(wrong, F.lit(False)), record[name]).alias(name)
+
+    return F.zip_with(records, typed, lambda r, v: F.struct(*[field(r, v, n) for n in schema.names]))
+
+
 def with_page_records(pages: DataFrame, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     """Add ``records`` (NULL for a corrupt page) to a DataFrame with a ``body`` column.
 
@@ -47,6 +70,10 @@ def with_page_records(pages: DataFrame, schema: T.StructType = RAW_SCHEMA) -> Da
     )
     p = F.col("_parsed")
     accepted = F.col("_single") & p.isNotNull() & ~F.exists(p, lambda r: r.isNull())
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    if texts:
+        doubtful = F.exists(p, lambda r: _may_be_no_text(r, texts))
+        p = F.when(doubtful, _texts_only(p, F.col("body"), schema, texts)).otherwise(p)
     return parsed.withColumn("records", F.when(accepted, p)).drop("_parsed", "_single")
 
 

@@ -121,9 +121,9 @@ def field_value(name, v):
         return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
     if name in BOOL_FIELDS:
         return v if isinstance(v, bool) else None
-    if isinstance(v, str):
-        return v
-    return json.dumps(v) if isinstance(v, (dict, list)) else (("true" if v else "false") if isinstance(v, bool) else str(v))
+    if isinstance(v, (bool, dict, list)):
+        return None
+    return str(v)
 
 
 def page_records(body):

@@ -1,7 +1,10 @@
 """The parallel fetcher: retries, statuses, timeouts and key hygiene, with an injected transport."""
 
+import datetime as dt
 import socket
 
+from snapfeed.plans.fetches import fetch_pending
+from snapfeed.session import run_folder
 from snapfeed.sources.http import fetch
 
 # Made-up credential for the test; it must never show up in the landed rows.
@@ -48,3 +51,19 @@ def test_key_is_removed_in_its_encoded_form_too(spark):
     requests = spark.createDataFrame([(1, "https://feed.invalid/slow", 30)], "request_id long, url string, timeout_s int")
     error = fetch(requests, transport=transport, api_key=key, max_attempts=1).collect()[0].error
     assert error.endswith("api_key=***")
+
+
+def test_pending_requests_go_on_from_landed_attempts(spark):
+    day = dt.date(2025, 8, 2)
+    requests = spark.createDataFrame(
+        [(1, "transactions", day, "https://feed.invalid/ok", 30), (2, "roster", day, "https://feed.invalid/slow", None)],
+        "request_id long, feed string, run_date date, url string, timeout_s int",
+    )
+    folder = run_folder(spark, "test-fetches")
+    first = fetch_pending(requests, folder, transport, max_attempts=1)
+    assert sorted((r.request_id, r.attempt) for r in first.collect()) == [(1, 1), (2, 1)]
+    for _ in range(2):  # the second run has nothing left to fetch
+        rows = fetch_pending(requests, folder, transport).collect()
+        assert sorted((r.request_id, r.attempt, r.status) for r in rows if r.status) == [(1, 1, 200)]
+        assert sorted(r.attempt for r in rows if r.request_id == 2) == [1, 2, 3]
+        assert {r.run_date for r in rows} == {day}

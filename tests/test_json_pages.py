@@ -87,3 +87,14 @@ def test_text_after_the_page_makes_it_corrupt(spark):
 def test_non_numeric_words_are_no_prices(spark):
     pages = spark.createDataFrame([('[{"price_per_unit": "NaN"}, {"price_per_unit": "Infinity"}]',)], "body string")
     assert [r.price_per_unit for r in parse_records(pages, []).collect()] == [None, None]
+
+
+def test_text_fields_keep_strings_and_numbers_only(spark):
+    # Made-up records: the words "true" and "[x]" as strings, and values of other JSON types.
+    body = (
+        '[{"transaction_id": "true", "product_id": true, "product_category": {"a": 1}, "payment_method": [1], "quantity": 2},'
+        ' {"transaction_id": 7, "product_id": "[x]", "product_category": null}]'
+    )
+    first, second = parse_records(pages(spark, [body]), []).orderBy("record_index").collect()
+    assert (first.transaction_id, first.product_id, first.product_category, first.payment_method, first.quantity) == ("true", None, None, None, 2)
+    assert (second.transaction_id, second.product_id, second.product_category) == ("7", "[x]", None)

@@ -13,6 +13,7 @@ CASES = [
     (reports.payment_method_mix, reports.PAYMENT_METHOD_MIX_SQL),
     (reports.top_products_by_revenue, reports.TOP_PRODUCTS_BY_REVENUE_SQL),
     (reports.user_spend, reports.USER_SPEND_SQL),
+    (reports.buyer_cohort_retention, reports.BUYER_COHORT_RETENTION_SQL),
     (reports.preview, reports.PREVIEW_SQL),
     (reports.row_count, reports.ROW_COUNT_SQL),
     (staged.conform_text, staged.CONFORM_TEXT_SQL),
@@ -27,6 +28,7 @@ CASES = [
     (feeds.request_outcomes_report, feeds.REQUEST_OUTCOMES_SQL),
     (feeds.retry_candidates, feeds.RETRY_CANDIDATES_SQL),
     (payloads.payload_deliveries_dedup, payloads.PAYLOAD_DELIVERIES_DEDUP_SQL),
+    (transactions.transaction_table_setup, transactions.TRANSACTION_TABLE_SETUP_SQL),
     (transactions.transaction_quality_check, transactions.TRANSACTION_QUALITY_CHECK_SQL),
 ]
 
