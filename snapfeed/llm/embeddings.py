@@ -74,6 +74,17 @@ def _pairs(vectors: np.ndarray, chunk: np.ndarray, table: int, mixed: bool, cosi
             yield order[i[near]], order[j[near]]
 
 
+def _merge(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+    """Join the groups of the linked members i and j in place; ``root`` leads each member to one of its group."""
+    while len(i):
+        a, b = root[i], root[j]
+        apart = a != b
+        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
 def near_vectors(df: DataFrame, cosine: float = 0.95, vec_id: str = "vec_id", embedding: str = "embedding", cell_size: int = 4_000) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each vector of ``df``.
 
@@ -109,12 +120,13 @@ def near_vectors(df: DataFrame, cosine: float = 0.95, vec_id: str = "vec_id", em
             raw = table.column("vector").to_pylist()
             for a, b in zip(starts[:-1], starts[1:]):
                 vectors = np.frombuffer(b"".join(raw[a:b]), np.float64).reshape(b - a, -1)
-                links, least = np.zeros(b - a, np.int64), ids[a:b].copy()
+                links, root, least = np.zeros(b - a, np.int64), np.arange(b - a), ids[a:b].copy()
                 for i, j in _pairs(vectors, chunk[a:b], int(of[a]), part[a] >= 0, cosine):
                     links += np.bincount(i, minlength=b - a) + np.bincount(j, minlength=b - a)
-                    np.minimum.at(least, i, ids[a:b][j])
-                    np.minimum.at(least, j, ids[a:b][i])
-                some = links > 0
+                    _merge(root, i, j)
+                # Links to the smallest id of each group connect all that the pairs connect.
+                np.minimum.at(least, root, ids[a:b])
+                least, some = least[root], links > 0
                 yield pa.RecordBatch.from_arrays([pa.array(ids[a:b][some]), pa.array(links[some]), pa.array(least[some])], names=["vec_id", "n", "least"])
 
     # In a part of two chunks, only pairs across them count: those within one have a part of their own.

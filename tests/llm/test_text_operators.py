@@ -144,6 +144,17 @@ def test_near_vectors_equal_brute_force(spark, cell_size):
     assert all(got[1000 + i].n_links == 0 and got[1000 + i].kept for i in range(4))
 
 
+@pytest.mark.parametrize("cell_size", [4_000, 5])
+def test_near_vectors_join_chains(spark, cell_size):
+    # Vectors on an arc, 12 degrees apart: only neighbours are near, and the ids are shuffled along it.
+    ids = random.Random(2).sample(range(12), 12)
+    angles = {v: np.radians(12 * k) for k, v in enumerate(ids)} | {20: np.radians(240), 21: np.radians(252)}
+    rows = [(v, [float(np.cos(a)), float(np.sin(a)), 0.0]) for v, a in angles.items()]
+    got = {r.vec_id: r for r in embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), cell_size=cell_size).collect()}
+    assert {v: r.component_id for v, r in got.items()} == {**dict.fromkeys(range(12), 0), 20: 20, 21: 20}
+    assert sorted(v for v, r in got.items() if r.kept) == [0, 20]
+
+
 def test_surrogates_keep_type_and_identity(spark):
     # Personal data made up for this test.
     text = 'Mr. John Smith and Frau Anna Berg: a.b3@mail9.example.com +1 (658) 555-4270 4732521966887787 token = "dfd1944d2e84f15e89902e34b677eb5a"'
