@@ -122,12 +122,12 @@ def entities(text: str) -> list[tuple[int, int, str, str, str]]:
 
 
 def _collisions(names: DataFrame, key: bytes, syllables: int) -> int:
-    """How many replacements stand for more than one name, or are a real name of the corpus."""
+    """How many replacements stand for more than one of the case-folded names, or are one of them."""
 
     def run(batches):
         for batch in batches:
             made = [surrogate("name", v, g, key, syllables) for v, g in zip(batch.column("value").to_pylist(), batch.column("gender").to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(made, pa.string())], names=["made"])
+            yield pa.RecordBatch.from_arrays([pa.array([m.casefold() for m in made], pa.string())], names=["made"])
 
     made = names.mapInArrow(run, "made string")
     twice = made.groupBy("made").count().filter("count > 1").count()
@@ -138,14 +138,14 @@ def pseudonymize(df: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     """``df`` with its personal data replaced in ``text``, and ``n_replaced`` (int).
 
     An entity has the same replacement in all documents under one key, and no
-    other entity has it. Null texts stay null, texts without entities stay as
+    other entity has it; a name is one entity in any letter case. Null texts stay null, texts without entities stay as
     they are.
     """
 
     def names(batches):
         for batch in batches:
             for rows in text_slices(batch, text):
-                own = {(v, g) for t in rows.column(text).to_pylist() if t for _, _, k, v, g in entities(t) if k == "name"}
+                own = {(v.casefold(), g) for t in rows.column(text).to_pylist() if t for _, _, k, v, g in entities(t) if k == "name"}
                 yield pa.RecordBatch.from_pylist([{"value": v, "gender": g} for v, g in own], schema=pa.schema([("value", pa.string()), ("gender", pa.string())]))
 
     titled = df.select(text).filter(F.col(text).rlike(r"\b(" + "|".join(_GENDER) + r")\b"))

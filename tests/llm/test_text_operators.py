@@ -169,6 +169,13 @@ def test_surrogates_keep_type_and_identity(spark):
     assert len(cards) == 1000
 
 
+def test_spellings_of_one_name_share_a_surrogate(spark):
+    # Names made up for this test.
+    rows = [(1, "Mr Smith"), (2, "Mr SMITH"), (3, "Miss The"), (4, "Miss the")]
+    got = dict(surrogates.pseudonymize(spark.createDataFrame(rows, "doc_id long, text string"), b"k").select("doc_id", "text").collect())
+    assert got[1] == got[2] and got[3] == got[4] and got[1].split()[1] != got[3].split()[1]
+
+
 def test_scores_on_held_out_rows(spark, sf001):
     root = os.path.join(os.path.dirname(sf001), "sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")
