@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import re
 import string
+import sys
+import unicodedata
 from functools import lru_cache
 
 import pyarrow as pa
@@ -42,7 +44,29 @@ _GIVEN = {
     "cyrillic": {"m": ("Антон", "Борис", "Иван", "Павел"), "f": ("Анна", "Вера", "Елена", "Ольга"), "n": ("Саша", "Женя", "Валя", "Шура")},
 }
 _SYLLABLES = {"latin": [a + b for a in "bdfgklmnprstv" for b in "aeiou"], "cyrillic": [a + b for a in "бвгдклмнпрст" for b in "аеиоу"]}
-_ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+#: Characters that are replaced by others of the same alphabet; further scripts have theirs in ``_other_alphabets``.
+_ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ")
+
+
+@lru_cache(maxsize=1)
+def _other_alphabets() -> dict[tuple[str, str, int], str]:
+    """Letters and digits outside ASCII by script, category (capital, small, digit and so on) and Unicode plane."""
+    found: dict[tuple[str, str, int], list[str]] = {}
+    for c in map(chr, range(128, sys.maxunicode + 1)):
+        if c.isalnum() and not any(c in a for a in _ALPHABETS):
+            found.setdefault(_script(c), []).append(c)
+    return {k: "".join(v) for k, v in found.items()}
+
+
+def _script(c: str) -> tuple[str, str, int]:
+    return unicodedata.name(c, "").split(" ")[0].split("-")[0], unicodedata.category(c), ord(c) >> 16
+
+
+@lru_cache(maxsize=10_000)
+def _alphabet(c: str) -> str | None:
+    """The characters that may replace this one; None if it stays."""
+    common = next((a for a in _ALPHABETS if c in a), None)
+    return common or (_other_alphabets()[_script(c)] if c.isalnum() else None)
 
 
 def _number(key: bytes, *parts: object) -> int:
@@ -72,7 +96,7 @@ def _same_format(value: str, key: bytes, kind: str) -> str:
     fixed = value.index("@") + 1 if kind == "email" else len(value)
     tail = "." + value.rsplit(".", 1)[1] if kind == "email" else ""
     start = 4 if kind == "secret" and value[:4] in ("AKIA", "ASIA", "ghp_") else 0
-    own = [next((a for a in _ALPHABETS if c in a), None) for c in value[: len(value) - len(tail)]]
+    own = [_alphabet(c) for c in value[: len(value) - len(tail)]]
     own[:start] = [None] * start
     if kind == "secret" and re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value):
         own = ["0123456789ABCDEF" if value.isupper() else "0123456789abcdef"] * len(value)

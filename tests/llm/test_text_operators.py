@@ -176,6 +176,16 @@ def test_spellings_of_one_name_share_a_surrogate(spark):
     assert got[1] == got[2] and got[3] == got[4] and got[1].split()[1] != got[3].split()[1]
 
 
+def test_addresses_of_any_script_are_replaced():
+    # Addresses made up for this test.
+    for value in ("иван@mail.ru", "ИванЁж@почта.рф", "josé@ñandú.es", "山田太郎@例え.jp", "γιώργος@παράδειγμα.gr", "محمد@مثال.com"):
+        made = surrogates.surrogate("email", value, "n", b"k", 3)
+        assert len(made) == len(value) and made.rsplit(".", 1)[1] == value.rsplit(".", 1)[1]
+        assert made.split("@")[0] != value.split("@")[0] and [e[2:4] for e in surrogates.entities(made)] == [("email", made)]
+    made = {surrogates.surrogate("email", f"{a}{b}@-.ru", "n", b"k", 3) for a in "абвгдежзий" for b in "éèêëíìîïóò"}
+    assert len(made) == 100
+
+
 def test_scores_on_held_out_rows(spark, sf001):
     root = os.path.join(os.path.dirname(sf001), "sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")
