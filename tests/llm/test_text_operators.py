@@ -186,6 +186,25 @@ def test_addresses_of_any_script_are_replaced():
     assert len(made) == 100
 
 
+def test_a_person_stays_one_person(spark):
+    # Persons made up for this test.
+    texts = [
+        "Mr John Smith came. Later Mr Smith left, John Smith said. Smith's car and John stayed.",
+        "Dr Kim Lee and then Ms Kim Lee.",
+        "Dr Kim Lee alone.",
+        "Mr Brown saw a brown fox. Brown is a colour, said Brown.",
+        " ".join(f"Mr {a}{b} Smith," for a in ("Ab", "Ac", "Ad", "Af") for b in ("el", "im", "on", "ur", "yt")),
+    ]
+    rows = surrogates.pseudonymize(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), b"k").orderBy("doc_id").collect()
+    given, family = rows[0].text.split()[1:3]
+    assert rows[0].text == texts[0].replace("John", given).replace("Smith", family) and rows[0].n_replaced == 5
+    kim = rows[2].text.split(" ", 1)[1].removesuffix(" alone.")
+    assert rows[1].text == f"Dr {kim} and then Ms {kim}." and not {"Kim", "Lee"} & set(kim.split())
+    brown = rows[3].text.split()[1]
+    assert rows[3].text == f"Mr {brown} saw a brown fox. Brown is a colour, said {brown}."
+    assert len({e[3] for e in surrogates.entities(rows[4].text)}) == 20
+
+
 def test_scores_on_held_out_rows(spark, sf001):
     root = os.path.join(os.path.dirname(sf001), "sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")
