@@ -84,7 +84,9 @@ class ItemIndex:
             held = np.flatnonzero(np.isin(own, known))
             if not len(held):
                 continue
-            for length in np.unique(self.length[np.minimum(self.length, SHINGLE) == size]).tolist():
+            # An item longer than the text is compared with the whole text.
+            lengths = np.minimum(self.length, len(words))
+            for length in np.unique(lengths[np.minimum(self.length, SHINGLE) == size]).tolist():
                 span = length - size + 1  # shingles in a window
                 near = np.zeros(len(own) + 1, np.int64)  # only windows that hold some item's shingle can match
                 np.add.at(near, np.maximum(held - span + 1, 0), 1)
@@ -97,7 +99,7 @@ class ItemIndex:
                     ones = np.cumsum(np.vstack([np.zeros((1, 64), np.int32), _bits(own[low : some[-1] + span])]), axis=0, dtype=np.int32)
                     prints = _majority(ones[some - low + span] - ones[some - low], span)
                     for window, item in self.within(prints):
-                        if self.length[item] == length:
+                        if lengths[item] == length and min(self.length[item], SHINGLE) == size:
                             start = int(some[window])
                             alike = self.similarity(item, own[start : start + span])
                             if alike >= least and (alike, -start) > (best.get(item, (0.0, 0))[0], -best.get(item, (0.0, 0))[1]):
@@ -108,8 +110,8 @@ class ItemIndex:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, most_items: int = 2_000) -> DataFrame:
     """(doc_id, item_id, similarity, first_word) for each benchmark item that a document holds.
 
-    A document holds an item if a window as long as the item reaches the
-    similarity ``least`` on shingles of five words (of all words, for a shorter
+    A document holds an item if a window as long as the item (or the whole
+    document, if that is shorter) reaches the similarity ``least`` on shingles of five words (of all words, for a shorter
     item), letter case and punctuation aside. Null or wordless texts match
     nothing; repeated rows match alike. The benchmark is sent to the tasks in
     slices of about ``most_items`` items, each with a pass over the documents,

@@ -121,6 +121,14 @@ def test_benchmark_items_are_found_and_clean_texts_left(spark):
     assert decontaminate.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_a_benchmark_item_cut_short_is_found(spark):
+    item = words(1, 30)
+    docs = spark.createDataFrame([(1, " ".join(item[:29])), (2, " ".join(item[2:])), (3, " ".join(item[:20])), (4, "one two")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item)), (8, "one two three")], "item_id long, text string")
+    got = {r.doc_id: (r.item_id, round(r.similarity, 3), r.first_word) for r in decontaminate.benchmark_matches(docs, items).collect()}
+    assert got == {1: (7, 0.962, 0), 2: (7, 0.923, 0)}
+
+
 def test_repeated_passages(spark):
     passage = words(1, 70)
     texts = [" ".join(words(i, 40) + (passage if i in (20, 21) else []) + words(i + 100, 40)) for i in range(18, 26)] + [None, "", "a " * 400]
