@@ -16,9 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from snapfeed.llm.arrow import text_slices
 from snapfeed.llm.words import WordHashes, shingles
+from snapfeed.session import materialize, run_folder
 
 SHINGLE = 5
 RADIUS = 15
@@ -36,17 +38,22 @@ def _bits(hashes: np.ndarray) -> np.ndarray:
 
 
 class ItemIndex:
-    """Benchmark items by fingerprint, for one task."""
+    """Benchmark items by fingerprint, for one task.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    ``texts`` tells how many different texts of the whole benchmark hold a
+    shingle, where it is more than one: such a shingle weighs less.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], texts: dict[int, int]):
         hashes = WordHashes()
         own = [(item, hashes.of([text])[0]) for item, text in items]
         own = [(item, words) for item, words in own if len(words)]
         self.ids = np.array([item for item, _ in own], np.int64)
         self.length = np.array([len(words) for _, words in own])
         self.shingles = [shingles(words, min(SHINGLE, len(words))) for _, words in own]
-        #: A shingle weighs less the more items hold it.
-        self.weight = {s: 1 / n for s, n in Counter(s for own in self.shingles for s in set(own.tolist())).items()}
+        self.weight = {s: 1 / n for s, n in texts.items()}
+        #: What a shingle weighs that the item does not hold: as much as the item's own on average.
+        self.mean = [sum(self.weight.get(s, 1.0) for s in own.tolist()) / len(own) for own in self.shingles]
         self.known = {}  # by shingle size: the shingles of all items, sorted
         for size in np.unique(np.minimum(self.length, SHINGLE)).tolist():
             self.known[size] = np.unique(np.concatenate([s for s, n in zip(self.shingles, self.length) if min(n, SHINGLE) == size]))
@@ -73,7 +80,7 @@ class ItemIndex:
     def similarity(self, item: int, window: np.ndarray) -> float:
         """Weighted Jaccard similarity of an item's shingles and a window's, repeats counted."""
         a, b = Counter(self.shingles[item].tolist()), Counter(window.tolist())
-        both, either = (sum(n * self.weight.get(s, 1.0) for s, n in c.items()) for c in (a & b, a | b))
+        both, either = (sum(n * (self.weight.get(s, 1.0) if s in a else self.mean[item]) for s, n in c.items()) for c in (a & b, a | b))
         return both / either
 
     def matches(self, words: np.ndarray, least: float) -> dict[int, tuple[float, int]]:
@@ -107,6 +114,18 @@ class ItemIndex:
         return best
 
 
+def _item_shingles(batches):
+    """(slice, content, shingle) for each different shingle of an item; ``content`` is the hash of its words."""
+    hashes = WordHashes()
+    for batch in batches:
+        for own, text in zip(batch.column("slice").to_pylist(), batch.column("text").to_pylist()):
+            words, _ = hashes.of([text])
+            if len(words):
+                held = np.unique(shingles(words, min(SHINGLE, len(words)))).view(np.int64)
+                content = np.full(len(held), xxh3_64_intdigest(words.tobytes()), np.uint64).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(held), own, np.int32)), pa.array(content), pa.array(held)], names=["slice", "content", "shingle"])
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, most_items: int = 2_000) -> DataFrame:
     """(doc_id, item_id, similarity, first_word) for each benchmark item that a document holds.
 
@@ -119,10 +138,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = 0.8,
     """
     items = benchmark.select("item_id", "text").filter("item_id is not null and text is not null").distinct()
     slices = -(-items.count() // most_items) or 1
+    items = items.withColumn("slice", F.pmod(F.xxhash64("item_id"), F.lit(slices)).cast("int"))
+    held = items.select("slice", "text").mapInArrow(_item_shingles, "slice int, content bigint, shingle bigint")
+    texts = held.select("content", "shingle").distinct().groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    texts = materialize(held.select("slice", "shingle").distinct().join(texts, "shingle"), run_folder(docs.sparkSession, "benchmark_shingles"))
 
-    def search(own: list[tuple[int, str]]):
+    def search(own: list[tuple[int, str]], shared: dict[int, int]):
         def run(batches):
-            index, hashes = ItemIndex(own), WordHashes()
+            index, hashes = ItemIndex(own, shared), WordHashes()
             filters = {size: np.bincount((known >> np.uint64(44)).astype(np.int64), minlength=1 << 20) > 0 for size, known in index.known.items()}
             for batch in batches:
                 for rows in text_slices(batch, "text"):
@@ -144,8 +167,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = 0.8,
 
     found = None
     for k in range(slices):
-        own = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == k).collect()
-        some = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(search([tuple(r) for r in own]), "doc_id bigint, item_id bigint, similarity double, first_word int")
+        own = [tuple(r) for r in items.filter(F.col("slice") == k).select("item_id", "text").collect()]
+        shared = {r.shingle & (2**64 - 1): r.n for r in texts.filter(F.col("slice") == k).collect()}
+        some = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(search(own, shared), "doc_id bigint, item_id bigint, similarity double, first_word int")
         found = some if found is None else found.union(some)
     return found
 

@@ -129,6 +129,16 @@ def test_a_benchmark_item_cut_short_is_found(spark):
     assert got == {1: (7, 0.962, 0), 2: (7, 0.923, 0)}
 
 
+def test_repeated_benchmark_items_are_found_with_a_changed_word(spark):
+    item = words(1, 59)
+    near = item[:30] + ["other"] + item[31:]
+    docs = spark.createDataFrame([(1, " ".join(words(2, 40) + near + words(3, 40)))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(item).upper()), (9, " ".join(words(4, 30)))], "item_id long, text string")
+    for most in (2_000, 1):  # the similarity does not depend on how the benchmark is cut
+        got = {r.item_id: round(r.similarity, 3) for r in decontaminate.benchmark_matches(docs, items, most_items=most).collect()}
+        assert got == {7: 0.833, 8: 0.833}
+
+
 def test_repeated_passages(spark):
     passage = words(1, 70)
     texts = [" ".join(words(i, 40) + (passage if i in (20, 21) else []) + words(i + 100, 40)) for i in range(18, 26)] + [None, "", "a " * 400]
