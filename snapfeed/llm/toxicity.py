@@ -1,9 +1,9 @@
 """Toxicity from class-conditional Kneser-Ney models.
 
 The toxic and the ordinary model each count how many different words a word
-follows in their labelled texts. A discount is taken off each count, and its mass goes to the
-word frequencies of the whole corpus, which both models share, so expressions
-too rare to tell weigh the same in both.
+follows in their labelled texts. A discount below 1 is taken off each count, and
+its mass goes to the word frequencies of the whole corpus, which both models
+share, so a word that neither has seen weighs the same in both.
 """
 
 from __future__ import annotations
@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from snapfeed.llm.arrow import add_from_text, text_slices
 from snapfeed.llm.labelled import fit_logistic, fold, labelled_sample, probability
 from snapfeed.llm.words import WordHashes
-
-#: The discount as a share of the labelled toxic texts, and at least.
-DISCOUNT_SHARE, LEAST_DISCOUNT = 0.015, 2.0
+from snapfeed.session import materialize, run_folder
 
 
 def _pairs(batches):
@@ -33,6 +31,21 @@ def _pairs(batches):
             yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(before.view(np.int64)), pa.array(words.view(np.int64))], names=["label", "previous", "word"])
 
 
+def _word_counts(batches):
+    """(word, n) of the texts, summed over each batch."""
+    hashes = WordHashes()
+    for batch in batches:
+        for rows in text_slices(batch, "text"):
+            words, n = np.unique(hashes.of([t or "" for t in rows.column("text").to_pylist()])[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
+
+
+def _discount(counts: np.ndarray) -> float:
+    """The Kneser-Ney discount, from how many counts are 1 and how many are 2."""
+    once, twice = (counts == 1).sum(), (counts == 2).sum()
+    return float(once / (once + 2 * twice)) if once and twice else 0.5
+
+
 class ToxicityModel:
     """Log-likelihood ratios of words (sorted by hash) and the weights that turn them into a probability."""
 
@@ -41,13 +54,16 @@ class ToxicityModel:
         self.weights = np.array([1.0, 1.0, 0.0])
 
     def features(self, texts: list[str], hashes: WordHashes) -> np.ndarray:
-        """The toxic less the ordinary log-likelihood: of the most toxic expression, and a word's mean over the text."""
+        """How much likelier the words are toxic than ordinary: the log of the mean ratio, and the mean log-ratio.
+
+        A few telling words weigh much in the first, while a single rare one does not decide a long text.
+        """
         words, starts = hashes.of(texts)
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        ratio = np.append(np.where(self.words[at] == words, self.ratios[at], self.other), 0.0)
+        ratio = np.where(self.words[at] == words, self.ratios[at], self.other)
         sizes = np.diff(starts)
-        most, total = np.maximum.reduceat(ratio, starts[:-1]), np.add.reduceat(ratio, starts[:-1])
-        return np.where(sizes[:, None] > 0, np.stack([most, total / np.maximum(sizes, 1)], axis=1), 0.0)
+        odds, total = (np.add.reduceat(np.append(x, 0.0), starts[:-1]) / np.maximum(sizes, 1) for x in (np.exp(ratio), ratio))
+        return np.where(sizes[:, None] > 0, np.stack([np.log(np.where(sizes > 0, odds, 1.0)), total], axis=1), 0.0)
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = 4_000) -> ToxicityModel:
@@ -56,39 +72,22 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 4_000) -> ToxicityM
     The last fold calibrates the score; the held-out fold is never read.
     """
     sample = labelled_sample(docs, labels, "toxic", per_class)
-    discount = max(LEAST_DISCOUNT, DISCOUNT_SHARE * sample.filter("label = 1 and fold < 4").count())
     pairs = sample.filter("fold < 4").select("text", "label").mapInArrow(_pairs, "label int, previous bigint, word bigint").distinct()
     counts = pairs.groupBy("word").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("ordinary"))
-    often = F.greatest("toxic", "ordinary") > discount
-    counts = counts.groupBy(often.alias("known"), F.when(often, F.col("word")).otherwise(0).alias("word")).agg(
-        *[F.sum(c).cast("double").alias(c) for c in ("toxic", "ordinary")],
-        *[F.sum(F.least(F.col(c), F.lit(discount))).alias(f"{c}_left") for c in ("toxic", "ordinary")],
-    )
-    table = counts.toPandas()  # at most one row for every three words of the sample
-    known = table[table.known]
-    words = known.word.to_numpy().view(np.uint64)
+    # The frequencies of all words of the corpus stay a table; the models need those of the words they have seen.
+    corpus = docs.select("text").mapInArrow(_word_counts, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    corpus = materialize(corpus, run_folder(docs.sparkSession, "word_counts"))
+    total = corpus.agg(F.sum("n")).first()[0] or 1
+    table = counts.join(corpus, "word").toPandas()
+    words = table.word.to_numpy().view(np.uint64)
     order = np.argsort(words)
-    words = words[order]
-
-    def count(batches):
-        hashes, seen = WordHashes(), np.zeros(len(words) + 1, np.int64)
-        for batch in batches:
-            for rows in text_slices(batch, "text"):
-                own, _ = hashes.of([t or "" for t in rows.column("text").to_pylist()])
-                at = np.minimum(np.searchsorted(words, own), len(words) - 1)
-                seen += np.bincount(np.where(words[at] == own, at, len(words)), minlength=len(words) + 1)
-        some = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], names=["at", "n"])
-
-    shared = np.zeros(len(words) + 1)
-    for row in docs.select("text").mapInArrow(count, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).collect():
-        shared[row["at"]] = row["n"]
-    shared = (shared + 0.5) / (shared + 0.5).sum()
+    words, shared = words[order], table.n.to_numpy()[order] / total
 
     def likelihood(kind: str) -> tuple[np.ndarray, float]:
-        left = table[f"{kind}_left"].sum() + 1
-        own = np.maximum(known[kind].to_numpy()[order] - discount, 0) if len(known) else np.zeros(0)
-        return (own + left * shared[:-1]) / (table[kind].sum() + 1), left / (table[kind].sum() + 1)
+        own = table[kind].to_numpy()[order].astype(float)
+        discount = _discount(own)
+        left, seen = discount * max((own > 0).sum(), 1), max(own.sum(), 1.0)
+        return (np.maximum(own - discount, 0) + left * shared) / seen, left / seen
 
     (toxic, toxic_left), (ordinary, ordinary_left) = likelihood("toxic"), likelihood("ordinary")
     model = ToxicityModel(words, np.log(toxic / ordinary), float(np.log(toxic_left / ordinary_left)))
@@ -98,11 +97,11 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 4_000) -> ToxicityM
         for batch in batches:
             for rows in text_slices(batch, "text"):
                 x = model.features(rows.column("text").to_pylist(), hashes)
-                yield pa.RecordBatch.from_arrays([pa.array(x[:, 0]), pa.array(x[:, 1]), rows.column("label")], names=["most", "mean", "label"])
+                yield pa.RecordBatch.from_arrays([pa.array(x[:, 0]), pa.array(x[:, 1]), rows.column("label")], names=["odds", "mean", "label"])
 
-    rows = sample.filter("fold = 4").select("text", "label").mapInArrow(measure, "most double, mean double, label int").toPandas()
+    rows = sample.filter("fold = 4").select("text", "label").mapInArrow(measure, "odds double, mean double, label int").toPandas()
     if rows.label.nunique() == 2:
-        model.weights = fit_logistic(rows[["most", "mean"]].to_numpy(), rows.label.to_numpy())
+        model.weights = fit_logistic(rows[["odds", "mean"]].to_numpy(), rows.label.to_numpy())
     return model
 
 

@@ -223,6 +223,16 @@ def test_a_person_stays_one_person(spark):
     assert len({e[3] for e in surrogates.entities(rows[4].text)}) == 20
 
 
+def test_rare_toxic_words_count(spark):
+    # Made-up words stand for toxic expressions; each is in about three of the 300 toxic texts.
+    r, plain, toxic = random.Random(4), words(1, 200), [f"toxic{i}" for i in range(300)]
+    rows = [(i, " ".join(r.sample(r.choices(plain, k=30) + (r.sample(toxic, 3) if i % 2 else []), 30 + i % 2 * 3)), i % 2) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs)
+    got = toxicity.score(docs, model).filter("crc32(cast(cast(doc_id as string) as binary)) % 5 = 0").toPandas()
+    assert ((got.score >= 0.5) == (got.toxic == 1)).mean() > 0.95
+
+
 def test_scores_on_held_out_rows(spark, sf001):
     root = os.path.join(os.path.dirname(sf001), "sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")
