@@ -1,7 +1,7 @@
 """Aligning the tokens of two vocabularies: which tokens cover the same text, and in how many documents.
 
-Texts are encoded once. The encoded documents lie in slices of about a million
-tokens, each with its linked pairs of ids, which :mod:`~snapfeed.llm.pair_counts`
+Texts are encoded once. The encoded documents lie in slices of about half a
+million tokens, each with its linked pairs of ids, which :mod:`~snapfeed.llm.pair_counts`
 adds up over the corpus. A second pass aligns the slices again and looks up the
 counts of their pairs.
 """
@@ -15,6 +15,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ from snapfeed.llm.pieces import MARK, marked_chunks
 from snapfeed.session import materialize, run_folder
 
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+_TOKENS = ["a", "b", "n_a", "n_b"]
 
 
 @dataclass
@@ -119,6 +122,13 @@ class Cuts:
         return cls(np.cumsum(ends_a) - ends_a, np.cumsum(ends_b) - ends_b, ends_a, ends_b)
 
 
+@lru_cache(maxsize=1)
+def _digits(most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers below ``most`` as rows of digits, filled up with zero bytes, and how many digits each has."""
+    written = np.array([str(i) for i in range(most)], "S")
+    return written.view(np.uint8).reshape(most, -1), np.char.str_len(written)
+
+
 def group_texts(a: np.ndarray, b: np.ndarray, cuts: Cuts, n_a: np.ndarray, n_b: np.ndarray) -> pa.Array:
     """Each document's groups as text: ``a1,a2|b1;a3|b2,b3``."""
     both = cuts.ends_a & cuts.ends_b
@@ -128,15 +138,15 @@ def group_texts(a: np.ndarray, b: np.ndarray, cuts: Cuts, n_a: np.ndarray, n_b:
     # The ids of a group stand together, those of the first vocabulary in front.
     at_a = np.arange(len(a)) + (np.cumsum(per_b) - per_b)[of_a]
     at_b = np.arange(len(b)) + np.cumsum(per_a)[of_b]
-    digits = np.array([str(i) for i in range(int(max(a.max(initial=0), b.max(initial=0))) + 1)], "S")
-    width = digits.itemsize
-    cells = np.zeros((len(a) + len(b), width + 1), np.uint8)
-    for ids, at, of, mark in ((a, at_a, of_a, "|"), (b, at_b, of_b, ";")):
-        cells[at, :width] = digits[ids].view(np.uint8).reshape(-1, width)
-        cells[at, width] = np.where(np.diff(of, append=-1) != 0, ord(mark), ord(","))
+    ids, marks = np.empty(len(a) + len(b), np.int64), np.empty(len(a) + len(b), np.uint8)
+    for own, at, of, mark in ((a, at_a, of_a, "|"), (b, at_b, of_b, ";")):
+        ids[at] = own
+        marks[at] = np.where(np.diff(of, append=-1) != 0, ord(mark), ord(","))
     tokens = np.concatenate([[0], np.cumsum(n_a + n_b)])
-    cells[tokens[1:][n_a > 0] - 1, width] = 0
-    written = np.concatenate([[0], np.cumsum((cells > 0).sum(1))])[tokens]
+    marks[tokens[1:][n_a > 0] - 1] = 0
+    digits, lengths = _digits(1 << int(ids.max(initial=0)).bit_length())
+    cells = np.column_stack([digits[ids], marks])
+    written = np.concatenate([[0], np.cumsum(lengths[ids] + (marks > 0))])[tokens]
     return pa.LargeStringArray.from_buffers(len(n_a), pa.py_buffer(written), pa.py_buffer(cells[cells > 0])).cast(pa.string())
 
 
@@ -145,13 +155,14 @@ class Aligner:
     """What a task needs to encode and align texts.
 
     ``width`` is the size of the second vocabulary; documents are gathered into
-    slices of about ``slice_tokens`` tokens.
+    slices of about ``slice_tokens`` tokens. Ids are kept as numbers of ``id_type``.
     """
 
     tokenizer_json: str
     model: bytes
     width: int
     slice_tokens: int
+    id_type: str
 
     def vocabularies(self) -> list[Vocabulary]:
         return [byte_vocabulary(self.tokenizer_json), piece_vocabulary(self.model)]
@@ -159,7 +170,11 @@ class Aligner:
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[Cuts, np.ndarray, np.ndarray]:
         """The cuts, the distinct linked pairs of ids as one number each, and the pair of each link."""
         cuts = Cuts.of(*(v.sizes(ids) for v, ids in zip(self.vocabularies(), (a, b))))
-        return cuts, *np.unique(a[cuts.a] * self.width + b[cuts.b], return_inverse=True)
+        links = pa.array(a[cuts.a] * self.width + b[cuts.b]).dictionary_encode()
+        return cuts, links.dictionary.to_numpy(), links.indices.to_numpy().astype(np.int64)
+
+    def types(self) -> list[str]:
+        return [self.id_type, self.id_type, "u4", "u4"]
 
     def slice_row(self, part: int, number: int, encoded: list[tuple]) -> dict[str, pa.Array]:
         """One row for some documents: their ids, tokens and linked pairs."""
@@ -167,7 +182,7 @@ class Aligner:
         (a, n_a), (b, n_b) = ([np.concatenate(x) for x in zip(*own)] for own in list(zip(*encoded))[1:])
         cuts, pairs, pair_of = self.align(a, b)
         document = np.repeat(np.arange(len(n_a)), n_a)[cuts.a]
-        held = np.unique(pair_of * len(n_a) + document) // len(n_a)
+        held = pc.unique(pa.array(pair_of * len(n_a) + document)).to_numpy() // len(n_a)
         order, starts = by_shard(pairs, self.width)
         offsets = pa.array(starts, pa.int32())
         lists = [pa.array(np.arange(SHARDS, dtype=np.int32))]
@@ -176,7 +191,7 @@ class Aligner:
             "part": pa.array([part], pa.int32()),
             "slice": pa.array([number], pa.int32()),
             "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(doc_ids)], pa.int32()), doc_ids),
-            **{name: pa.array([v.astype(np.uint32).tobytes()]) for name, v in (("a", a), ("b", b), ("n_a", n_a), ("n_b", n_b))},
+            **{name: pa.array([zstandard.compress(v.astype(t).tobytes(), 1)]) for name, v, t in zip(_TOKENS, (a, b, n_a, n_b), self.types())},
             "links": pa.ListArray.from_arrays(pa.array([0, SHARDS], pa.int32()), pa.StructArray.from_arrays(lists, ["shard", "pairs", "documents"])),
         }
 
@@ -197,7 +212,9 @@ class Aligner:
         """The documents of each slice with their groups and the corpus-wide counts of their links."""
         for batch in batches:
             for i in range(batch.num_rows):
-                a, b, n_a, n_b = (np.frombuffer(batch.column(c)[i].as_py(), np.uint32).astype(np.int64) for c in ("a", "b", "n_a", "n_b"))
+                a, b, n_a, n_b = (
+                    np.frombuffer(zstandard.decompress(batch.column(c)[i].as_py()), t).astype(np.int64) for c, t in zip(_TOKENS, self.types())
+                )
                 cuts, pairs, pair_of = self.align(a, b)
                 counts, best = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), bool)
                 order, starts = by_shard(pairs, self.width)
@@ -220,7 +237,7 @@ class Alignment:
     pairs: DataFrame
 
 
-def align_vocabularies(df: DataFrame, tokenizer_file: str, model_file: str, doc_id: str = "doc_id", text: str = "text", slice_tokens: int = 1_000_000) -> Alignment:
+def align_vocabularies(df: DataFrame, tokenizer_file: str, model_file: str, doc_id: str = "doc_id", text: str = "text", slice_tokens: int = 500_000) -> Alignment:
     """Align the tokens of a byte-level vocabulary (A) and a SentencePiece model (B) over whole texts.
 
     Both encode a text with a space in front. Its ``groups`` are the shortest
@@ -235,7 +252,9 @@ def align_vocabularies(df: DataFrame, tokenizer_file: str, model_file: str, doc_
     """
     with open(tokenizer_file, encoding="utf-8") as f, open(model_file, "rb") as g:
         tokenizer_json, model = f.read(), g.read()
-    aligner = Aligner(tokenizer_json, model, len(SentencePieceProcessor(model_proto=model)), slice_tokens)
+    width = len(SentencePieceProcessor(model_proto=model))
+    most = max(width, *token_bytes(tokenizer_json).values())
+    aligner = Aligner(tokenizer_json, model, width, slice_tokens, "u2" if most < 1 << 16 else "u4")
     folder = run_folder(df.sparkSession, "aligned_tokens")
     docs = df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
