@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapfeed.operators.merge import diff, differing_columns, newest_per_key, upsert
 from snapfeed.operators.validation import check_records
@@ -17,17 +19,14 @@ from snapfeed.plans.transactions import (
     stage_checked_records,
     transactions_table,
 )
-from snapfeed.schema import KEY, TABLE_NAMES, VALUE_COLUMNS
-from snapfeed.session import discard, is_directory, materialize, run_folder
+from snapfeed.schema import KEY, MONEY_SUM, TABLE_NAMES, TABLE_SCHEMA, VALUE_COLUMNS
+from snapfeed.session import discard, materialize, run_folder
+from snapfeed.sinks.merged import MergedTable
 from snapfeed.sources.json_pages import parse_records
 from snapfeed.sources.landing import read_table, successful_attempts
 
 log = logging.getLogger(__name__)
 
-def oldest():
-    """Rank of the table's own rows: older than any run date."""
-    return F.lit("0001-01-01").cast("date")
-
 
 def snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The currently published table."""
@@ -57,51 +56,92 @@ def snapshot_diff(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     return diff(snapshot(spark, root).select(*TABLE_NAMES), batch)
 
 
-def merge_all_batches(spark: SparkSession, root: str) -> DataFrame:
-    """The table after upserting every accepted batch in run-date order.
+#: A merged row, and the batch it came from: the run date, and the file where there is one. Both are null in the first snapshot.
+MERGED_SCHEMA = T.StructType([*TABLE_SCHEMA.fields, T.StructField("merged_on", T.DateType()), T.StructField("merged_from", T.StringType())])
 
-    Applying the upserts one after another equals keeping, per key, the
-    version of the latest accepted run date (the table's own rows rank
-    oldest), so all days are merged in one aggregate and published once.
-    """
-    table = transactions_table(spark, root)
-    records = run_folder(spark, "transaction-merge")
-    staged = stage_checked_records(spark, root, records)
-    accepted = [v["run_date"] for v in batch_decisions(spark, root, staged).collect() if v["accepted"]]
-    batches = staged.filter(~F.col("corrupt_page") & F.col("run_date").isin(accepted)).select("run_date", *TABLE_NAMES)
-    rows = table.read().select(oldest().alias("run_date"), *TABLE_NAMES).unionByName(batches)
-    table.replace(newest_per_key(rows, [F.col("run_date")], VALUE_COLUMNS))
-    discard(spark, records)
-    return table.read()
+
+def merged_table(spark: SparkSession, root: str, folder: str) -> MergedTable:
+    """The accumulated table kept in ``folder``, which starts as the published one."""
+    table = MergedTable(spark, f"{folder}/merged", MERGED_SCHEMA, ["merged_on", "merged_from"])
+    table.commit(f"{root.rstrip('/')}/txn_snapshot.parquet", "snapshot")
+    return table
 
 
-def merge_batches_in_order(spark: SparkSession, root: str, table, folder: str) -> list:
-    """Upsert every accepted batch into ``table`` one run date at a time, committing each.
+def merge_batches(spark: SparkSession, root: str, folder: str) -> MergedTable:
+    """Merge every accepted batch into the table in ``folder``, oldest run date first, committing each.
 
-    ``folder`` holds the checked records and a commit log of run dates.  A run
-    that stops resumes after the last logged date; a date whose upsert was
-    published but not yet logged is applied again, which changes nothing
-    because an upsert of the same batch is idempotent.  Each date rewrites the
-    whole table, so :func:`merge_all_batches` is the cheaper way to backfill.
+    All batches are checked in one pass and the accepted ones written in one
+    job, a folder per run date; a commit then only adds an entry to the log. A
+    stopped run goes on after its last commit.
     """
-    records = f"{folder}/records"
-    if not is_directory(spark, records):
-        stage_checked_records(spark, root, records)
-    staged = spark.read.parquet(records)
+    table = merged_table(spark, root, folder)
+    scratch = run_folder(spark, "transaction-merge")
+    staged = stage_checked_records(spark, root, scratch)
     accepted = sorted(v["run_date"] for v in batch_decisions(spark, root, staged).collect() if v["accepted"])
-    log_path = f"{folder}/commits"
-    done = set()
-    if is_directory(spark, log_path):
-        done = {r["run_date"] for r in spark.read.parquet(log_path).select("run_date").collect()}
-    committed = []
-    for day in accepted:
-        if day in done:
-            continue
-        batch = staged.filter((F.col("run_date") == F.lit(day)) & ~F.col("corrupt_page")).select(*TABLE_NAMES)
-        table.replace(upsert(table.read(), batch))
-        spark.createDataFrame([(day,)], "run_date date").write.mode("append").parquet(log_path)
-        committed.append(day)
-    return committed
+    days = [day for day in accepted if not table.holds(day)]
+    if days:
+        written = f"{folder}/batches-{uuid.uuid4().hex}"
+        rows = staged.filter(~F.col("corrupt_page") & F.col("run_date").isin(days))
+        rows = rows.select("run_date", *TABLE_NAMES, F.col("run_date").alias("merged_on"), F.lit(None).cast("string").alias("merged_from"))
+        rows.hint("rebalance", "run_date").write.partitionBy("run_date").parquet(written)
+        for day in days:
+            table.commit(f"{written}/run_date={day.isoformat()}", day)
+    discard(spark, scratch)
+    return table
+
+
+def merge_all_batches(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The table after upserting every accepted batch in run-date order."""
+    return merge_batches(spark, root, folder or run_folder(spark, "merged-batches")).read().select(*TABLE_NAMES)
+
+
+def row_versions(table: MergedTable) -> DataFrame:
+    """The rows that changed something, each with ``version`` (from 1 per key) and the key's ``previous`` row.
+
+    A row that equals the key's row before it is no new version.
+    """
+    in_order = Window.partitionBy(KEY).orderBy("merged_on", "merged_from")
+    row = F.struct(*VALUE_COLUMNS)
+    changed = table.versions().withColumn("previous", F.lag(row).over(in_order)).filter(~row.eqNullSafe(F.col("previous")))
+    return changed.withColumn("version", F.row_number().over(in_order))
+
+
+def transaction_change_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every version of every transaction, with the run dates between which it was valid."""
+    versions = row_versions(merge_batches(spark, root, folder or run_folder(spark, "merged-batches")))
+    valid_to = F.lead("merged_on").over(Window.partitionBy(KEY).orderBy("version"))
+    return versions.select(*TABLE_NAMES, "version", F.col("merged_on").alias("valid_from"), valid_to.alias("valid_to"))
+
+
+def batch_withdrawal(spark: SparkSession, root: str, run_date=None, folder: str | None = None) -> DataFrame:
+    """The accumulated table without the batch of ``run_date`` (default: the earliest accepted one)."""
+    table = merge_batches(spark, root, folder or run_folder(spark, "merged-batches"))
+    run_date = run_date or table.versions().agg(F.min("merged_on")).first()[0]
+    table.withdraw(run_date)
+    return table.read().select(*TABLE_NAMES)
+
+
+def revenue_restatements(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How each merged batch changes the revenue of sale dates, by new and by corrected transactions."""
+    versions = row_versions(merge_batches(spark, root, folder or run_folder(spark, "merged-batches")))
+    # Each version adds its own amount to its sale date and takes the previous one from that one's date.
+    amount = lambda price, returned: F.when(F.col(returned), 0).otherwise(F.col(price)).cast(MONEY_SUM)
+    entry = lambda day, value, new: F.struct(F.col(day).alias("transaction_date"), value.alias("amount"), new.alias("is_new"))
+    is_new = F.col("previous").isNull()
+    added = entry("transaction_date", amount("total_price", "is_returned"), is_new)
+    taken = entry("previous.transaction_date", -amount("previous.total_price", "previous.is_returned"), is_new)
+    entries = versions.select("merged_on", F.explode(F.when(is_new, F.array(added)).otherwise(F.array(added, taken))).alias("e"))
+    sums = entries.groupBy("merged_on", "e.transaction_date").agg(
+        F.sum(F.when(F.col("e.is_new"), F.col("e.amount")).otherwise(0)).cast(MONEY_SUM).alias("from_new"),
+        F.sum(F.when(F.col("e.is_new"), 0).otherwise(F.col("e.amount"))).cast(MONEY_SUM).alias("from_changed"),
+    )
+    after = F.sum(F.col("from_new") + F.col("from_changed")).over(Window.partitionBy("transaction_date").orderBy("merged_on")).cast(MONEY_SUM)
+    return (
+        sums.withColumn("revenue_after", after)
+        .filter("merged_on IS NOT NULL AND (from_new <> 0 OR from_changed <> 0)")
+        .withColumn("revenue_before", (F.col("revenue_after") - F.col("from_new") - F.col("from_changed")).cast(MONEY_SUM))
+        .select(F.col("merged_on").alias("run_date"), "transaction_date", "revenue_before", "from_new", "from_changed", "revenue_after")
+    )
 
 
 def valid_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -141,48 +181,31 @@ def snapshot_reconcile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def staged_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The table after merging every accepted staged file in (run date, file name) order."""
-    folder = run_folder(spark, "staged-upsert")
-    checked = materialize(checked_lines(spark, root), f"{folder}/lines")
-    outcomes = file_outcomes(checked)
-    report = f"{folder}/rejected_files"
-    outcomes.filter(~F.col("accepted")).write.parquet(report)
-    log.warning("staged files rejected and skipped are listed in %s", report)
-    accepted = outcomes.filter(F.col("accepted")).select("file_name", "run_date").hint("rebalance")
-    lines = checked.join(accepted, "file_name")
-    rows = (
-        snapshot(spark, root)
-        .select(oldest().alias("run_date"), F.lit("").alias("file_name"), *TABLE_NAMES)
-        .unionByName(lines.select("run_date", "file_name", *TABLE_NAMES))
-    )
-    return newest_per_key(rows, [F.col("run_date"), F.col("file_name")], VALUE_COLUMNS).select(*TABLE_NAMES)
-
-
-def merge_staged_files_in_order(spark: SparkSession, root: str, table, folder: str) -> list:
-    """Upsert every accepted staged file into ``table`` in (run date, file name) order,
-    committing each file; a stopped run resumes after the last logged file.
+def merge_staged_files(spark: SparkSession, root: str, folder: str) -> MergedTable:
+    """Merge every accepted staged file into the table in ``folder``, in (run date, file name) order, committing each.
 
-    Rejected files are written to ``<folder>/rejected_files``.
+    Rejected files are skipped and listed in ``<folder>/rejected_files``. A
+    stopped run goes on after its last commit.
     """
-    lines_path = f"{folder}/lines"
-    if not is_directory(spark, lines_path):
-        materialize(checked_lines(spark, root), lines_path)
-    checked = spark.read.parquet(lines_path)
-    outcomes = file_outcomes(checked)
-    if not is_directory(spark, f"{folder}/rejected_files"):
-        outcomes.filter(~F.col("accepted")).write.parquet(f"{folder}/rejected_files")
-    order = outcomes.filter(F.col("accepted")).select("run_date", "file_name").collect()
-    log_path = f"{folder}/commits"
-    done = set()
-    if is_directory(spark, log_path):
-        done = {r["file_name"] for r in spark.read.parquet(log_path).collect()}
-    committed = []
-    for row in sorted(order, key=lambda r: (r["run_date"], r["file_name"])):
-        if row["file_name"] in done:
-            continue
-        batch = checked.filter(F.col("file_name") == F.lit(row["file_name"])).select(*TABLE_NAMES)
-        table.replace(upsert(table.read(), batch))
-        spark.createDataFrame([(row["file_name"],)], "file_name string").write.mode("append").parquet(log_path)
-        committed.append(row["file_name"])
-    return committed
+    table = merged_table(spark, root, folder)
+    scratch = run_folder(spark, "staged-merge")
+    checked = materialize(checked_lines(spark, root), f"{scratch}/lines")
+    outcomes = materialize(file_outcomes(checked), f"{scratch}/outcomes")
+    outcomes.filter(~F.col("accepted")).write.mode("overwrite").parquet(f"{folder}/rejected_files")
+    log.warning("staged files rejected and skipped are listed in %s/rejected_files", folder)
+    accepted = outcomes.filter("accepted").select("file_name", "run_date", F.sha1("file_name").alias("file_id"))
+    files = [r for r in accepted.orderBy("run_date", "file_name").collect() if not table.holds(r.file_name)]
+    if files:
+        written = f"{folder}/files-{uuid.uuid4().hex}"
+        lines = checked.drop("run_date").join(accepted.hint("rebalance"), "file_name")
+        lines = lines.select("file_id", *TABLE_NAMES, F.col("run_date").alias("merged_on"), F.col("file_name").alias("merged_from"))
+        lines.hint("rebalance", "file_id").write.partitionBy("file_id").parquet(written)
+        for r in files:
+            table.commit(f"{written}/file_id={r.file_id}", r.file_name)
+    discard(spark, scratch)
+    return table
+
+
+def staged_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The table after merging every accepted staged file in (run date, file name) order."""
+    return merge_staged_files(spark, root, folder or run_folder(spark, "staged-upsert")).read().select(*TABLE_NAMES)

@@ -125,12 +125,12 @@ def load_day(spark: SparkSession, root: str, run_date, table: SnapshotTable, rai
     )
     outcome.reasons = _reasons(decision)
     if outcome.accepted:
-        table.replace(staged.filter(~F.col("corrupt_page")).select(*TABLE_NAMES))
+        table.replace(staged.filter(~F.col("corrupt_page")).select(*TABLE_NAMES), run_date)
     # A published folder is a copy; the checked records were scratch.
     discard(spark, f"{folder}/records")
-    report = quality_report(table.read()).first()
-    outcome.record_count = int(report["record_count"])
-    outcome.report = enforce(report)
+    counts = table.counts()
+    outcome.record_count = counts["record_count"]
+    outcome.report = enforce({"record_count": outcome.record_count, "null_transaction_ids": counts["null_keys"]})
     if not outcome.accepted:
         log.warning("batch of %s rejected: %s", run_date, "; ".join(outcome.reasons))
         if raise_on_reject:
@@ -183,11 +183,12 @@ def load_history(spark: SparkSession, root: str, table: SnapshotTable) -> list[L
             .write.partitionBy("run_date")
             .parquet(f"{folder}/tables")
         )
-    current = int(quality_report(table.read()).first()["record_count"])
+    current = table.counts()["record_count"]
     outcomes = []
     for v in decisions:
         if v["accepted"]:
-            table.publish(f"{folder}/tables/run_date={v['run_date'].isoformat()}")
+            written = f"{folder}/tables/run_date={v['run_date'].isoformat()}"
+            table.publish(written, v["run_date"], {"record_count": int(v["records"]), "null_keys": int(v["null_keys"])})
             current = int(v["records"])
         else:
             log.warning("batch of %s rejected: %s", v["run_date"], "; ".join(_reasons(v)))
@@ -209,6 +210,22 @@ def transaction_load_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshots that the daily loads of all run dates published, in order, with their rows and folders."""
+    table = transactions_table(spark, root)
+    load_history(spark, root, table)
+    published = table.history()
+    is_current = F.col("publication") == table.counts()["publication"]
+    return published.select("publication", "run_date", "record_count", is_current.alias("is_current"), "folder")
+
+
+def transactions_as_of(spark: SparkSession, root: str, day="2025-07-31") -> DataFrame:
+    """The whole table as it stood at the end of ``day``, after the daily loads of all run dates."""
+    table = transactions_table(spark, root)
+    load_history(spark, root, table)
+    return table.as_of(day)
+
+
 def ensure_table(spark: SparkSession, root: str) -> DataFrame:
     """Create the target over the published snapshot (twice: the second call changes
     nothing) and list its columns in ordinal order."""

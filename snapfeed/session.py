@@ -8,6 +8,7 @@ concurrent jobs never touch each other's files.
 from __future__ import annotations
 
 import hashlib
+import json
 import tempfile
 import uuid
 
@@ -67,28 +68,37 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
-def last_entry(spark: SparkSession, folder: str) -> tuple[int, str | None]:
-    """Number and text of the newest entry of the log in ``folder``; (0, None) if it has none."""
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below ``path``."""
+    fs, hadoop_path = _on_cluster(spark, path)
+    return fs.getContentSummary(hadoop_path).getLength()
+
+
+def last_entry(spark: SparkSession, folder: str) -> tuple[int, dict]:
+    """Number and contents of the newest entry of the log in ``folder``; (0, {}) if it has none."""
     fs, path = _on_cluster(spark, folder)
     names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
     newest = max((n for n in names if n.isdigit()), default=None)
     if newest is None:
-        return 0, None
+        return 0, {}
     stream = fs.open(_on_cluster(spark, f"{folder}/{newest}")[1])
     try:
-        return int(newest), stream.readUTF()
+        return int(newest), json.loads(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def append_entry(spark: SparkSession, folder: str, text: str) -> None:
-    """Add an entry to the log in ``folder``: a small file that appears under its number once it is complete."""
-    number = last_entry(spark, folder)[0] + 1
+def append_entry(spark: SparkSession, folder: str, number: int, entry: dict) -> None:
+    """Add entry ``number`` to the log in ``folder``: a small JSON file that appears once it is complete.
+
+    ``spark.read.json(folder)`` reads the whole log.
+    """
     fs, draft = _on_cluster(spark, f"{folder}/_{uuid.uuid4().hex}")
     stream = fs.create(draft)
-    stream.writeUTF(text)
+    stream.write(json.dumps(entry, default=str).encode())
     stream.close()
-    if not fs.rename(draft, _on_cluster(spark, f"{folder}/{number:012d}")[1]):
+    target = _on_cluster(spark, f"{folder}/{number:012d}")[1]
+    if fs.exists(target) or not fs.rename(draft, target):
         raise RuntimeError(f"entry {number} of {folder} was written by another job")
 
 

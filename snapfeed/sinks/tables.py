@@ -5,7 +5,7 @@ finished is the folder entered in the table's publish log and does ``ALTER TABLE
 ... SET LOCATION`` repoint the table.  A failed or stopped write therefore never
 becomes visible: readers see the previous snapshot until the switch, and the
 next run simply writes another folder.  Previous folders are kept for readers
-still in flight.
+still in flight, and for reading the table as it stood on an earlier day.
 
 The log lies in the table's own folder on shared storage, so the last published
 snapshot outlives the session even where the catalog does not: ``ensure`` finds
@@ -16,9 +16,9 @@ from __future__ import annotations
 
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,8 @@ from snapfeed.session import append_entry, last_entry, workspace
 
 log = logging.getLogger(__name__)
 
+HISTORY_SCHEMA = "publication int, run_date date, record_count bigint, null_keys bigint, folder string"
+
 
 @dataclass
 class SnapshotTable:
@@ -34,6 +36,8 @@ class SnapshotTable:
     name: str
     root: str
     schema: T.StructType = TABLE_SCHEMA
+    _last: int = 0
+    _counts: dict[str, dict] = field(default_factory=dict)
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -46,11 +50,9 @@ class SnapshotTable:
         from files already in place without copying them. Returns True when the
         table exists afterwards.
         """
-        published = last_entry(self.spark, self._log())[1]
-        if self.exists():
-            if published:
-                self._read_from(published)
-        else:
+        self._last, entry = last_entry(self.spark, self._log())
+        published = entry.get("folder")
+        if not self.exists():
             location = published or initial_location or self._new_folder()
             if not (published or initial_location):
                 self.spark.createDataFrame([], self.schema).write.parquet(location)
@@ -58,6 +60,10 @@ class SnapshotTable:
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({table_ddl(self.schema)}) "
                 f"USING parquet LOCATION '{location}'"
             )
+            if initial_location and not published:
+                self._enter(initial_location)
+        elif published:
+            self._read_from(published)
         return self.exists()
 
     def columns(self) -> DataFrame:
@@ -84,14 +90,29 @@ class SnapshotTable:
         return f"{self.root.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
 
     def stage(self, rows: DataFrame) -> str:
-        """Write ``rows`` (table columns, table order) to a new folder; returns it."""
-        folder = self._new_folder()
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(folder)
+        """Write ``rows`` (table columns, table order) to a new folder, counting them on the way; returns the folder."""
+        folder, counts = self._new_folder(), Observation()
+        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        typed.observe(counts, *self._counted()).write.parquet(folder)
+        self._counts[folder] = counts.get
         return folder
 
-    def publish(self, folder: str) -> None:
-        """Make a fully written folder the table's contents, here and in later sessions."""
-        append_entry(self.spark, self._log(), folder)
+    def _counted(self) -> list[Column]:
+        """Rows, and those without a key, which is the table's first column."""
+        return [F.count(F.lit(1)).alias("record_count"), F.count_if(F.col(self.schema.names[0]).isNull()).alias("null_keys")]
+
+    def _enter(self, folder: str, run_date=None, counts: dict | None = None) -> None:
+        counts = counts or self._counts.pop(folder, None) or self._rows(folder).agg(*self._counted()).first().asDict()
+        entry = {"publication": self._last + 1, "run_date": run_date, **counts, "folder": folder}
+        append_entry(self.spark, self._log(), self._last + 1, entry)
+        self._last += 1
+
+    def publish(self, folder: str, run_date=None, counts: dict | None = None) -> None:
+        """Make a fully written folder the table's contents, here and in later sessions, as of ``run_date``.
+
+        ``counts`` holds ``record_count`` and ``null_keys`` where the caller knows them.
+        """
+        self._enter(folder, run_date, counts)
         self._read_from(folder)
         log.info("table %s now reads %s", self.name, folder)
 
@@ -99,12 +120,31 @@ class SnapshotTable:
         # The command also drops cached listings of the table, so readers see the new folder.
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{folder}'")
 
-    def replace(self, rows: DataFrame) -> str:
+    def replace(self, rows: DataFrame, run_date=None) -> str:
         """Stage and publish; if the write fails the table is unchanged."""
         folder = self.stage(rows)
-        self.publish(folder)
+        self.publish(folder, run_date)
         return folder
 
+    def counts(self) -> dict:
+        """``record_count`` and ``null_keys`` of the last publication, taken while it was written."""
+        return last_entry(self.spark, self._log())[1]
+
+    def history(self) -> DataFrame:
+        """Every publication in the log, whichever session made it."""
+        return self.spark.read.schema(HISTORY_SCHEMA).json(self._log())
+
+    def _rows(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def as_of(self, day) -> DataFrame:
+        """The table as it stood at the end of ``day``: its last publication with a run date up to then, or with none."""
+        up_to = F.col("run_date").isNull() | (F.col("run_date") <= F.lit(day).cast("date"))
+        found = self.history().filter(up_to).agg(F.max_by("folder", "publication")).first()[0]
+        if found is None:
+            raise LookupError(f"table {self.name} has no snapshot published up to {day}")
+        return self._rows(found)
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 

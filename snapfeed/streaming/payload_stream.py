@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapfeed.operators.merge import newest_per_key
 from snapfeed.operators.validation import check_records, explode_violations
-from snapfeed.schema import KEY, MONEY_SUM, PAYLOAD_SCHEMA, TABLE_NAMES, TABLE_SCHEMA
+from snapfeed.schema import MONEY_SUM, PAYLOAD_SCHEMA, TABLE_NAMES, TABLE_SCHEMA
 from snapfeed.session import run_folder, stable_name
+from snapfeed.sinks.merged import MergedTable
 from snapfeed.sinks.tables import SnapshotTable
 from snapfeed.sources.json_pages import CORRUPT_PAYLOAD, explode_records, with_page_records
 from snapfeed.sources.landing import TRANSACTIONS_FEED, is_success, read_table, requests_of
@@ -183,12 +183,12 @@ def stream_windowed_revenue(spark: SparkSession, root: str, files_per_batch: int
     )
 
 
-def stream_ingest(spark: SparkSession, root: str, folder: str, files_per_batch: int | None = None) -> SnapshotTable:
+def stream_ingest(spark: SparkSession, root: str, folder: str, files_per_batch: int | None = None) -> MergedTable:
     """Keep a table of the latest valid version of every key as pages stream in.
 
-    Each micro-batch's valid versions are merged into the versions table with
-    newest-wins by (received_at, attempt, request_id, record_index), which is
-    idempotent, so a replayed batch changes nothing.  Dropped records and their
+    Each micro-batch commits its own valid versions and rewrites nothing; the
+    newest by (received_at, attempt, request_id, record_index) is the key's
+    row. A replayed batch changes nothing.  Dropped records and their
     rules go to a quarantine folder per batch.
     """
     state_schema = T.StructType(
@@ -196,17 +196,12 @@ def stream_ingest(spark: SparkSession, root: str, folder: str, files_per_batch:
         + [T.StructField("received_at", T.TimestampType())]
         + list(TABLE_SCHEMA.fields)
     )
-    versions = SnapshotTable(spark, stable_name("transaction_versions", folder), f"{folder}/versions", state_schema)
-    versions.ensure()
-    value_cols = [c for c in [*RECORD, "received_at", *TABLE_NAMES] if c not in VERSION_ORDER and c != KEY]
+    versions = MergedTable(spark, f"{folder}/versions", state_schema, VERSION_ORDER)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid, dropped = valid_versions(batch)
         write_batch(dropped, f"{folder}/quarantine", batch_id)
-        rows = versions.read().unionByName(valid)
-        order = [F.col(c) for c in VERSION_ORDER]
-        merged = newest_per_key(rows, order, [*VERSION_ORDER, *value_cols])
-        versions.replace(merged)
+        versions.merge(valid, batch_id)
 
     stream = payload_stream(spark, root, files_per_batch).filter(is_success())
     run_until_caught_up(stream, f"{folder}/checkpoint", handle)

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapfeed.functions.messages import DEFAULT_GREETING
-from snapfeed.operators.merge import newest_per_key
 from snapfeed.operators.roster import default_people, explode_members, with_fallback, with_message
-from snapfeed.session import run_folder, stable_name
-from snapfeed.sinks.tables import SnapshotTable
+from snapfeed.session import run_folder
+from snapfeed.sinks.merged import MergedTable
 from snapfeed.sources.envelopes import parse_envelopes
 from snapfeed.sources.landing import ROSTER_FEED, is_success, read_table, requests_of
 from snapfeed.streaming.common import deduplicated, read_landing_stream, run_until_caught_up
@@ -34,14 +32,12 @@ def roster_stream_fanout(
     fallback roster.
     """
     folder = folder or run_folder(spark, "stream-roster")
-    chosen = SnapshotTable(spark, stable_name("roster_chosen", folder), f"{folder}/chosen", CHOSEN_SCHEMA)
-    chosen.ensure()
+    chosen = MergedTable(spark, f"{folder}/chosen", CHOSEN_SCHEMA, ["attempt"], key="request_id")
     stream = deduplicated(read_landing_stream(spark, root, "roster_payloads", files_per_batch=files_per_batch))
     stream = stream.filter(is_success())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = chosen.read().unionByName(batch.select("request_id", "attempt", "body"))
-        chosen.replace(newest_per_key(rows, [F.col("attempt")], ["attempt", "body"], key="request_id"))
+        chosen.merge(batch.select("request_id", "attempt", "body"), batch_id)
 
     run_until_caught_up(stream, f"{folder}/checkpoint", handle)
     reqs = requests_of(read_table(spark, root, "feed_requests"), ROSTER_FEED).select("request_id")

@@ -4,10 +4,12 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapfeed.plans import merges, payloads, staged, transactions
 from snapfeed.schema import KEY, TABLE_NAMES
 from snapfeed.session import run_folder
+from snapfeed.sinks.merged import MergedTable
 from snapfeed.sources.landing import read_table
 from tests.conftest import data_root
 
@@ -79,40 +81,106 @@ def test_snapshot_diff_kinds(spark, root):
     assert len(got) == len(set(batch) | set(snap))
 
 
-def test_day_by_day_merge_resumes_and_equals_one_pass(spark, root):
-    folder = run_folder(spark, "test-merge-days")
-    table = transactions.transactions_table(spark, root)
-    first = merges.merge_batches_in_order(spark, root, table, folder)
-    assert first == sorted(first) and len(first) > 0
-    again = merges.merge_batches_in_order(spark, root, table, folder)
-    assert again == []
-    one_pass = merges.merge_all_batches(spark, root)
-    assert table.read().exceptAll(one_pass).count() == 0 and one_pass.exceptAll(table.read()).count() == 0
-
-
-def test_day_by_day_merge_resumes_after_a_stop(spark, root):
-    from pyspark.sql import Row
-
+@pytest.fixture(scope="module")
+def accepted_batches(spark, root):
+    """The table's first rows, and those of each accepted run date, as plain dictionaries."""
+    staged_recs = transactions.stage_checked_records(spark, root, run_folder(spark, "test-batches"))
+    days = sorted(v.run_date for v in transactions.batch_decisions(spark, root, staged_recs).collect() if v.accepted)
+    rows = staged_recs.filter(F.col("run_date").isin(days) & ~F.col("corrupt_page")).collect()
+    batches = {day: as_dict([r for r in rows if r.run_date == day]) for day in days}
+    return as_dict(read_table(spark, root, "txn_snapshot").collect()), batches
+
+
+def test_change_history_follows_every_batch(spark, root, accepted_batches):
+    snapshot, batches = accepted_batches
+    versions = {key: [(row, None)] for key, row in snapshot.items()}
+    for day, batch in batches.items():
+        for key, row in batch.items():
+            if key not in versions or versions[key][-1][0] != row:
+                versions.setdefault(key, []).append((row, day))
+    want = {
+        (key, i + 1): (row, day, own[i + 1][1] if i + 1 < len(own) else None)
+        for key, own in versions.items()
+        for i, (row, day) in enumerate(own)
+    }
+    got = merges.transaction_change_history(spark, root).collect()
+    assert {(r[KEY], r.version): (tuple(r[c] for c in TABLE_NAMES), r.valid_from, r.valid_to) for r in got} == want
+    assert len(got) == len(want)
+
+
+def test_withdrawn_batch_leaves_the_others(spark, root, accepted_batches):
+    snapshot, batches = accepted_batches
+    first, second, *_ = batches
+    folder = run_folder(spark, "test-withdrawal")
+    for day, gone in ((first, {first}), (second, {first, second}), (first, {first, second})):
+        table = dict(snapshot)
+        for d, batch in batches.items():
+            table.update({} if d in gone else batch)
+        assert as_dict(merges.batch_withdrawal(spark, root, day, folder).collect()) == table
+
+
+def test_restatements_explain_each_change_of_revenue(spark, root, accepted_batches):
+    table, batches = dict(accepted_batches[0]), accepted_batches[1]
+    day_of, returned, price = (TABLE_NAMES.index(c) for c in ("transaction_date", "is_returned", "total_price"))
+
+    def revenue():
+        sums = {}
+        for row in table.values():
+            sums[row[day_of]] = sums.get(row[day_of], 0) + (0 if row[returned] else row[price])
+        return sums
+
+    want = {}
+    for run_date, batch in batches.items():
+        before, new = revenue(), {}
+        for key, row in batch.items():
+            if key not in table and not row[returned]:
+                new[row[day_of]] = new.get(row[day_of], 0) + row[price]
+        table.update(batch)
+        after = revenue()
+        for day in after.keys() | before.keys():
+            a, b, n = before.get(day, 0), after.get(day, 0), new.get(day, 0)
+            if n or b - a - n:
+                want[run_date, day] = (a, n, b - a - n, b)
+    got = merges.revenue_restatements(spark, root).collect()
+    assert {(r.run_date, r.transaction_date): tuple(r)[2:] for r in got} == want and len(got) == len(want)
+
+
+def test_merges_commit_each_batch_and_resume(spark, root, accepted_batches):
     folder = run_folder(spark, "test-merge-stop")
-    table = transactions.transactions_table(spark, root)
-    staged = transactions.stage_checked_records(spark, root, f"{folder}/records")
-    accepted = sorted(v.run_date for v in transactions.batch_decisions(spark, root, staged).collect() if v.accepted)
-    # A previous run committed the first two days before stopping.
-    for day in accepted[:2]:
-        batch = staged.filter((F.col("run_date") == day) & ~F.col("corrupt_page")).select(*TABLE_NAMES)
-        table.replace(merges.upsert(table.read(), batch))
-        spark.createDataFrame([Row(run_date=day)]).write.mode("append").parquet(f"{folder}/commits")
-    resumed = merges.merge_batches_in_order(spark, root, table, folder)
-    assert resumed == accepted[2:]
-    one_pass = merges.merge_all_batches(spark, root)
-    assert table.read().exceptAll(one_pass).count() == 0 and one_pass.exceptAll(table.read()).count() == 0
-
-
-def test_file_by_file_merge_equals_one_pass(spark, root):
-    folder = run_folder(spark, "test-merge-files")
-    table = transactions.transactions_table(spark, root)
-    committed = merges.merge_staged_files_in_order(spark, root, table, folder)
-    assert len(committed) > 0
-    assert merges.merge_staged_files_in_order(spark, root, table, folder) == []
-    one_pass = merges.staged_upsert(spark, root)
-    assert table.read().exceptAll(one_pass).count() == 0 and one_pass.exceptAll(table.read()).count() == 0
+    table = merges.merged_table(spark, root, folder)
+    stop_before = list(accepted_batches[1])[2]
+    commit, done = type(table).commit, []
+
+    def stopping(self, written, label):
+        if label == stop_before:
+            raise KeyboardInterrupt
+        done.append(label)
+        commit(self, written, label)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(table), "commit", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            merges.merge_batches(spark, root, folder)
+    expected = dict(accepted_batches[0])
+    for day in done[1:]:
+        expected.update(accepted_batches[1][day])
+    assert len(done) == 3 and as_dict(merges.merged_table(spark, root, folder).read().collect()) == expected
+    resumed = merges.merge_all_batches(spark, root, folder)
+    assert as_dict(resumed.collect()) == as_dict(merges.merge_all_batches(spark, root).collect())
+
+
+def test_merged_table_folds_small_commits_only(spark, tmp_path):
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("id", "at", "value")])
+    table = MergedTable(spark, str(tmp_path), schema, ["at"], key="id", most_folders=4)
+    table.merge(spark.range(20_000).selectExpr("id", "0L AS at", "id AS value"), "first")
+    first = table.commits().first().folder
+    want = {i: i for i in range(20_000)}
+    for at in range(1, 9):
+        table.merge(spark.range(5).selectExpr(f"id + {at} AS id", f"{at}L AS at", f"{-at}L AS value"), at)
+        table.merge(spark.range(9).selectExpr("id", "99L AS at", "0L AS value"), at)  # the same label again changes nothing
+        want |= {i + at: -at for i in range(5)}
+        assert first in table._folders and len(table._folders) <= 4
+    again = MergedTable(spark, str(tmp_path), schema, ["at"], key="id")
+    assert {r.id: r.value for r in again.read().collect()} == want
+    assert again.versions().count() == 20_000 + 8 * 5
+    assert MergedTable(spark, str(tmp_path / "none"), schema, ["at"], key="id").read().count() == 0

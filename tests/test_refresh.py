@@ -1,6 +1,10 @@
 """A failed or rejected refresh keeps the previous snapshot; a repeated one changes nothing."""
 
+import datetime as dt
 import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,13 +12,16 @@ from pyspark.sql import types as T
 
 from snapfeed.plans import transactions
 from snapfeed.plans.payloads import transaction_requests
-
+from snapfeed.schema import TABLE_NAMES
 from snapfeed.session import append_entry, run_folder, unique_name
 from snapfeed.sinks.tables import SnapshotTable
 from snapfeed.sources.landing import read_table
 from tests.conftest import data_root
 
 
+REPOSITORY = Path(__file__).parent.parent
+
+
 def same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -149,7 +156,41 @@ def test_table_reads_the_last_logged_snapshot(spark):
     table.ensure()
     table.replace(spark.range(1).select(F.col("id").alias("n")))
     # Stopped after the log entry, before the catalog step.
-    append_entry(spark, f"{folder}/published", table.stage(spark.range(5).select(F.col("id").alias("n"))))
+    append_entry(spark, f"{folder}/published", 2, {"publication": 2, "folder": table.stage(spark.range(5).select(F.col("id").alias("n")))})
     assert table.read().count() == 1
     table.ensure()
     assert table.read().count() == 5
+
+
+def test_history_and_past_days(spark, root, decisions):
+    accepted = sorted(d for d, v in decisions.items() if v.accepted)
+    snapshot = read_table(spark, root, "txn_snapshot")
+    rows = sorted(transactions.snapshot_history(spark, root).collect())
+    counts = [snapshot.count(), *(decisions[d].records for d in accepted)]
+    want = [(i, d, n, d == accepted[-1]) for i, (d, n) in enumerate(zip([None, *accepted], counts), 1)]
+    assert [tuple(r)[:4] for r in rows] == want
+    assert len({r.folder for r in rows}) == len(rows)
+    assert [spark.read.parquet(r.folder).count() for r in rows[:5]] == counts[:5]
+    before = accepted[0] - dt.timedelta(days=1)
+    assert same(transactions.transactions_as_of(spark, root, before), snapshot.select(*TABLE_NAMES))
+    assert transactions.transactions_as_of(spark, root, accepted[1]).count() == decisions[accepted[1]].records
+
+
+def test_another_process_reads_the_history(spark, tmp_path):
+    table = SnapshotTable(spark, unique_name("past"), str(tmp_path), T.StructType([T.StructField("n", T.LongType())]))
+    table.ensure()
+    for n, day in enumerate(["2025-06-01", "2025-06-03", "2025-06-09"], 1):
+        table.replace(spark.range(n).select(F.col("id").alias("n")), day)
+    program = f"""
+from pyspark.sql import SparkSession
+from pyspark.sql import types as T
+from snapfeed.sinks.tables import SnapshotTable
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+table = SnapshotTable(spark, "past", {str(tmp_path)!r}, T.StructType([T.StructField("n", T.LongType())]))
+print([table.as_of(d).count() for d in ("2025-06-02", "2025-06-03", "2026-01-01")], table.history().count())
+"""
+    environment = {k: v for k, v in os.environ.items() if not k.startswith("PYSPARK_GATEWAY")}
+    done = subprocess.run([sys.executable, "-c", program], capture_output=True, text=True, timeout=300, env=environment, cwd=REPOSITORY)
+    assert done.stdout.strip() == "[1, 2, 3] 3", done.stderr[-2000:]
+    with pytest.raises(LookupError):
+        table.as_of("2025-05-31")
