@@ -36,6 +36,7 @@ def fetch_pending(
     max_attempts: int = MAX_ATTEMPTS,
     api_key: str | None = None,
     address: Callable[[DataFrame], DataFrame] | None = None,
+    pause: float = 0.5,
 ) -> DataFrame:
     """Try every request that still lacks a success, and return all landed attempts.
 
@@ -44,11 +45,12 @@ def fetch_pending(
     those landed there. Each pass makes one attempt per request and lands it, so
     a stopped job goes on where it was, and a finished one fetches nothing.
     ``address`` may set the url of each pass's attempts, such as a signed one.
+    A retry waits ``pause`` seconds, the second one twice as long.
     """
     spark = requests.sparkSession
     for _ in range(max_attempts):
         pending = pending_requests(requests, landed_attempts(spark, folder), max_attempts)
         pending = (address(pending) if address else pending).repartition("request_id")
-        tried = fetch(pending, transport, max_attempts, api_key, tries=1, keep=("feed", "run_date"))
+        tried = fetch(pending, transport, max_attempts, api_key, tries=1, keep=("feed", "run_date"), pause=pause)
         tried.write.mode("append").partitionBy("run_date").parquet(folder)
     return landed_attempts(spark, folder)

@@ -128,7 +128,7 @@ class SnapshotTable:
 
     def counts(self) -> dict:
         """``record_count`` and ``null_keys`` of the last publication, taken while it was written."""
-        return last_entry(self.spark, self._log())[1]
+        return {"record_count": 0, "null_keys": 0, **last_entry(self.spark, self._log())[1]}
 
     def history(self) -> DataFrame:
         """Every publication in the log, whichever session made it."""

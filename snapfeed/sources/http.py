@@ -1,18 +1,23 @@
 """Fetching feed URLs in parallel, landing one row per attempt.
 
-Requests are spread over Spark tasks; each task issues its requests with the
-given timeout and retries a failed attempt (non-2xx status, timeout, broken
-connection) up to ``max_attempts`` in all.  An API key is added to the URL
+Requests are spread over Spark tasks. Each task keeps several requests under
+way at once, with a limit per host, and retries a failed attempt (non-2xx
+status, timeout, broken connection) up to ``max_attempts`` in all, waiting
+twice as long before each retry.  An API key is added to the URL
 only at call time and never appears in a column, log line or error text.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from threading import BoundedSemaphore
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -56,6 +61,18 @@ def _scrub(text: str, key: str | None) -> str:
     return text
 
 
+def _at_once(work: Callable[[tuple], list], items: Iterable[tuple], limit: int) -> Iterator[list]:
+    """The results of ``work`` in order, with up to ``limit`` items under way and few results waiting."""
+    with ThreadPoolExecutor(limit) as pool:
+        waiting: deque = deque()
+        for item in items:
+            waiting.append(pool.submit(work, item))
+            if len(waiting) > 2 * limit:
+                yield waiting.popleft().result()
+        while waiting:
+            yield waiting.popleft().result()
+
+
 def fetch(
     requests: DataFrame,
     transport: Transport | None = None,
@@ -66,39 +83,54 @@ def fetch(
     tasks: int | None = None,
     tries: int | None = None,
     keep: tuple[str, ...] = (),
+    at_once: int = 32,
+    per_host: int = 32,
+    pause: float = 0.5,
 ) -> DataFrame:
     """Fetch ``requests`` (request_id, url, timeout_s) and return one row per attempt.
 
     A column ``attempt`` gives the number of a request's next attempt (else 1);
     none is made beyond ``max_attempts``, nor more than ``tries`` in this call.
-    Columns named in ``keep`` are carried over.
+    Columns named in ``keep`` are carried over. Each task has up to ``at_once``
+    requests under way, ``per_host`` of them to one host. The second attempt
+    waits ``pause`` seconds, each later one twice as long as the one before.
     """
     columns = ["request_id", "attempt", "status", "body", "error", "received_at", *keep]
     call = transport or urllib_transport(allow_file)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows, held = [], 0
-            for request_id, url, timeout, first, *kept in pdf.itertuples(index=False, name=None):
-                timeout = None if pd.isna(timeout) else float(timeout)
-                last = max_attempts if tries is None else min(max_attempts, first + tries - 1)
-                for attempt in range(first, last + 1):
-                    status, body, error = None, None, None
-                    try:
+        free: dict[str, BoundedSemaphore] = {}
+
+        def attempts(request: tuple) -> list[tuple]:
+            request_id, url, timeout, first, *kept = request
+            timeout = None if pd.isna(timeout) else float(timeout)
+            last = max_attempts if tries is None else min(max_attempts, first + tries - 1)
+            rows = []
+            for attempt in range(first, last + 1):
+                if attempt > 1 and pause:
+                    time.sleep(pause * 2 ** (attempt - 2))
+                status, body, error = None, None, None
+                try:
+                    with free.setdefault(urllib.parse.urlsplit(url).netloc, BoundedSemaphore(per_host)):
                         status, body = call(_with_key(url, api_key, key_param), timeout)
-                        if not 200 <= status <= 299:
-                            error = f"HTTP {status}"
-                    except Exception as exc:
-                        error = _scrub(f"{type(exc).__name__}: {exc}", api_key)
-                    received = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                    rows.append((int(request_id), attempt, status, body, error, received, *kept))
-                    held += len(body or "")
-                    if error is None:
-                        break
-                if held > GROUP_CHARS:
-                    yield pd.DataFrame(rows, columns=columns)
-                    rows, held = [], 0
-            yield pd.DataFrame(rows, columns=columns)
+                    if not 200 <= status <= 299:
+                        error = f"HTTP {status}"
+                except Exception as exc:
+                    error = _scrub(f"{type(exc).__name__}: {exc}", api_key)
+                received = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                rows.append((int(request_id), attempt, status, body, error, received, *kept))
+                if error is None:
+                    break
+            return rows
+
+        rows, held = [], 0
+        for made in _at_once(attempts, (r for pdf in batches for r in pdf.itertuples(index=False, name=None)), at_once):
+            rows += made
+            held += sum(len(r[3] or "") for r in made)
+            if held > GROUP_CHARS:
+                yield pd.DataFrame(rows, columns=columns)
+                rows, held = [], 0
+        yield pd.DataFrame(rows, columns=columns)
 
     first = F.col("attempt").cast("int") if "attempt" in requests.columns else F.lit(1)
     src = requests.select("request_id", "url", F.col("timeout_s").cast("double").alias("timeout_s"), first.alias("attempt"), *keep)

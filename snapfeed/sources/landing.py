@@ -17,8 +17,14 @@ PAYLOAD_TABLES = {TRANSACTIONS_FEED: "txn_payloads", ROSTER_FEED: "roster_payloa
 MAX_ATTEMPTS = 3
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored under ``root``."""
+#: Where a job finds its tables: the folder that holds them, or the tables themselves by name.
+Landing = str | dict[str, DataFrame]
+
+
+def read_table(spark: SparkSession, root: Landing, name: str) -> DataFrame:
+    """The landing table ``name``: a Parquet table stored under the folder ``root``, or the one given under that name."""
+    if isinstance(root, dict):
+        return root[name]
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

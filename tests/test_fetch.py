@@ -2,6 +2,7 @@
 
 import datetime as dt
 import socket
+import time
 
 from snapfeed.plans.fetches import fetch_pending
 from snapfeed.session import run_folder
@@ -67,3 +68,17 @@ def test_pending_requests_go_on_from_landed_attempts(spark):
         assert sorted((r.request_id, r.attempt, r.status) for r in rows if r.status) == [(1, 1, 200)]
         assert sorted(r.attempt for r in rows if r.request_id == 2) == [1, 2, 3]
         assert {r.run_date for r in rows} == {day}
+
+
+def slow_transport(url, timeout):
+    time.sleep(0.3)
+    return 200, "[]"
+
+
+def test_requests_of_one_task_run_at_once(spark):
+    requests = spark.range(100).selectExpr("id AS request_id", "'https://feed.invalid/' || id AS url", "30 AS timeout_s").coalesce(1)
+    fetch(requests.limit(1), slow_transport).collect()
+    start = time.monotonic()
+    rows = fetch(requests, slow_transport, at_once=50).collect()
+    assert time.monotonic() - start < 10  # one after another they would take 30 s
+    assert sorted((r.request_id, r.attempt, r.status) for r in rows) == [(i, 1, 200) for i in range(100)]
