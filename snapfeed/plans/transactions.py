@@ -167,9 +167,9 @@ def load_history(spark: SparkSession, root: str, table: SnapshotTable) -> list[L
     """Run the daily load for every run date, oldest first.
 
     All batches are parsed and checked in one distributed pass, and the rows of
-    every accepted batch are written in one job, one folder per run date.
-    Publishing a day is then a single catalog step, taken in date order, so the
-    table moves through each accepted batch and ends on the last one.
+    every accepted batch are written in one job, one folder per run date. All
+    days then enter the table's history in date order, and the table ends on the
+    last accepted batch.
     """
     folder = run_folder(spark, "transaction-history")
     staged = stage_checked_records(spark, root, f"{folder}/records")
@@ -184,17 +184,19 @@ def load_history(spark: SparkSession, root: str, table: SnapshotTable) -> list[L
             .parquet(f"{folder}/tables")
         )
     current = table.counts()["record_count"]
-    outcomes = []
+    outcomes, published = [], []
     for v in decisions:
         if v["accepted"]:
             written = f"{folder}/tables/run_date={v['run_date'].isoformat()}"
-            table.publish(written, v["run_date"], {"record_count": int(v["records"]), "null_keys": int(v["null_keys"])})
+            published.append((written, v["run_date"], {"record_count": int(v["records"]), "null_keys": int(v["null_keys"])}))
             current = int(v["records"])
         else:
             log.warning("batch of %s rejected: %s", v["run_date"], "; ".join(_reasons(v)))
         outcomes.append(
             LoadOutcome(v["run_date"], bool(v["accepted"]), current, int(v["violation_count"]), int(v["failed_requests"]), _reasons(v))
         )
+    if published:
+        table.publish_all(published)
     # Published days live in <folder>/tables; the checked records were scratch.
     discard(spark, f"{folder}/records")
     return outcomes

@@ -83,19 +83,19 @@ def last_entry(spark: SparkSession, folder: str) -> tuple[int, dict]:
         return 0, {}
     stream = fs.open(_on_cluster(spark, f"{folder}/{newest}")[1])
     try:
-        return int(newest), json.loads(stream.readAllBytes())
+        return int(newest), json.loads(bytes(stream.readAllBytes()).splitlines()[-1])
     finally:
         stream.close()
 
 
-def append_entry(spark: SparkSession, folder: str, number: int, entry: dict) -> None:
-    """Add entry ``number`` to the log in ``folder``: a small JSON file that appears once it is complete.
+def append_entry(spark: SparkSession, folder: str, number: int, *entries: dict) -> None:
+    """Add entries, the last one with this ``number``, to the log in ``folder``: a small file that appears once it is complete.
 
-    ``spark.read.json(folder)`` reads the whole log.
+    It holds a line of JSON per entry; ``spark.read.json(folder)`` reads the whole log.
     """
     fs, draft = _on_cluster(spark, f"{folder}/_{uuid.uuid4().hex}")
     stream = fs.create(draft)
-    stream.write(json.dumps(entry, default=str).encode())
+    stream.write("\n".join(json.dumps(entry, default=str) for entry in entries).encode())
     stream.close()
     target = _on_cluster(spark, f"{folder}/{number:012d}")[1]
     if fs.exists(target) or not fs.rename(draft, target):

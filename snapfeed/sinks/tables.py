@@ -61,7 +61,7 @@ class SnapshotTable:
                 f"USING parquet LOCATION '{location}'"
             )
             if initial_location and not published:
-                self._enter(initial_location)
+                self._enter([(initial_location, None, None)])
         elif published:
             self._read_from(published)
         return self.exists()
@@ -101,20 +101,27 @@ class SnapshotTable:
         """Rows, and those without a key, which is the table's first column."""
         return [F.count(F.lit(1)).alias("record_count"), F.count_if(F.col(self.schema.names[0]).isNull()).alias("null_keys")]
 
-    def _enter(self, folder: str, run_date=None, counts: dict | None = None) -> None:
-        counts = counts or self._counts.pop(folder, None) or self._rows(folder).agg(*self._counted()).first().asDict()
-        entry = {"publication": self._last + 1, "run_date": run_date, **counts, "folder": folder}
-        append_entry(self.spark, self._log(), self._last + 1, entry)
-        self._last += 1
+    def _enter(self, publications: list[tuple]) -> None:
+        entries = []
+        for number, (folder, run_date, counts) in enumerate(publications, self._last + 1):
+            counts = counts or self._counts.pop(folder, None) or self._rows(folder).agg(*self._counted()).first().asDict()
+            entries.append({"publication": number, "run_date": run_date, **counts, "folder": folder})
+        append_entry(self.spark, self._log(), self._last + len(entries), *entries)
+        self._last += len(entries)
 
-    def publish(self, folder: str, run_date=None, counts: dict | None = None) -> None:
-        """Make a fully written folder the table's contents, here and in later sessions, as of ``run_date``.
+    def publish(self, folder: str, run_date=None) -> None:
+        """Make a fully written folder the table's contents, here and in later sessions, as of ``run_date``."""
+        self.publish_all([(folder, run_date, None)])
 
-        ``counts`` holds ``record_count`` and ``null_keys`` where the caller knows them.
+    def publish_all(self, publications: list[tuple]) -> None:
+        """Publish several folders one after another, in one step: the table ends with the last one.
+
+        Each comes as (folder, run date, counts); ``counts`` holds
+        ``record_count`` and ``null_keys``, or is None where they aren't known.
         """
-        self._enter(folder, run_date, counts)
-        self._read_from(folder)
-        log.info("table %s now reads %s", self.name, folder)
+        self._enter(publications)
+        self._read_from(publications[-1][0])
+        log.info("table %s now reads %s", self.name, publications[-1][0])
 
     def _read_from(self, folder: str) -> None:
         # The command also drops cached listings of the table, so readers see the new folder.

@@ -8,9 +8,11 @@ can never pass as a smaller batch.
 
 Fields are matched by exact name; unknown fields are ignored; a value of the
 wrong JSON type becomes NULL while the rest of the record survives, except that
-a number in a text field is kept as text.  This is ``from_json``'s permissive
-mode, which also turns booleans, objects and arrays into text; pages that may
-hold one are read again as Variant values.  ``from_json`` alone reads only the
+a number in a text field is kept as the text that stands in the page.  This is
+``from_json``'s permissive mode, with two exceptions.  It writes some numbers
+anew (``1.50`` as ``1.5``), so pages that may hold one are read again with the
+numbers of text fields in quotes.  It also turns booleans, objects and arrays
+into text; pages that may hold one are read again as Variant values.  ``from_json`` alone reads only the
 first of several top-level values, so acceptance also requires that the body,
 wrapped in brackets, is a JSON array of exactly one element, and of two with
 another element after it.
@@ -45,6 +47,18 @@ def _may_be_no_text(record: Column, texts: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.coalesce(x, F.lit(False)) for x in looks])
 
 
+def _may_be_rewritten(record: Column, texts: list[str]) -> Column:
+    """True when a text field of the record may be a number that the parser wrote anew: a fraction, a power or zero."""
+    looks = [record[n].rlike(r"^-?(\d[\d.]*[.E]|Infinity|0$)") for n in texts]
+    return reduce(lambda a, b: a | b, [F.coalesce(x, F.lit(False)) for x in looks])
+
+
+def _numbers_in_quotes(body: Column, texts: list[str]) -> Column:
+    """``body`` with quotes around the numbers of text fields, as they stand there; anything that is no JSON number stays as it is."""
+    number = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+    return F.regexp_replace(body, rf'("(?:{"|".join(texts)})"\s*:\s*)({number})(?=\s*[,}}])', '$1"$2"')
+
+
 def _texts_only(records: Column, body: Column, schema: T.StructType, texts: list[str]) -> Column:
     """``records`` with NULL where a text field of the body held a boolean, an object or an array."""
     typed = F.from_json(body, "array<struct<" + ", ".join(f"{n}: variant" for n in texts) + ">>")
@@ -65,13 +79,14 @@ def with_page_records(pages: DataFrame, schema: T.StructType = RAW_SCHEMA) -> Da
     so the optimizer keeps a single parse per page instead of inlining the
     parser into every expression that looks at the result.
     """
-    parsed = pages.withColumns(
-        {"_parsed": F.from_json(F.col("body"), T.ArrayType(schema), {"allowNonNumericNumbers": "false"}), "_single": is_single_json_value("body")}
-    )
+    parse = lambda body: F.from_json(body, T.ArrayType(schema), {"allowNonNumericNumbers": "false"})
+    parsed = pages.withColumns({"_parsed": parse(F.col("body")), "_single": is_single_json_value("body")})
     p = F.col("_parsed")
     accepted = F.col("_single") & p.isNotNull() & ~F.exists(p, lambda r: r.isNull())
     texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
     if texts:
+        rewritten = F.exists(p, lambda r: _may_be_rewritten(r, texts))
+        parsed = parsed.withColumn("_parsed", F.when(rewritten, parse(_numbers_in_quotes(F.col("body"), texts))).otherwise(p))
         doubtful = F.exists(p, lambda r: _may_be_no_text(r, texts))
         p = F.when(doubtful, _texts_only(p, F.col("body"), schema, texts)).otherwise(p)
     return parsed.withColumn("records", F.when(accepted, p)).drop("_parsed", "_single")

@@ -98,3 +98,14 @@ def test_text_fields_keep_strings_and_numbers_only(spark):
     first, second = parse_records(pages(spark, [body]), []).orderBy("record_index").collect()
     assert (first.transaction_id, first.product_id, first.product_category, first.payment_method, first.quantity) == ("true", None, None, None, 2)
     assert (second.transaction_id, second.product_id, second.product_category) == ("7", "[x]", None)
+
+
+def test_numbers_in_text_fields_stay_as_written(spark):
+    # Made-up records; the strings look like fields with numbers, and the broken numbers must not be repaired.
+    numbers = ["1.50", "1E3", "-0", "0", "12", "-1.0e+2", "1e999", "123456789012345678901234567890", "0.10000000000000000000001"]
+    records = ",".join(f'{{"transaction_id" : {n} ,"price_per_unit":1.50,"product_id":"\\"transaction_id\\":1.50,","quantity":{i}}}' for i, n in enumerate(numbers))
+    rows = parse_records(pages(spark, [f"[{records}]"]), []).orderBy("record_index").collect()
+    assert [r.transaction_id for r in rows] == numbers
+    assert {(r.price_per_unit, r.product_id) for r in rows} == {(1.5, '"transaction_id":1.50,')}
+    broken = ['{"transaction_id": 1.5, "product_id": 01.5}', '{"transaction_id": 1.5, "product_id": 1.}', '{"transaction_id": 1.50']
+    assert corrupt_pages(pages(spark, broken), ["request_id"]).count() == 3
