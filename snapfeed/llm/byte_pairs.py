@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 
 import tiktoken
 
@@ -21,12 +22,14 @@ def token_bytes(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in file["model"]["vocab"].items() if token not in added}
 
 
+@lru_cache(maxsize=1)
 def byte_encoder(tokenizer_json: str) -> tiktoken.Encoding:
     """An encoder with the ids that the ``tokenizers`` library gives for this file, at several times its speed.
 
     ``encode_ordinary`` takes the strings of special tokens as plain text;
     ``encode(text, allowed_special="all")`` gives them their own ids. Ids must
-    follow the order of the merges, as they do in byte-level vocabularies.
+    follow the order of the merges, as they do in byte-level vocabularies. A
+    Python worker keeps the last encoder for its next tasks.
     """
     added = {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=token_bytes(tokenizer_json), special_tokens=added)

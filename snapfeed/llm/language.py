@@ -45,7 +45,7 @@ def fit(docs: DataFrame, per_language: int = 1_000) -> tuple[list[str], np.ndarr
 
     About ``per_language`` documents of each language are read, drawn by the
     hash of their text. The last column is a model of unknown text, in which all
-    buckets are alike.
+    buckets are alike. Without any known language it is the only one.
     """
     known = docs.filter("lang is not null and text is not null").select("lang", "text")
     sizes = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -63,7 +63,7 @@ def fit(docs: DataFrame, per_language: int = 1_000) -> tuple[list[str], np.ndarr
 
     seen = drawn.mapInArrow(count, "row bigint, bucket bigint, n bigint").groupBy("row", "bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = np.full((len(languages), BUCKETS), 0.05)
-    counts[seen.row.to_numpy(), seen.bucket.to_numpy()] += seen.n.to_numpy()
+    counts[seen.row.to_numpy(int), seen.bucket.to_numpy(int)] += seen.n.to_numpy(int)
     likelihood = np.log(counts / counts.sum(1, keepdims=True))
     return languages, np.vstack([likelihood, np.full(BUCKETS, UNKNOWN)]).T.astype(np.float32)
 
@@ -71,7 +71,7 @@ def fit(docs: DataFrame, per_language: int = 1_000) -> tuple[list[str], np.ndarr
 def _posterior(text: Column, others: list[Column], size: int) -> Column:
     """Probabilities from log evidence: one array from the text and others by language."""
     total = [text[i] + reduce(lambda a, b: a + b, [o[i] for o in others]) for i in range(size)]
-    most = F.greatest(*total)
+    most = F.array_max(F.array(*total))
     shares = [F.exp(t - most) for t in total]
     return F.array(*[s / reduce(lambda a, b: a + b, shares) for s in shares])
 

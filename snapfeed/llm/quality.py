@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from snapfeed.llm.arrow import add_from_text
 from snapfeed.llm.labelled import fit_logistic, fold, labelled_sample, probability
+from snapfeed.session import materialize, run_folder
 
 PIECE = 2_000
 LEVEL = 3
@@ -39,26 +40,40 @@ def size_difference(dictionaries: tuple[bytes, bytes]):
     return measure
 
 
-def _some_pieces(batches):
-    """Up to 8 pieces of each text, evenly spread."""
+def _all_pieces(batches):
     for batch in batches:
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
             own = pieces(text)
-            own = own[:: -(-len(own) // 8) or 1]
-            yield pa.RecordBatch.from_arrays([pa.array(own, pa.binary()), pa.array([label] * len(own), pa.int32())], names=["piece", "label"])
+            columns = [pa.array(own, pa.binary()), pa.array(range(len(own)), pa.int32()), pa.array([label] * len(own), pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, names=["piece", "place", "label"])
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2_000, dictionary_bytes: int = 110_000) -> tuple[tuple[bytes, bytes], np.ndarray]:
+def _dictionary(own: list[bytes], size: int) -> bytes:
+    """A dictionary trained on pieces, or their plain text where they are too few to train one."""
+    try:
+        return zstandard.train_dictionary(size, own, level=LEVEL).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(own)[:size] or b" " * 8
+
+
+def fit(
+    docs: DataFrame, labels: DataFrame, per_class: int = 2_000, pieces_per_class: int = 10_000, dictionary_bytes: int = 110_000
+) -> tuple[tuple[bytes, bytes], np.ndarray]:
     """The two dictionaries and the weights that calibrate the difference.
 
-    About ``per_class`` labelled documents of each class are read, at most 8
-    pieces of each go to the dictionaries. The last fold calibrates; the
-    held-out fold is never read.
+    About ``per_class`` labelled documents of each class are read whole, and
+    about ``pieces_per_class`` of their pieces, drawn by hash from all places,
+    train the dictionaries. The last fold calibrates; the held-out fold is never
+    read. Without labelled texts, all scores are alike.
     """
     sample = labelled_sample(docs, labels, "quality", per_class)
-    rows = sample.filter("fold < 4").select("text", "label").mapInArrow(_some_pieces, "piece binary, label int").toPandas()
-    rows = rows.sort_values(["label", "piece"])  # the same dictionaries whatever order the tasks end in
-    dictionaries = tuple(zstandard.train_dictionary(dictionary_bytes, [bytes(p) for p in rows.piece[rows.label == k]], level=LEVEL).as_bytes() for k in (0, 1))
+    cut = sample.filter("fold < 4").select("text", "label").mapInArrow(_all_pieces, "piece binary, place int, label int")
+    cut = materialize(cut, run_folder(docs.sparkSession, "labelled_pieces"))
+    sizes = {r.label: r.n for r in cut.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    drawn = [F.when(F.col("label") == k, pieces_per_class / n) for k, n in sizes.items()]
+    rows = cut.filter(F.pmod(F.xxhash64("piece", "place"), F.lit(1_000_003)) < F.coalesce(*drawn, F.lit(0.0)) * 1_000_003).toPandas()
+    rows = rows.sort_values(["label", "piece", "place"])  # the same dictionaries whatever order the tasks end in
+    dictionaries = tuple(_dictionary([bytes(p) for p in rows.piece[rows.label == k]], dictionary_bytes) for k in (0, 1))
 
     def start():
         measure = size_difference(dictionaries)

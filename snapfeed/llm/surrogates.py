@@ -29,7 +29,8 @@ _TITLES = {"m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "г-н"), "f": ("Mrs"
 _GENDER = {t: g for g, titles in _TITLES.items() for t in titles}
 #: Entity types in order of precedence.
 PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    # The parts of an address have these lengths at most; without them, a long run of letters would be scanned from each of its letters.
+    "email": r"[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63})+",
     "secret": r"(?:(?<=token = \")|(?<=password=)|(?<=password = \")|(?<=secret=)|(?<=api_key=))[\w+/=-]{8,}|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\bghp_\w{36}\b|\bsk-[\w-]{20,}|\b(?=[a-fA-F]*\d)(?=\d*[a-fA-F])[0-9a-fA-F]{16,}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"\b\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}\b",
@@ -92,6 +93,8 @@ def _permute(value: int, size: int, key: bytes, tweak: str) -> int:
 
 def _same_format(value: str, key: bytes, kind: str) -> str:
     """Permute the letters and digits of a value among all values of its format; other characters stay."""
+    if kind == "secret" and len(value) > 256:  # one number for all characters would take time with the square of the length
+        return "".join(_same_format(value[i : i + 256], key, kind) for i in range(0, len(value), 256))
     if kind == "ip":
         numbers = [int(n) for n in value.split(".")]
         if max(numbers) < 256:

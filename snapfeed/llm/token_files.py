@@ -1,80 +1,28 @@
 """Token-id files: documents in id order, their ids packed with Simple-8b.
 
 The files are Parquet, so that Spark's commit protocol, retries and remote
-stores work as for any table. Each row is a segment: some whole documents (or
-a part of a very long one), their ids as 64-bit words, and the first word of
-each block of ids.
+stores work as for any table. Each row is a segment: some whole documents,
+their ids as 64-bit words, and the first word of each block of ids.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from snapfeed.llm.arrow import text_slices
-from snapfeed.llm.chunk_table import ChunkTable
+from snapfeed.llm.byte_pairs import byte_encoder
 from snapfeed.llm.simple8b import pack, unpack
 from snapfeed.session import run_folder
 
-#: How a byte-level vocabulary cuts text before merging bytes.
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-_DOUBLE_SPACE = re.compile(r"\s\s")
-_PLAIN = re.compile(r"[\n -~¡-ɏ]*")
 SEGMENT = "part int, segment int, doc_ids array<bigint>, n_tokens array<int>, words binary, block_starts array<int>, exceptions binary"
 
 
-def word_chunks(text: str) -> list[str]:
-    """Cut a text before each single space between two words; no token crosses such a space."""
-    first, *rest = text.split(" ") if not _DOUBLE_SPACE.search(text) else _BETWEEN_WORDS.split(text)
-    return [first, *[" " + w for w in rest]]
-
-
-def chunk_encoder(tokenizer_json: str):
-    """A function that encodes chunks as the tokenizers library does, without special tokens.
-
-    Plain Latin chunks go straight to the vocabulary's merge model, each
-    distinct pre-token once; any other chunk takes the library's whole path.
-    """
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    model, added = tokenizer.model, [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    # The vocabulary writes each byte as a printable character: itself, or one from 256 on.
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = iter(range(256, 512))
-    letters = {b: b if b in shown else next(hidden) for b in range(256)}
-
-    ids: dict[str, tuple[int, ...]] = {}
-
-    def encode(chunks: list[str]) -> list[list[int]]:
-        if len(ids) >= 1_000_000:
-            ids.clear()
-        plain = [_PLAIN.fullmatch(c) is not None and not any(a in c for a in added) for c in chunks]
-        cut = [SPLIT.findall(c) if p else () for c, p in zip(chunks, plain)]
-        for t in {t for own in cut for t in own}.difference(ids):
-            ids[t] = tuple([x.id for x in model.tokenize(t.encode().decode("latin-1").translate(letters))])
-        return [
-            [i for t in own for i in ids[t]] if p else tokenizer.encode(c, add_special_tokens=False).ids
-            for c, own, p in zip(chunks, cut, plain)
-        ]
-
-    return encode
-
-
-@lru_cache(maxsize=1)
-def _chunk_table(tokenizer_json: str) -> ChunkTable:
-    """One table for all tasks that a Python worker runs."""
-    return ChunkTable(chunk_encoder(tokenizer_json), limit=1_000_000)
-
-
 def write_token_files(df: DataFrame, folder: str, tokenizer_file: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> None:
     """Encode the whole texts of ``df`` and write them to ``folder`` in ascending document id.
 
@@ -85,13 +33,12 @@ def write_token_files(df: DataFrame, folder: str, tokenizer_file: str, end_id: i
         tokenizer_json = f.read()
 
     def run(batches):
-        table = _chunk_table(tokenizer_json)
+        encoder = byte_encoder(tokenizer_json)
         part, segment = TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in text_slices(batch, "text"):
-                ids, starts = table.join([word_chunks(t) if t else [] for t in rows.column("text").to_pylist()])
-                ids = np.insert(ids, starts[1:], end_id)
-                sizes = np.diff(starts) + 1
+                each = [np.array([*encoder.encode(t or "", allowed_special="all"), end_id], np.int64) for t in rows.column("text").to_pylist()]
+                ids, sizes = np.concatenate(each), np.array([len(own) for own in each])
                 words, blocks, exceptions = pack(ids)
                 yield pa.RecordBatch.from_pydict(
                     {

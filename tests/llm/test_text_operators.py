@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -89,7 +90,7 @@ def test_bk_tree_and_links_connect_what_brute_force_connects(spark):
     want = groups((a, b) for a in signed for b in signed if ((a ^ b) & (2**64 - 1)).bit_count() <= 4)
     tree = BKTree(4)
     wrap = lambda v: v - (1 << 64) if v >> 63 else v
-    assert groups([(v, wrap(w)) for v in signed for w in tree.add(v & (2**64 - 1))]) != [] and len(want) < len(signed)
+    assert groups([(v, wrap(w)) for v in signed for w in tree.add(v & (2**64 - 1))]) == want
     df = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
     for size in (20_000, 3):  # one tree for each shard, or several
         assert groups(map(tuple, simhash.links(df, 4, size).collect())) == want
@@ -249,3 +250,33 @@ def test_languages(spark, sf001, odd):
     assert got.filter((F.col("language") != F.col("lang")) | ~F.col("accepted")).count() <= 10
     rows = language.identify(odd.withColumns({c: F.lit(None).cast("string") for c in ("declared", "host", "suffix")}), languages, likelihood, ["doc_id", "text"]).collect()
     assert len(rows) == len(ODD) * 2 and all(r.language == "und" for r in rows if not (r.text or "").strip())
+
+
+def test_a_long_run_of_letters_takes_no_longer_than_its_length():
+    # Made-up texts: a million letters beside an address, and as a password.
+    for text in ("a" * 1_000_000 + " 1 ab@example.com", "password=" + "a1" * 500_000):
+        start = time.monotonic()
+        found = surrogates.mentions(text, {})
+        assert len(found) == 1
+        a, b, kind, value, gender = found[0]
+        made = surrogates.surrogate(kind, value, gender, b"key", 3, 0)
+        assert len(made) == b - a and made != value and time.monotonic() - start < 20
+
+
+def test_empty_tables_have_empty_results(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(20)], "doc_id long, quality int, toxic int")
+    assert quality.score(docs, *quality.fit(docs, labels)).count() == 0
+    rows = language.documents_evidence(docs)
+    assert language.identify(rows, *language.fit(docs), ["doc_id"]).count() == 0
+    assert surrogates.pseudonymize(docs, b"key").count() == 0
+
+
+def test_few_labelled_texts_still_give_scores(spark):
+    # Made-up texts of two kinds, too few to train a dictionary.
+    texts = [(i, ("good plain words " if i % 2 else "bad !!! $$$ click ") * 5) for i in range(30)] + [(30, None), (31, ""), (31, "")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, quality int")
+    scores = quality.score(docs, *quality.fit(docs, labels)).collect()
+    assert len(scores) == 33 and all(0 <= r.score <= 1 for r in scores)
+    assert min(r.score for r in scores if r.text and "good" in r.text) > max(r.score for r in scores if r.text and "bad" in r.text)
