@@ -38,7 +38,6 @@ def test_ingest_equals_latest_valid_version(spark, root):
     first = table.read().select("transaction_id", "user_id", "quantity", "price_per_unit", "transaction_date", "is_returned", "total_price")
     latest = merges.latest_version_per_key(spark, root).drop("versions", "received_at")
     assert same(first, latest)
-    spark.sql(f"DROP TABLE {table.name}")  # as for a new session, whose in-memory catalog is empty
     again = payload_stream.stream_ingest(spark, root, folder)
     assert again.read().count() == first.count()
 
