@@ -143,9 +143,45 @@ def test_repeated_benchmark_items_are_found_with_a_changed_word(spark):
 def test_repeated_passages(spark):
     passage = words(1, 70)
     texts = [" ".join(words(i, 40) + (passage if i in (20, 21) else []) + words(i + 100, 40)) for i in range(18, 26)] + [None, "", "a " * 400]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r.removed for r in passages.repeated_passages(docs).collect()}
-    assert got == {2: False, 3: True}
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], "doc_id long, text string, doc string, words string")
+    got = {tuple(r)[:3] + (r.removed,) for r in passages.repeated_passages(docs).collect()}
+    assert got == {(2, 40, 70, False), (3, 40, 70, True)}
+    assert passages.repeated_passages(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(("size", "changed"), [(50, 0), (60, 1), (100, 2)])
+def test_near_copies_of_passages_are_found(spark, size, changed):
+    texts, r = [], random.Random(size)
+    for i in range(200):
+        passage = words(f"p{i}", size)
+        copy = list(passage)
+        for at in r.sample(range(size), changed):
+            copy[at] = "changed"
+        texts += [" ".join(words(f"{i}{side}a", r.randrange(80)) + own + words(f"{i}{side}b", r.randrange(80))) for side, own in enumerate((passage, copy))]
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    pairs = {c: {r.doc_id for r in found if r.component_id == c} for c in {r.component_id for r in found}}
+    assert all(len({d // 2 for d in ids}) == 1 and len(ids) == 2 for ids in pairs.values())
+    assert len({r.doc_id for r in found}) >= 0.95 * len(texts)
+    # Nearly all passages are reported whole, apart from a few words beyond a change close to an end.
+    assert sum(r.n_words >= size - 8 for r in found) >= 0.9 * len(found)
+
+
+def test_passages_of_documents_with_equal_or_no_ids(spark):
+    texts = [" ".join(words(i, 30) + words("shared", 60)) for i in range(6)]
+    rows = list(zip([None, None, 7, 7, 8, 9, 9], [*texts, texts[5]]))
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.first_word, r.n_words) for r in got if r.doc_id != 9) == [(0, 30, 60), (0, 30, 60), (7, 30, 60), (7, 30, 60), (8, 30, 60)]
+    # The last row repeats the one before it, first half included.
+    assert [r.removed for r in got if r.doc_id != 9].count(False) == 1 and {r.removed for r in got if r.doc_id == 9 and r.first_word == 0} == {False, True}
+
+
+def test_alike_ranges_stop_where_texts_part():
+    one = np.arange(200, dtype=np.uint32)
+    two = one.copy()
+    two[[3, 90]] = 999
+    two[150:] = 0
+    assert passages.alike_ranges(one, two, 0.8, 20) == [(4, 150)]
+    assert passages.alike_ranges(one, two + np.uint32(1), 0.8, 20) == []
 
 
 @pytest.mark.parametrize("cell_size", [4_000, 20])
