@@ -167,6 +167,29 @@ def late_transactions(spark: SparkSession, root: str, days: int = 7) -> DataFram
     )
 
 
+def source_total_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per run date, how the totals sent by the source differ from the recomputed ones that replace them.
+
+    Covers the records that pass all checks of their own. Pages without a
+    request are counted under a NULL run date.
+    """
+    reqs = read_table(spark, root, "feed_requests").groupBy("request_id").agg(F.max("run_date").alias("run_date"))
+    recs = parse_transaction_records(spark, root).withColumn("sent", F.round("total_price", 2).try_cast("decimal(20,2)"))
+    valid = check_records(recs, ["request_id", "sent"]).filter(F.size("violations") == 0)
+    differs = F.col("sent") != F.col("total_price")
+    return (
+        valid.join(reqs, "request_id", "left")
+        .groupBy("run_date")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(F.col("sent").isNull()).alias("missing"),
+            F.count_if(~differs).alias("equal"),
+            F.count_if(differs).alias("different"),
+            F.coalesce(F.sum(F.when(differs, F.col("sent") - F.col("total_price"))), F.lit(0)).cast("decimal(20,2)").alias("difference"),
+        )
+    )
+
+
 def quality_report_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Per run date, the record count and NULL-key count its batch would report."""
     dates = transaction_requests(spark, root).select("run_date").distinct()
