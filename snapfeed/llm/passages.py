@@ -1,20 +1,20 @@
-"""Passages that repeat across documents, by MinHash bands over pieces of paragraphs.
+"""Passages that repeat across documents, by the MinHash of every run of words.
 
-Texts are cut where the words themselves say so (after the word with the
-smallest hash around), so a passage is cut alike wherever it stands, in or
-across lines. Pieces of two documents that share a band mark a place where a
-passage may be common. The words around it are then compared one by one, which
-gives the passage its true ends, and the exact Jaccard similarity of the whole
-passage decides. Alike passages form components, of which the first occurrence
-stays.
+Two passages that are alike have a run of equal words in common. The smallest
+hash among the shingles of a run is the same wherever the run stands, so equal
+values, the anchors, mark the places where runs may repeat. Each document that
+holds a run is compared with the first one that does: the words around it are
+laid on each other, which gives the passage its true ends, and the exact Jaccard
+similarity of the whole passage decides. Alike passages form components, of
+which the first occurrence stays.
 
 Texts are read once: their words are kept as hashes in small blocks, and only
-the blocks around a common piece are looked up again.
+the blocks around common runs are looked up again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,65 +24,46 @@ from pyspark.sql import functions as F
 from snapfeed.llm.arrow import text_slices, whole_groups
 from snapfeed.llm.components import connected_components
 from snapfeed.llm.words import WordHashes, shingles
-from snapfeed.session import materialize, run_folder
+from snapfeed.session import discard, materialize, run_folder
 
 SHINGLE = 5
-#: A cut follows a word whose hash is the smallest of this many words on each side. With 8 and two bands, a passage
-#: of 60 words with one changed word shares a band with probability 0.99.
-REACH = 8
-#: Bands of two MinHash values each, given by their multipliers. Equal pieces always share both.
-BANDS = ((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F), (0xD6E8FEB86659FD93, 0xA0761D6478BD642F))
+#: Words of a shingle whose hash stands for a run. Longer ones are rarer by chance, but more of them must be kept.
+ANCHOR = 8
 #: Words in a block of hashes.
 BLOCK = 64
-#: How far a passage is followed beyond the outermost pieces it has in common.
+#: How far a passage is followed beyond the outermost runs it has in common.
 MARGIN = 48
 
 
-def cut(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Where the pieces of texts start, given all word hashes and where each text starts (and the last ends)."""
-    n = len(words)
-    around = np.full(n + 2 * REACH, np.uint64(2**64 - 1))
-    around[REACH : REACH + n] = words
-    before, after = (np.min(np.lib.stride_tricks.sliding_window_view(around, REACH)[a : a + n], axis=1, initial=2**64 - 1) for a in (0, REACH + 1)) if n else (words, words)
-    least = (words < before) & (words <= after)
-    return np.unique(np.concatenate([np.flatnonzero(least) + 1, _steady_edges(words), starts]))
+def common_run(least: float, least_words: int) -> int:
+    """How many equal words in a row any two passages have in common that are this alike and this long.
 
+    A differing word breaks ``SHINGLE`` shingles, so a passage with one has at
+    least ``whole`` shingles, and the longer of its two parts half of the rest.
+    More differing words need a passage that is longer still.
+    """
+    whole = SHINGLE * (1 + least) / (1 - least) if least < 1 else float("inf")
+    return max(ANCHOR, int(min(least_words, (whole + SHINGLE - 2) / 2)))
 
-def _steady_edges(words: np.ndarray) -> np.ndarray:
-    """Where stretches start and end that repeat the same few words over and over; they hold no smallest word to cut after."""
-    again, size = np.zeros(len(words) + 2, np.int64), 2 * REACH
-    for back in range(1, min(REACH + 1, len(words))):
-        again[1 + back : -1] |= words[back:] == words[:-back]
-    seen = np.cumsum(again)
-    steady = np.flatnonzero(np.diff(np.concatenate([[False], seen[size:] - seen[:-size] == size, [False]])))
-    return steady + np.tile([0, size - 1], len(steady) // 2)
 
+def _over_neighbours(pick: Callable, values: np.ndarray, size: int) -> np.ndarray:
+    """``pick`` (the smaller or larger of two) over every ``size`` neighbouring values."""
+    reach = 1
+    while reach < size:
+        step = min(reach, size - reach)
+        values, reach = pick(values[:-step], values[step:]), reach + step
+    return values
 
-def bands(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(band, at, first, end) of each piece of at least ``SHINGLE`` words and each band, in order of place.
 
-    ``at`` is where the shingle behind the band's first value starts, so that
-    two pieces of one band can be laid on each other word by word.
-    """
-    edges = cut(words, starts)
-    edges = edges[edges <= len(words)]
-    keep = np.diff(edges) >= SHINGLE
-    first, end = edges[:-1][keep], edges[1:][keep]
-    if not len(first):
-        return (np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3)
-    count = end - first - SHINGLE + 1  # shingles of each piece
-    bounds = np.stack([first, first + count], axis=1).ravel()  # every second bound closes a piece
-    padded = np.append(shingles(words, SHINGLE), np.uint64(0))
-    piece = np.repeat(np.arange(len(first)), count)
-    inside = np.arange(len(piece)) + (first - np.cumsum(count) + count)[piece]
-    values, places = [], []
-    for i, pair in enumerate(BANDS):
-        mixed = [m ^ (m >> np.uint64(32)) for m in (padded * np.uint64(p) for p in pair)]
-        one, two = (np.minimum.reduceat(m, bounds)[::2] for m in mixed)
-        hits = inside[mixed[0][inside] == one[piece]]
-        places.append(hits[np.searchsorted(hits, first)])
-        values.append((one ^ (two >> np.uint64(7))) * np.uint64(BANDS[0][0]) + np.uint64(i))
-    return np.concatenate(values), np.concatenate(places), np.tile(first, len(BANDS)), np.tile(end, len(BANDS))
+def anchors(words: np.ndarray, starts: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, place) of the shingles that have the smallest hash in some run of ``run`` words, given where each text starts (and the last ends)."""
+    if len(words) < run:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    hashes, span = shingles(words, ANCHOR), run - ANCHOR + 1
+    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    smallest = np.where(text[: len(text) - run + 1] == text[run - 1 :], _over_neighbours(np.minimum, hashes, span), np.uint64(0))
+    places = np.flatnonzero(hashes == _over_neighbours(np.maximum, np.pad(smallest, span - 1), span))
+    return hashes[places], places
 
 
 def alike_ranges(one: np.ndarray, two: np.ndarray, least: float, least_words: int) -> list[tuple[int, int]]:
@@ -109,32 +90,82 @@ def alike_ranges(one: np.ndarray, two: np.ndarray, least: float, least_words: in
     return [(a, b) for a, b, _ in found if b - a >= least_words]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word hashes of texts in blocks, each with the bands of the pieces whose common shingle starts there."""
+def _contexts(words: np.ndarray, starts: np.ndarray, at: np.ndarray, text: np.ndarray, run: int) -> np.ndarray:
+    """The hash of all words that can stand in one run with the anchor at each place."""
+    mixed = np.zeros(len(at), np.uint64)
+    for i in range(ANCHOR - run, run):
+        inside = (at + i >= starts[text]) & (at + i < starts[text + 1])
+        mixed = (mixed ^ np.where(inside, words[np.where(inside, at + i, 0)], np.uint64(0))) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
+    """Word hashes of texts in blocks, each with the anchors in it."""
     hashes = WordHashes()
     for batch in batches:
         for rows in text_slices(batch, "text"):
             words, starts = hashes.of([t or "" for t in rows.column("text").to_pylist()])
-            band, at, first, end = bands(words, starts)
+            words >>= np.uint64(32)  # half of each hash is kept, so anchors must not depend on the rest
+            key, at = anchors(words, starts, run)
             text = np.searchsorted(starts, at, side="right") - 1
-            # A band that a text holds several times counts where it stands first.
-            order = np.lexsort((at, band, text))
-            again = (np.diff(text[order]) == 0) & (np.diff(band[order]) == 0)
-            order = np.delete(order, np.flatnonzero(again) + 1)
-            order = order[np.argsort(at[order], kind="stable")]
-            band, at, first, end, text = (x[order] for x in (band, at, first, end, text))
             sizes = np.diff(starts)
             count = -(-sizes // BLOCK)
             owner = np.repeat(np.arange(len(sizes)), count)
             number = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
             begin = starts[owner] + number * BLOCK
-            short = (words >> np.uint64(32)).astype(np.uint32)
+            short = words.astype(np.uint32)
             raw = pa.BinaryArray.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer((np.append(begin, len(words)) * 4).astype(np.int32)), pa.py_buffer(short)])
-            places = [pa.array((x - starts[text]).astype(np.int32)) for x in (at, first, end)]
-            seeds = pa.StructArray.from_arrays([pa.array(band.view(np.int64)), *places], names=["band", "at", "first", "end"])
+            context = _contexts(words, starts, at, text, run)
+            seeds = pa.StructArray.from_arrays([pa.array(key.view(np.int64)), pa.array(context.view(np.int64)), pa.array((at - starts[text]).astype(np.int32))], names=["key", "context", "at"])
             lists = pa.ListArray.from_arrays(pa.array(np.append(np.searchsorted(at, begin), len(at)).astype(np.int32)), seeds)
-            taken = pa.array(owner)
-            yield pa.RecordBatch.from_arrays([rows.column("doc").take(taken), pa.array(number.astype(np.int32)), raw, lists], names=["doc", "block", "words", "seeds"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc").take(pa.array(owner)), pa.array(number.astype(np.int32)), raw, lists], names=["doc", "block", "words", "seeds"])
+
+
+def _runs(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
+    """The hash of each run of words in which an anchor has the smallest hash, and of its place in the run, given the ``blocks`` around it."""
+    for batch in batches:
+        raw = [b"".join(b["words"] for b in blocks) for blocks in batch.column("blocks").to_pylist()]
+        ends = np.cumsum([0, *(len(r) // 4 for r in raw)])
+        place = batch.column("at").to_numpy() - batch.column("first").to_numpy().astype(np.int64) * BLOCK
+        before = np.arange(run - ANCHOR + 1)
+        start = place[:, None] - before
+        row, before = np.nonzero((start >= 0) & (start + run <= np.diff(ends)[:, None]))
+        words = np.frombuffer(b"".join(raw), np.uint32).astype(np.uint64)
+        keys, at = shingles(words, ANCHOR), ends[row] + place[row]
+        smallest = _over_neighbours(np.minimum, keys, run - ANCHOR + 1)[at - before] == keys[at]
+        at, row, before = at[smallest], row[smallest], before[smallest]
+        found = shingles(words, run)[at - before] + before.astype(np.uint64)
+        kept = ["doc", "at"]
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *(batch.column(c).take(pa.array(row)) for c in kept)], names=["run", *kept])
+
+
+def _common_places(blocks: DataFrame, run: int, folder: str) -> DataFrame:
+    """(doc, at, other): each place of a document that lies in a run which an earlier one holds, and where the first of these has it.
+
+    Anchors with the same words all around have all their runs in common. So
+    only the first anchor of each such class is looked at run by run, and what
+    it finds holds for the others too.
+    """
+    of_key = Window.partitionBy("key")
+    seeds = blocks.select("doc", F.inline("seeds")).repartition("key")
+    held = seeds.withColumns({"low": F.min("doc.row").over(of_key), "high": F.max("doc.row").over(of_key), "mixed": F.min("context").over(of_key) < F.max("context").over(of_key)})
+    first = F.min(F.struct("doc", "at")).over(Window.partitionBy("key", "context"))
+    held = materialize(held.filter("low < high").drop("low", "high").withColumn("other", first), folder)
+
+    numbers = F.sequence(*(F.floor(F.greatest(F.col("at") + x, F.lit(0)) / BLOCK).cast("int") for x in (ANCHOR - run, run - 1)))
+    place = ["doc", "at"]
+    leaders = held.filter("mixed and doc.row = other.doc.row and at = other.at").select(*place, F.explode(numbers).alias("block"))
+    around = leaders.join(blocks.select("doc", "block", "words"), ["doc", "block"]).groupBy(*place)
+    around = around.agg(F.min("block").alias("first"), F.sort_array(F.collect_list(F.struct("block", "words"))).alias("blocks"))
+    doc = "struct<id:bigint,row:bigint>"
+    runs = around.mapInArrow(lambda batches: _runs(batches, run), f"run bigint, doc {doc}, at int")
+    runs = runs.withColumn("other", F.min(F.struct("doc", "at")).over(Window.partitionBy("run")))
+    found = runs.select(F.struct("doc", "at").alias("leader"), "other").distinct().hint("rebalance")
+    more = held.filter("mixed").withColumnRenamed("other", "leader").join(found, "leader")
+    met = held.filter("not mixed").select("key", "doc", "at", "other").union(more.select("key", "doc", "at", "other")).filter("doc.row <> other.doc.row")
+    # What a document holds several times counts where it stands first.
+    return met.groupBy("key", "doc", "other").agg(F.min("at").alias("at"))
 
 
 def _joined_ranges(ranges: DataFrame) -> DataFrame:
@@ -158,18 +189,19 @@ def repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     stand in an earlier document, and the others in later ones alone.
     """
     spark = df.sparkSession
+    run = common_run(least, least_words)
     # Numbers given here are read back from the written blocks, so every later step sees the same ones.
     doc = F.struct(F.col(doc_id).cast("long").alias("id"), F.monotonically_increasing_id().alias("row"))
-    blocks = df.select(doc.alias("doc"), F.col(text).alias("text")).mapInArrow(_blocks, "doc struct<id:bigint,row:bigint>, block int, words binary, seeds array<struct<band:bigint,at:int,first:int,end:int>>")
+    blocks = df.select(doc.alias("doc"), F.col(text).alias("text")).mapInArrow(
+        lambda batches: _blocks(batches, run), "doc struct<id:bigint,row:bigint>, block int, words binary, seeds array<struct<key:bigint,context:bigint,at:int>>"
+    )
     blocks = materialize(blocks, run_folder(spark, "passage_words"))
 
-    # Each occurrence of a band is compared with the one in the first document.
-    seeds = blocks.select("doc", F.inline("seeds"))
-    firsts = seeds.groupBy("band").agg(F.min(F.struct("doc.id", "doc.row", "at")).alias("low"), F.count("*").alias("n")).filter("n > 1")
-    other = F.struct(F.struct("low.id", "low.row").alias("doc"), "low.at")
-    met = seeds.join(firsts.select("band", other.alias("other")).hint("rebalance"), "band").filter("doc.row <> other.doc.row")
-    pairs = met.groupBy("doc", F.col("other.doc").alias("partner"), (F.col("at") - F.col("other.at")).alias("shift")).agg(F.min("first").alias("first"), F.max("end").alias("end"))
+    places = run_folder(spark, "passage_places")
+    met = _common_places(blocks, run, places)
+    pairs = met.groupBy("doc", F.col("other.doc").alias("partner"), (F.col("at") - F.col("other.at")).alias("shift")).agg(F.min("at").alias("first"), (F.max("at") + ANCHOR).alias("end"))
     pairs = materialize(pairs.withColumn("pair", F.xxhash64("doc", "partner", "shift")), run_folder(spark, "passage_pairs"))
+    discard(spark, places)
 
     def needed(side: int, holder: str, shift: Column) -> DataFrame:
         numbers = F.sequence(*(F.floor(F.greatest(x - shift, F.lit(0)) / BLOCK).cast("int") for x in (F.col("first") - MARGIN, F.col("end") + MARGIN)))

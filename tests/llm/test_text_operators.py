@@ -166,6 +166,18 @@ def test_near_copies_of_passages_are_found(spark, size, changed):
     assert sum(r.n_words >= size - 8 for r in found) >= 0.9 * len(found)
 
 
+@pytest.mark.parametrize("size", [20, 60])
+def test_passages_are_found_whatever_stands_in_earlier_documents(spark, size):
+    # Every nine words of the passage also stand alone in an earlier document of their own.
+    shared = [words(f"shared{i}", size) for i in range(10)]
+    texts = [" ".join(words(f"before{i}-{k}", 30) + p[k : k + 9] + words(f"after{i}-{k}", 30)) for i, p in enumerate(shared) for k in range(size - 8)]
+    alone = len(texts)
+    texts += [" ".join(words(f"{side}{i}", 7 * i) + p + words(f"{i}{side}", 30)) for i, p in enumerate(shared) for side in "ab"]
+    got = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_words, r.removed) for r in got) == [(alone + i, 7 * (i // 2), size, i % 2 == 1) for i in range(20)]
+    assert all(len({r.component_id for r in got if (r.doc_id - alone) // 2 == i}) == 1 for i in range(10))
+
+
 def test_passages_of_documents_with_equal_or_no_ids(spark):
     texts = [" ".join(words(i, 30) + words("shared", 60)) for i in range(6)]
     rows = list(zip([None, None, 7, 7, 8, 9, 9], [*texts, texts[5]]))
