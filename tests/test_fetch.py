@@ -4,7 +4,7 @@ import datetime as dt
 import socket
 import time
 
-from snapfeed.plans.fetches import fetch_pending
+from snapfeed.plans.fetches import fetch_pending, small_batches
 from snapfeed.session import run_folder
 from snapfeed.sources.http import fetch
 
@@ -82,3 +82,16 @@ def test_requests_of_one_task_run_at_once(spark):
     rows = fetch(requests, slow_transport, at_once=50).collect()
     assert time.monotonic() - start < 10  # one after another they would take 30 s
     assert sorted((r.request_id, r.attempt, r.status) for r in rows) == [(i, 1, 200) for i in range(100)]
+
+
+def rows_at_once(spark, rows):
+    sizes = rows.mapInPandas(lambda batches: (b.head(1).assign(id=len(b)) for b in batches), "id long")
+    return max(r.id for r in sizes.collect())
+
+
+def test_requests_reach_python_in_small_batches(spark):
+    setting = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with small_batches(spark, 50):
+        assert rows_at_once(spark, spark.range(0, 1000, 1, 1)) == 50
+    assert rows_at_once(spark, spark.range(0, 1000, 1, 1)) == 1000
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == setting
