@@ -4,8 +4,9 @@ A commit adds a folder with the batch's own rows and rewrites nothing. The log
 entry that makes it visible names all folders that the table now consists of,
 so readers always see whole commits. Reading keeps the newest row of each key,
 in one aggregate that combines before its shuffle. Once there are many folders,
-the small ones are folded into one; the large one joins only when the others
-have grown to its size, so a row is rewritten only a few times in its life.
+the small ones are folded into one; a larger one joins only when those smaller
+than it have grown to several times its size, so a row is rewritten only a few
+times in its life, however many batches come.
 
 The rows of every commit stay in place, which is what the table's versions are
 read from. One writer per table.
@@ -24,6 +25,9 @@ from snapfeed.operators.merge import newest_per_key
 from snapfeed.schema import KEY
 from snapfeed.session import append_entry, folder_bytes, last_entry
 
+#: How many times its size the smaller folders reach before a folder is rewritten with them.
+GROWTH = 4
+
 COMMIT_SCHEMA = "commit int, label string, folder string, folders array<string>, withdrawn array<string>"
 
 
@@ -75,10 +79,14 @@ class MergedTable:
         return folder
 
     def fold(self) -> None:
-        """Fold the small folders into one, and the largest too if the others have grown to its size."""
+        """Fold the small folders into one; each larger one stays as it is until those smaller than it hold ``GROWTH`` times as much."""
         sizes = {f: folder_bytes(self.spark, f) for f in self._folders}
-        largest = max(sizes, key=sizes.get)
-        kept = [largest] if sum(sizes.values()) < 2 * sizes[largest] else []
+        kept, left = [], sum(sizes.values())
+        for folder in sorted(sizes, key=sizes.get, reverse=True)[: self.most_folders // 2]:
+            left -= sizes[folder]
+            if left >= GROWTH * sizes[folder]:
+                break
+            kept.append(folder)
         folded = self._write(self._newest([f for f in self._folders if f not in kept]))
         self._enter(f"fold-{self._commits + 1}", None, [*kept, folded])
 

@@ -184,3 +184,17 @@ def test_merged_table_folds_small_commits_only(spark, tmp_path):
     assert {r.id: r.value for r in again.read().collect()} == want
     assert again.versions().count() == 20_000 + 8 * 5
     assert MergedTable(spark, str(tmp_path / "none"), schema, ["at"], key="id").read().count() == 0
+
+
+def test_many_commits_rewrite_each_row_only_a_few_times(spark, tmp_path):
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("at", T.LongType())])
+    table = MergedTable(spark, str(tmp_path), schema, ["at"], key="id", most_folders=8)
+    table.merge(spark.range(100_000).selectExpr("uuid() AS id", "0L AS at").coalesce(1), "large")
+    rewritten, write = [], table._write
+    table._write = lambda rows: rewritten.append(rows.count()) or write(rows)
+    for i in range(1, 41):
+        batch = str(tmp_path / f"batch-{i}")
+        spark.range(1000).selectExpr("uuid() AS id", f"{i}L AS at").coalesce(1).write.parquet(batch)
+        table.commit(batch, i)
+    assert table.read().count() == 140_000
+    assert sum(rewritten) < 80_000
