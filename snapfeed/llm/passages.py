@@ -101,7 +101,7 @@ def _contexts(words: np.ndarray, starts: np.ndarray, at: np.ndarray, text: np.nd
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
-    """Word hashes of texts in blocks, each with the anchors in it."""
+    """Word hashes of texts in blocks, and the anchors in each block: as rows of two kinds, to be kept apart."""
     hashes = WordHashes()
     for batch in batches:
         for rows in text_slices(batch, "text"):
@@ -119,7 +119,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBa
             context = _contexts(words, starts, at, text, run)
             seeds = pa.StructArray.from_arrays([pa.array(key.view(np.int64)), pa.array(context.view(np.int64)), pa.array((at - starts[text]).astype(np.int32))], names=["key", "context", "at"])
             lists = pa.ListArray.from_arrays(pa.array(np.append(np.searchsorted(at, begin), len(at)).astype(np.int32)), seeds)
-            yield pa.RecordBatch.from_arrays([rows.column("doc").take(pa.array(owner)), pa.array(number.astype(np.int32)), raw, lists], names=["doc", "block", "words", "seeds"])
+            doc, number = rows.column("doc").take(pa.array(owner)), pa.array(number.astype(np.int32))
+            for kind, own in (("words", [raw, pa.nulls(len(raw), lists.type)]), ("seeds", [pa.nulls(len(raw), raw.type), lists])):
+                yield pa.RecordBatch.from_arrays([doc, number, *own, pa.array([kind] * len(raw), pa.string())], names=["doc", "block", "words", "seeds", "kind"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
@@ -136,31 +138,37 @@ def _runs(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatc
         smallest = _over_neighbours(np.minimum, keys, run - ANCHOR + 1)[at - before] == keys[at]
         at, row, before = at[smallest], row[smallest], before[smallest]
         found = shingles(words, run)[at - before] + before.astype(np.uint64)
-        kept = ["doc", "at"]
+        kept = ["doc", "at", "alone"]
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *(batch.column(c).take(pa.array(row)) for c in kept)], names=["run", *kept])
 
 
-def _common_places(blocks: DataFrame, run: int, folder: str) -> DataFrame:
-    """(doc, at, other): each place of a document that lies in a run which an earlier one holds, and where the first of these has it.
+def _shared_anchors(seeds: DataFrame) -> DataFrame:
+    """The anchors that several documents hold, with the first place (``other``) that has the same words all around.
+
+    ``alone``: no other place has them. ``mixed``: the anchor also stands among other words.
+    """
+    of_key, same = Window.partitionBy("key"), Window.partitionBy("key", "context")
+    held = seeds.repartition("key").withColumns({"low": F.min("doc.row").over(of_key), "high": F.max("doc.row").over(of_key), "mixed": F.min("context").over(of_key) < F.max("context").over(of_key)})
+    return held.filter("low < high").drop("low", "high").withColumns({"other": F.min(F.struct("doc", "at")).over(same), "alone": F.count("*").over(same) == 1})
+
+
+def _common_places(held: DataFrame, blocks: DataFrame, run: int, folder: str) -> DataFrame:
+    """(key, doc, other, at): each place of a document that lies in a run which an earlier one holds, and where the first of these has it.
 
     Anchors with the same words all around have all their runs in common. So
     only the first anchor of each such class is looked at run by run, and what
     it finds holds for the others too.
     """
-    of_key = Window.partitionBy("key")
-    seeds = blocks.select("doc", F.inline("seeds")).repartition("key")
-    held = seeds.withColumns({"low": F.min("doc.row").over(of_key), "high": F.max("doc.row").over(of_key), "mixed": F.min("context").over(of_key) < F.max("context").over(of_key)})
-    first = F.min(F.struct("doc", "at")).over(Window.partitionBy("key", "context"))
-    held = materialize(held.filter("low < high").drop("low", "high").withColumn("other", first), folder)
-
     numbers = F.sequence(*(F.floor(F.greatest(F.col("at") + x, F.lit(0)) / BLOCK).cast("int") for x in (ANCHOR - run, run - 1)))
-    place = ["doc", "at"]
+    place = ["doc", "at", "alone"]
     leaders = held.filter("mixed and doc.row = other.doc.row and at = other.at").select(*place, F.explode(numbers).alias("block"))
     around = leaders.join(blocks.select("doc", "block", "words"), ["doc", "block"]).groupBy(*place)
     around = around.agg(F.min("block").alias("first"), F.sort_array(F.collect_list(F.struct("block", "words"))).alias("blocks"))
     doc = "struct<id:bigint,row:bigint>"
-    runs = around.mapInArrow(lambda batches: _runs(batches, run), f"run bigint, doc {doc}, at int")
-    runs = runs.withColumn("other", F.min(F.struct("doc", "at")).over(Window.partitionBy("run")))
+    runs = around.mapInArrow(lambda batches: _runs(batches, run), f"run bigint, doc {doc}, at int, alone boolean")
+    runs = materialize(runs, folder)
+    # Nearly all runs stand in one place only: these are dropped before anything else is made of them.
+    runs = runs.withColumn("other", F.min(F.struct("doc", "at")).over(Window.partitionBy("run"))).filter("not alone or doc.row <> other.doc.row")
     found = runs.select(F.struct("doc", "at").alias("leader"), "other").distinct().hint("rebalance")
     more = held.filter("mixed").withColumnRenamed("other", "leader").join(found, "leader")
     met = held.filter("not mixed").select("key", "doc", "at", "other").union(more.select("key", "doc", "at", "other")).filter("doc.row <> other.doc.row")
@@ -193,12 +201,14 @@ def repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # Numbers given here are read back from the written blocks, so every later step sees the same ones.
     doc = F.struct(F.col(doc_id).cast("long").alias("id"), F.monotonically_increasing_id().alias("row"))
     blocks = df.select(doc.alias("doc"), F.col(text).alias("text")).mapInArrow(
-        lambda batches: _blocks(batches, run), "doc struct<id:bigint,row:bigint>, block int, words binary, seeds array<struct<key:bigint,context:bigint,at:int>>"
+        lambda batches: _blocks(batches, run), "doc struct<id:bigint,row:bigint>, block int, words binary, seeds array<struct<key:bigint,context:bigint,at:int>>, kind string"
     )
-    blocks = materialize(blocks, run_folder(spark, "passage_words"))
-
-    places = run_folder(spark, "passage_places")
-    met = _common_places(blocks, run, places)
+    texts, places = run_folder(spark, "passage_words"), run_folder(spark, "passage_places")
+    written = materialize(blocks, texts, by="kind")
+    blocks = written.filter("kind = 'words'").select("doc", "block", "words")
+    held = materialize(_shared_anchors(written.filter("kind = 'seeds'").select("doc", F.inline("seeds"))), f"{places}/anchors")
+    discard(spark, f"{texts}/kind=seeds")
+    met = _common_places(held, blocks, run, f"{places}/runs")
     pairs = met.groupBy("doc", F.col("other.doc").alias("partner"), (F.col("at") - F.col("other.at")).alias("shift")).agg(F.min("at").alias("first"), (F.max("at") + ANCHOR).alias("end"))
     pairs = materialize(pairs.withColumn("pair", F.xxhash64("doc", "partner", "shift")), run_folder(spark, "passage_pairs"))
     discard(spark, places)

@@ -14,6 +14,7 @@ from snapfeed.llm import decontaminate, embeddings, language, passages, pieces,
 from snapfeed.llm.bk_tree import BKTree
 from snapfeed.llm.components import connected_components
 from snapfeed.llm.simple8b import pack, unpack
+from snapfeed.session import folder_bytes, is_directory, workspace
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 # Made-up texts with unusual spacing, scripts and special strings.
@@ -178,6 +179,14 @@ def test_passages_are_found_whatever_stands_in_earlier_documents(spark, size):
     assert all(len({r.component_id for r in got if (r.doc_id - alone) // 2 == i}) == 1 for i in range(10))
 
 
+def test_only_words_stay_written_while_passages_are_compared(spark):
+    folder = f"{workspace(spark)}/passage_words"
+    size = lambda: folder_bytes(spark, folder) if is_directory(spark, folder) else 0
+    before, texts = size(), [(i, " ".join(words(i, 5000))) for i in range(20)]
+    passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).count()
+    assert size() - before < 5 * 20 * 5000  # the hash of a word takes 4 bytes
+
+
 def test_passages_of_documents_with_equal_or_no_ids(spark):
     texts = [" ".join(words(i, 30) + words("shared", 60)) for i in range(6)]
     rows = list(zip([None, None, 7, 7, 8, 9, 9], [*texts, texts[5]]))
