@@ -31,6 +31,8 @@ from snapfeed.session import materialize, run_folder
 
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 _TOKENS = ["a", "b", "n_a", "n_b"]
+#: Tokens whose groups are written out at a time.
+WRITTEN = 50_000
 
 
 @dataclass
@@ -60,19 +62,31 @@ class Vocabulary:
         return self.table[where].tobytes(), ends
 
 
-@lru_cache(maxsize=1)
-def byte_vocabulary(tokenizer_json: str) -> Vocabulary:
-    """A byte-level vocabulary that encodes each text with a space in front."""
-    encoder, ids = byte_encoder(tokenizer_json), token_bytes(tokenizer_json)
+def byte_tokens(tokenizer_json: str) -> list[bytes]:
+    """The bytes of each id of a byte-level vocabulary."""
+    ids = token_bytes(tokenizer_json)
     tokens = [b""] * (max(ids.values()) + 1)
     for token, i in ids.items():
         tokens[i] = token
+    return tokens
+
+
+def piece_tokens(sp: SentencePieceProcessor) -> list[bytes]:
+    """The bytes of each id of a SentencePiece model."""
+    pieces = [sp.id_to_piece(i) for i in range(len(sp))]
+    return [bytes([int(p[3:5], 16)]) if sp.is_byte(i) else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)]
+
+
+@lru_cache(maxsize=1)
+def byte_vocabulary(tokenizer_json: str) -> Vocabulary:
+    """A byte-level vocabulary that encodes each text with a space in front."""
+    encoder = byte_encoder(tokenizer_json)
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         each = [np.array(encoder.encode_ordinary(" " + t) if t else [], np.int64) for t in texts]
         return np.concatenate(each), np.cumsum([0, *map(len, each)])
 
-    return Vocabulary.of(encode, tokens)
+    return Vocabulary.of(encode, byte_tokens(tokenizer_json))
 
 
 @lru_cache(maxsize=1)
@@ -81,9 +95,7 @@ def piece_vocabulary(model: bytes) -> Vocabulary:
     sp = SentencePieceProcessor(model_proto=model)
     space = [sp.piece_to_id(MARK)]
     chunks = ChunkTable(lambda new: [ids or space for ids in sp.encode(new, num_threads=1)])
-    pieces = [sp.id_to_piece(i) for i in range(len(sp))]
-    tokens = [bytes([int(p[3:5], 16)]) if sp.is_byte(i) else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)]
-    return Vocabulary.of(lambda texts: chunks.join([marked_chunks(t) for t in texts]), tokens)
+    return Vocabulary.of(lambda texts: chunks.join([marked_chunks(t) for t in texts]), piece_tokens(sp))
 
 
 def encode_exactly(vocabularies: list[Vocabulary], texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -111,6 +123,9 @@ class Cuts:
     ends_a: np.ndarray
     ends_b: np.ndarray
 
+    def __getitem__(self, part: slice) -> Cuts:
+        return Cuts(self.a[part], self.b[part], self.ends_a[part], self.ends_b[part])
+
     @classmethod
     def of(cls, sizes_a: np.ndarray, sizes_b: np.ndarray) -> Cuts:
         """The cuts of tokens with these numbers of bytes."""
@@ -122,7 +137,7 @@ class Cuts:
         return cls(np.cumsum(ends_a) - ends_a, np.cumsum(ends_b) - ends_b, ends_a, ends_b)
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=None)
 def _digits(most: int) -> tuple[np.ndarray, np.ndarray]:
     """The numbers below ``most`` as rows of digits, filled up with zero bytes, and how many digits each has."""
     written = np.array([str(i) for i in range(most)], "S")
@@ -154,12 +169,14 @@ def group_texts(a: np.ndarray, b: np.ndarray, cuts: Cuts, n_a: np.ndarray, n_b:
 class Aligner:
     """What a task needs to encode and align texts.
 
-    ``width`` is the size of the second vocabulary; documents are gathered into
-    slices of about ``slice_tokens`` tokens. Ids are kept as numbers of ``id_type``.
+    ``sizes`` are the numbers of bytes of the tokens of both vocabularies, and
+    ``width`` is the size of the second; documents are gathered into slices of
+    about ``slice_tokens`` tokens. Ids are kept as numbers of ``id_type``.
     """
 
     tokenizer_json: str
     model: bytes
+    sizes: list[np.ndarray]
     width: int
     slice_tokens: int
     id_type: str
@@ -169,7 +186,7 @@ class Aligner:
 
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[Cuts, np.ndarray, np.ndarray]:
         """The cuts, the distinct linked pairs of ids as one number each, and the pair of each link."""
-        cuts = Cuts.of(*(v.sizes(ids) for v, ids in zip(self.vocabularies(), (a, b))))
+        cuts = Cuts.of(*(sizes[ids] for sizes, ids in zip(self.sizes, (a, b))))
         links = pa.array(a[cuts.a] * self.width + b[cuts.b]).dictionary_encode()
         return cuts, links.dictionary.to_numpy(), links.indices.to_numpy().astype(np.int64)
 
@@ -210,22 +227,32 @@ class Aligner:
 
     def figures(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The documents of each slice with their groups and the corpus-wide counts of their links."""
+        for kept in (byte_vocabulary, piece_vocabulary, byte_encoder):
+            kept.cache_clear()  # a worker that encoded texts before still holds them
         for batch in batches:
             for i in range(batch.num_rows):
-                a, b, n_a, n_b = (
-                    np.frombuffer(zstandard.decompress(batch.column(c)[i].as_py()), t).astype(np.int64) for c, t in zip(_TOKENS, self.types())
-                )
-                cuts, pairs, pair_of = self.align(a, b)
-                counts, best = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), bool)
-                order, starts = by_shard(pairs, self.width)
-                for answer in batch.column("answers")[i].as_py() or []:
-                    at = order[starts[answer["shard"]] : starts[answer["shard"] + 1]]
-                    counts[at], best[at] = np.frombuffer(answer["counts"], np.int64), np.frombuffer(answer["best"], bool)
-                first = np.searchsorted(cuts.a, np.concatenate([[0], np.cumsum(n_a)]))
-                per_link = [cuts.ends_a & cuts.ends_b, np.ones(len(pair_of)), best[pair_of], counts[pair_of]]
-                sums = [np.diff(np.concatenate([[0], np.cumsum(v, dtype=np.int64)])[first]) for v in per_link]
-                made = [pa.array(v) for v in (n_a, n_b, *sums)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_ids")[i].values, *made, group_texts(a, b, cuts, n_a, n_b)], names=["doc_id", *_COUNTS, "groups"])
+                yield from self.slice_figures({name: column[i] for name, column in zip(batch.schema.names, batch.columns)})
+
+    def slice_figures(self, row: dict[str, pa.Scalar]) -> Iterator[pa.RecordBatch]:
+        a, b, n_a, n_b = (np.frombuffer(zstandard.decompress(row[c].as_py()), t).astype(np.int64) for c, t in zip(_TOKENS, self.types()))
+        cuts, pairs, pair_of = self.align(a, b)
+        counts, best = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), bool)
+        order, starts = by_shard(pairs, self.width)
+        for answer in row["answers"].as_py() or []:
+            at = order[starts[answer["shard"]] : starts[answer["shard"] + 1]]
+            counts[at], best[at] = (np.frombuffer(zstandard.decompress(answer[c]), t) for c, t in (("counts", np.int64), ("best", bool)))
+        del pairs, order
+        of_a, of_b = (np.concatenate([[0], np.cumsum(n)]) for n in (n_a, n_b))
+        first = np.searchsorted(cuts.a, of_a)
+        edges = np.flatnonzero(np.diff(of_a[:-1] // WRITTEN, prepend=-1, append=-1))
+        for x, y in zip(edges[:-1], edges[1:]):
+            links = slice(first[x], first[y])
+            own, pair = cuts[links], pair_of[links]
+            per_link = [own.ends_a & own.ends_b, np.ones(len(pair)), best[pair], counts[pair]]
+            sums = [np.diff(np.concatenate([[0], np.cumsum(v, dtype=np.int64)])[first[x : y + 1] - first[x]]) for v in per_link]
+            groups = group_texts(a[of_a[x] : of_a[y]], b[of_b[x] : of_b[y]], own, n_a[x:y], n_b[x:y])
+            made = [pa.array(v) for v in (n_a[x:y], n_b[x:y], *sums)]
+            yield pa.RecordBatch.from_arrays([row["doc_ids"].values[x:y], *made, groups], names=["doc_id", *_COUNTS, "groups"])
 
 
 @dataclass
@@ -252,9 +279,8 @@ def align_vocabularies(df: DataFrame, tokenizer_file: str, model_file: str, doc_
     """
     with open(tokenizer_file, encoding="utf-8") as f, open(model_file, "rb") as g:
         tokenizer_json, model = f.read(), g.read()
-    width = len(SentencePieceProcessor(model_proto=model))
-    most = max(width, *token_bytes(tokenizer_json).values())
-    aligner = Aligner(tokenizer_json, model, width, slice_tokens, "u2" if most < 1 << 16 else "u4")
+    sizes = [np.array([len(t) for t in tokens], np.int32) for tokens in (byte_tokens(tokenizer_json), piece_tokens(SentencePieceProcessor(model_proto=model)))]
+    aligner = Aligner(tokenizer_json, model, sizes, len(sizes[1]), slice_tokens, "u2" if max(map(len, sizes)) <= 1 << 16 else "u4")
     folder = run_folder(df.sparkSession, "aligned_tokens")
     docs = df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,7 +78,7 @@ def _answer(row: dict) -> Iterator[dict]:
     best = (slots >= 0) & np.frombuffer(row["best"], bool)[slots]
     ends = np.cumsum([0, *asked.field("pairs").value_lengths().to_pylist()])
     for part, number, a, b in zip(asked.field("part").to_pylist(), asked.field("slice").to_pylist(), ends[:-1], ends[1:]):
-        yield {"part": part, "slice": number, "shard": row["shard"], "counts": counts[a:b].tobytes(), "best": best[a:b].tobytes()}
+        yield {"part": part, "slice": number, "shard": row["shard"], **{name: zstandard.compress(v[a:b].tobytes(), 1) for name, v in (("counts", counts), ("best", best))}}
 
 
 def count_pairs(slices: DataFrame, width: int, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -85,7 +86,8 @@ def count_pairs(slices: DataFrame, width: int, folder: str) -> tuple[DataFrame,
 
     Returns the table of all pairs (see :func:`list_pairs`), and for each slice
     the ``answers``: per shard, the count of each of its pairs in the given
-    order, and whether that is the highest count of the pair's first id.
+    order, and whether that is the highest count of the pair's first id, both
+    compressed.
     """
 
     def mark_best(row: dict) -> Iterator[dict]:

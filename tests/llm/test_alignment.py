@@ -1,9 +1,11 @@
 """Token alignment against a plain version, the perfect hash, and the fast byte-level encoder."""
 
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -65,6 +67,25 @@ def test_alignment_equals_comparing_byte_ranges(spark, monkeypatch, slice_tokens
     assert {(r.a_id, r.b_id): r.documents for r in found.pairs.collect()} == counts
 
 
+def test_figures_of_a_slice_take_bounded_memory():
+    """A slice of 500,000 tokens is held once as numbers; its groups are written out part by part."""
+    with open(FILES[0], encoding="utf-8") as f, open(FILES[1], "rb") as g:
+        tokenizer_json, model = f.read(), g.read()
+    sizes = [np.array([len(t) for t in tokens], np.int32) for tokens in (alignment.byte_tokens(tokenizer_json), alignment.piece_tokens(SentencePieceProcessor(model_proto=model)))]
+    aligner = alignment.Aligner(tokenizer_json, model, sizes, len(sizes[1]), 500_000, "u2")
+    made_up = ["plain words stand here in a row " * 700] * 100
+    a, b = alignment.encode_exactly(aligner.vocabularies(), made_up)
+    assert len(a[0]) > 450_000
+    row = aligner.slice_row(0, 0, [(pa.array(range(100)), a, b)]) | {"answers": pa.array([None], pa.list_(pa.int32()))}
+    batch = pa.RecordBatch.from_pydict(row)
+    tracemalloc.start()
+    try:
+        assert sum(made.num_rows for made in aligner.figures([batch])) == 100
+        assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_alignment_of_an_empty_table(spark):
     found = alignment.align_vocabularies(spark.createDataFrame([], "doc_id long, text string"), *FILES)
     assert found.documents.count() == found.pairs.count() == 0
