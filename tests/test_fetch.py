@@ -6,7 +6,7 @@ import time
 
 from snapfeed.plans.fetches import fetch_pending, small_batches
 from snapfeed.session import run_folder
-from snapfeed.sources.http import fetch
+from snapfeed.sources.http import GROUP_ROWS, _in_groups, fetch
 
 # Made-up credential for the test; it must never show up in the landed rows.
 SECRET = "k-123-made-up"
@@ -37,6 +37,11 @@ def test_fetch_lands_one_row_per_attempt(spark):
     assert all(SECRET not in (r.error or "") and SECRET not in (r.body or "") for r in rows)
 
 
+def test_attempts_without_bodies_are_handed_over_in_groups():
+    failed = ([(i, 1, 500, None)] for i in range(3 * GROUP_ROWS + 1))
+    assert [len(group) for group in _in_groups(failed, ["request_id", "attempt", "status", "body"])] == [GROUP_ROWS] * 3 + [1]
+
+
 def test_file_urls_need_opt_in(spark, tmp_path):
     page = tmp_path / "p.json"
     page.write_text("[]")
