@@ -4,7 +4,7 @@ import datetime as dt
 import socket
 import time
 
-from snapfeed.plans.fetches import fetch_pending, small_batches
+from snapfeed.plans.fetches import BATCH_BYTES, fetch_pending, landed_attempts, small_batches
 from snapfeed.session import run_folder
 from snapfeed.sources.http import GROUP_ROWS, _in_groups, fetch
 
@@ -100,3 +100,16 @@ def test_requests_reach_python_in_small_batches(spark):
         assert rows_at_once(spark, spark.range(0, 1000, 1, 1)) == 50
     assert rows_at_once(spark, spark.range(0, 1000, 1, 1)) == 1000
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == setting
+
+
+def test_long_requests_reach_python_in_smaller_batches(spark):
+    long = spark.range(0, 200, 1, 1).selectExpr("id", "repeat('x', 50000) AS url")
+    with small_batches(spark):
+        assert rows_at_once(spark, long) <= BATCH_BYTES / 50_000 + 1
+
+
+def test_attempts_of_a_new_folder_need_no_python_on_executors(spark, capsys):
+    landed = landed_attempts(spark, run_folder(spark, "test-nothing-landed"))
+    landed.explain()
+    assert "LocalTableScan" in capsys.readouterr().out
+    assert landed.collect() == []
